@@ -1,0 +1,23 @@
+"""Broadcast only what is proven small.
+
+``broadcast_if_small`` counts at most ``max_rows + 1`` rows of a side (a cheap
+bounded action on a small lookup table) and hints a broadcast only when the
+side is within the bound; beyond it the join is left to Spark's shuffle join,
+with adaptive execution handling skewed keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound for lookup sides that may be broadcast (dimensions, rates, calendar).
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    return F.broadcast(df) if is_small(df, max_rows) else df
