@@ -97,8 +97,10 @@ def fx_rate_lookup(currencies: DataFrame, dated: DataFrame, latest: DataFrame,
     months = F.sequence(
         F.lit(first_month.replace(day=1)), F.lit(last_month.replace(day=1)), F.expr("INTERVAL 1 MONTH")
     )
-    grid = currencies.select("currency").distinct().select(
-        "currency", F.last_day(F.explode(months)).alias("month_end")
+    grid = (
+        currencies.select("currency").distinct()
+        .select("currency", F.explode(months).alias("_month"))
+        .select("currency", F.last_day("_month").alias("month_end"))
     )
     return resolve_rates(grid, "currency", F.col("month_end"), dated, latest).select(
         "currency", "month_end", "usd_rate", "dynamic_rate"
