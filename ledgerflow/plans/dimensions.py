@@ -146,12 +146,13 @@ def point_in_time_closed_bounds(spark: SparkSession, source_dir: str) -> DataFra
 TS_TEXT = "'%Y-%m-%d %H:%M:%S.%f'"
 
 
-def _history_sql(table: str, key: str, attrs: list[str]) -> str:
+def _history_sql(table: str, key: str, attrs: list[str], until: str | None = None) -> str:
     a = ", ".join(attrs)
+    where = f"WHERE extracted_at <= TIMESTAMP '{until}'" if until else ""
     prev = ", ".join(f"lag({x}) OVER w AS _p_{x}" for x in attrs)
     diff = " OR ".join(f"{x} IS DISTINCT FROM _p_{x}" for x in attrs)
     return f"""
-WITH r AS (SELECT DISTINCT ON ({key}, extracted_at) {key}, {a}, extracted_at FROM {table}),
+WITH r AS (SELECT DISTINCT ON ({key}, extracted_at) {key}, {a}, extracted_at FROM {table} {where}),
 c AS (SELECT *, lag(extracted_at) OVER w AS _pt, {prev} FROM r WINDOW w AS (PARTITION BY {key} ORDER BY extracted_at)),
 v AS (SELECT {key}, {a}, extracted_at AS valid_from FROM c WHERE _pt IS NULL OR {diff})
 SELECT {key}, {a}, valid_from,
@@ -179,6 +180,17 @@ FROM n LEFT JOIN o ON o.{key} = n.{key}
 """
 
 
+def history_sql(dim: str, until: str | None = None) -> str:
+    """Reference SQL of a dimension history from its extracts at or before ``until``."""
+    return _history_sql(*_spec(dim), until)
+
+
+def dim_sql(dim: str, until: str | None = None) -> str:
+    """Reference SQL of a dual-view dimension (not the item one) at ``until``."""
+    spec = DIMENSIONS[dim]
+    return _dim_sql(history_sql(dim, until), spec.key, list(spec.attrs))
+
+
 def _spec(dim: str) -> tuple[str, str, list[str]]:
     s = DIMENSIONS[dim]
     return s.extract, s.key, list(s.attrs)
@@ -270,14 +282,16 @@ FROM ({_history_sql("j", "item_nsid", ["item_name", "item_code", "item_type", "p
                                        "item_sub_category", "item_pattern"])})
 """
 
-COMBINED_ITEM_HISTORY_SQL = f"""
+def combined_item_history_sql(until: str | None = None) -> str:
+    """Reference SQL of the combined item history from extracts at or before ``until``."""
+    return f"""
 WITH iv AS (SELECT item_nsid, item_name, item_code, item_type, project_code, item_category_nsid, item_pattern_nsid,
                    valid_from AS f, coalesce(valid_to, TIMESTAMP '9999-12-31') AS t, version_id
-            FROM ({ITEM_HISTORY_SQL})),
+            FROM ({history_sql('item', until)})),
 cv AS (SELECT item_category_nsid AS k, item_category, item_sub_category, valid_from AS f,
-              coalesce(valid_to, TIMESTAMP '9999-12-31') AS t, version_id FROM ({ITEM_CATEGORY_HISTORY_SQL})),
+              coalesce(valid_to, TIMESTAMP '9999-12-31') AS t, version_id FROM ({history_sql('item_category', until)})),
 pv AS (SELECT item_pattern_nsid AS k, item_pattern, valid_from AS f,
-              coalesce(valid_to, TIMESTAMP '9999-12-31') AS t, version_id FROM ({ITEM_PATTERN_HISTORY_SQL})),
+              coalesce(valid_to, TIMESTAMP '9999-12-31') AS t, version_id FROM ({history_sql('item_pattern', until)})),
 hc AS (SELECT DISTINCT item_nsid, item_category_nsid AS k FROM iv WHERE item_category_nsid IS NOT NULL),
 hp AS (SELECT DISTINCT item_nsid, item_pattern_nsid AS k FROM iv WHERE item_pattern_nsid IS NOT NULL),
 pts AS (
@@ -298,10 +312,12 @@ LEFT JOIN pv ON pv.k = iv.item_pattern_nsid AND pv.f < sl.st AND pv.t > sl.sf
 WHERE sl.st IS NOT NULL
 """
 
-DIM_ITEM_SQL = f"""
+def dim_item_sql(until: str | None = None) -> str:
+    """Reference SQL of the item dimension from extracts at or before ``until``."""
+    return f"""
 WITH h AS (SELECT *, slice_from AS valid_from, slice_to AS valid_to,
                   md5(CAST(item_nsid AS VARCHAR) || '-' || strftime(slice_from, {TS_TEXT})) AS version_id2
-           FROM ({COMBINED_ITEM_HISTORY_SQL})),
+           FROM ({combined_item_history_sql(until)})),
 o AS (SELECT * FROM h WHERE valid_to IS NULL)
 SELECT h.item_nsid AS pk, h.version_number,
        CASE WHEN h.version_number = 1 THEN TIMESTAMP '1900-01-01' ELSE h.valid_from END AS effective_from,
@@ -316,3 +332,22 @@ SELECT h.item_nsid AS pk, h.version_number,
        md5(coalesce(CAST(h.item_nsid AS VARCHAR), '_null_')) AS fk
 FROM h LEFT JOIN o ON o.item_nsid = h.item_nsid
 """
+
+
+COMBINED_ITEM_HISTORY_SQL = combined_item_history_sql()
+DIM_ITEM_SQL = dim_item_sql()
+
+
+def _closed_bounds_sql() -> str:
+    from ledgerflow.plans.transactions import TRANSACTION_FACT_FULL_LOAD_SQL
+
+    return f"""
+SELECT f.transaction_nsid, f.transaction_line_nsid, f.transaction_date, f.customer_nsid,
+       d.version_number, d.hist_customer_name
+FROM ({TRANSACTION_FACT_FULL_LOAD_SQL}) f
+LEFT JOIN ({DIM_CUSTOMER_SQL}) d
+  ON d.pk = f.customer_nsid AND f.transaction_date BETWEEN d.effective_from AND d.effective_to
+"""
+
+
+POINT_IN_TIME_CLOSED_BOUNDS_SQL = _closed_bounds_sql()

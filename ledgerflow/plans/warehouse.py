@@ -89,6 +89,10 @@ class Warehouse:
             self._memo[key] = build()
         return self._memo[key]
 
+    def adopt(self, key: tuple, table: DataFrame) -> None:
+        """Uses an already stored table (e.g. one refreshed incrementally) in place of building it."""
+        self._memo[key] = table
+
     def extract(self, name: str) -> DataFrame:
         return ex.read_extract(self.spark, self.source_dir, name)
 
@@ -133,9 +137,9 @@ class Warehouse:
         name = f"incremental_fact_{_stamp(first_run)}_{_stamp(next_run)}"
         target = self.store.write_keyed(name, self.full_load(first_run))
         source = source_at_next if source_at_next is not None else self.source_lines(next_run).select(*ex.FACT_COLUMNS)
-        return self._refresh_fact(name, target, source, next_run)
+        return self.refresh_fact(name, target, source, next_run)
 
-    def _refresh_fact(self, name: str, target: DataFrame | None, source: DataFrame, run_at: dt.datetime) -> DataFrame:
+    def refresh_fact(self, name: str, target: DataFrame | None, source: DataFrame, run_at: dt.datetime) -> DataFrame:
         if target is not None and set(source.columns) != set(target.columns):
             target = incremental.sync_columns(source, target)
         nxt, aside, marks = incremental.incremental_step(target, source, self.tombstones(), run_at)
@@ -152,7 +156,7 @@ class Warehouse:
             target = None
             for run in runs:
                 source = self.source_lines(run).select(*ex.FACT_COLUMNS)
-                target = self._refresh_fact(name, target, source, run)
+                target = self.refresh_fact(name, target, source, run)
             return target
 
         return self._once(("weekly", until), build)
@@ -191,12 +195,17 @@ class Warehouse:
         until = until or self.settings.run_at
 
         def build():
-            name = f"transaction_fact_history_{_stamp(until)}"
             due = self.due_snapshots(until)
-            return self.store.append(name, self.snapshot_rows(due), ["snapshot_date"]).select(*SNAPSHOT_COLUMNS)
+            rows = self.snapshot_rows(due)
+            return self.store.append(self.monthly_table(until), rows, ["snapshot_date"]).select(*SNAPSHOT_COLUMNS)
 
         return self._once(("monthly", until), build)
 
+    @staticmethod
+    def monthly_table(until: dt.datetime) -> str:
+        """Name of the append-only monthly history built up to ``until`` in a store."""
+        return f"transaction_fact_history_{_stamp(until)}"
+
     # ------------------------------------------------------------------
     # Histories and dimensions
     # ------------------------------------------------------------------

@@ -1,0 +1,97 @@
+"""Versioned targets with a commit log, for idempotent ``foreachBatch`` sinks.
+
+Layout under ``root``:
+
+- ``_commits/``: append-only Parquet log, one row per applied batch
+  (batch_id, version path, applied_until);
+- ``v-<batch>-<token>/``: the table as it stands after that batch.
+
+The newest logged version is the table. A batch writes its version first and
+logs it last, so a failure between the two leaves an unreferenced folder and
+the retried batch writes a fresh one; readers never see a partial table.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+
+COMMIT_SCHEMA = StructType(
+    [
+        StructField("batch_id", LongType(), False),
+        StructField("path", StringType(), False),
+        StructField("applied_until", TimestampNTZType(), True),
+    ]
+)
+
+
+@dataclass(frozen=True)
+class Commit:
+    batch_id: int
+    path: str
+    applied_until: dt.datetime | None
+
+
+class CommittedTable:
+    """A table rewritten once per streaming batch, with a commit log."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.root}/_commits"
+
+    def last_commit(self) -> Commit | None:
+        try:
+            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
+        except AnalysisException:
+            return None
+        row = log.orderBy(F.col("batch_id").desc()).limit(1).collect()
+        if not row:
+            return None
+        r = row[0]
+        return Commit(r["batch_id"], r["path"], r["applied_until"])
+
+    def read(self) -> DataFrame | None:
+        commit = self.last_commit()
+        return None if commit is None else self.spark.read.parquet(commit.path)
+
+    def commit(self, batch_id: int, df: DataFrame, applied_until: dt.datetime | None,
+               sort_by: list[str] | None = None) -> DataFrame:
+        """Writes ``df`` as the table after ``batch_id`` and logs it."""
+        path = f"{self.root}/v-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
+        out = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by) if sort_by else df
+        out.write.mode("errorifexists").parquet(path)
+        entry = self.spark.createDataFrame([(batch_id, path, applied_until)], COMMIT_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        return self.spark.read.parquet(path)
+
+
+class StagedRows:
+    """Append-only staging of streamed rows, one new folder per batch attempt.
+
+    Batches already committed are not staged again; a batch retried after a
+    failure may stage its rows twice, which readers absorb by deduplicating
+    copies by key, as the extract rules require anyway.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def add(self, batch_id: int, df: DataFrame) -> None:
+        df.write.mode("errorifexists").parquet(f"{self.root}/b-{batch_id:08d}-{uuid.uuid4().hex[:8]}")
+
+    def read(self, schema: StructType) -> DataFrame:
+        try:
+            return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self.root)
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
