@@ -8,15 +8,29 @@ with adaptive execution handling skewed keys.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Row bound for lookup sides that may be broadcast (dimensions, rates, calendar).
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
+# Decisions already taken for a frame, so a reused lookup is counted once.
+_checked: "weakref.WeakKeyDictionary[DataFrame, bool]" = weakref.WeakKeyDictionary()
+
 
 def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
+    try:
+        return _checked[df]
+    except (KeyError, TypeError):
+        pass
+    small = df.limit(max_rows + 1).count() <= max_rows
+    try:
+        _checked[df] = small
+    except TypeError:
+        pass
+    return small
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:

@@ -18,6 +18,7 @@ else stays in the plan.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,11 +78,14 @@ def split_loadable(source: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def key_violations(df: DataFrame, keys: list[str] = FACT_KEY) -> dict[str, int]:
-    """Counts of rows with a NULL key part and of keys stored more than once."""
-    k = df.select(*keys)
-    nulls = k.filter(" OR ".join(f"`{c}` IS NULL" for c in keys)).count()
-    repeated = k.groupBy(*keys).count().filter(F.col("count") > 1).count()
-    return {"null_keys": nulls, "repeated_keys": repeated}
+    """Counts of rows with a NULL key part and of keys stored more than once (one job)."""
+    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in keys])
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    row = per_key.agg(
+        F.coalesce(F.sum(F.when(any_null, F.col("_n"))), F.lit(0)).alias("null_keys"),
+        F.count(F.when(F.col("_n") > 1, F.lit(1))).alias("repeated_keys"),
+    ).first()
+    return {"null_keys": int(row["null_keys"]), "repeated_keys": int(row["repeated_keys"])}
 
 
 def enforce_key(df: DataFrame, keys: list[str] = FACT_KEY, on_violation: str = "raise") -> tuple[DataFrame, DataFrame]:

@@ -89,18 +89,11 @@ def entitled_combinations(ds: DataFrame, grants: DataFrame, match: dict[str, str
     """
     ds_cols = list(match)
     combos = ds.select(*ds_cols).distinct()
-    masked_forms = []
-    for mask in range(2 ** len(ds_cols)):
-        masked_forms.append(
-            combos.select(
-                *ds_cols,
-                *[
-                    (F.col(c) if mask >> i & 1 else F.lit(WILDCARD)).alias(f"_m_{i}")
-                    for i, c in enumerate(ds_cols)
-                ],
-            )
-        )
-    masked = reduce(DataFrame.unionByName, masked_forms)
+    forms = [
+        F.struct(*[(F.col(c) if mask >> i & 1 else F.lit(WILDCARD)).alias(f"_m_{i}") for i, c in enumerate(ds_cols)])
+        for mask in range(2 ** len(ds_cols))
+    ]
+    masked = combos.select(*ds_cols, F.explode(F.array(*forms)).alias("_form")).select(*ds_cols, "_form.*")
     g = grants.select(user_col, *[F.col(gc).alias(f"_m_{i}") for i, gc in enumerate(match.values())]).distinct()
     keys = [f"_m_{i}" for i in range(len(ds_cols))]
     return masked.join(g, keys).select(*ds_cols, user_col).distinct()
@@ -111,19 +104,19 @@ def secure(ds: DataFrame, grants: DataFrame, match: dict[str, str], dedupe_on: l
     """Dataset rows once per entitled user, with ``user_col`` first.
 
     Rows no one may see are absent. ``dedupe_on`` collapses rows sharing a key
-    per user (a key that is not unique in the dataset). ``user`` limits the
-    result to one user, filtering grants before any join.
+    (a key that is not unique in the dataset) before the join, so each user
+    gets one of them. ``user`` limits the result to one user, filtering grants
+    before any join.
     """
     if user is not None:
         grants = grants.filter(F.col(user_col) == F.lit(user))
+    if dedupe_on:
+        ds = ds.dropDuplicates(dedupe_on)
     pairs = entitled_combinations(ds, grants, match, user_col)
     renamed = pairs.select(*[F.col(c).alias(f"_e_{c}") for c in match], F.col(user_col))
     cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_e_{c}")) for c in match])
     out = ds.join(broadcast_if_small(renamed), cond).drop(*[f"_e_{c}" for c in match])
-    out = out.select(user_col, *[c for c in ds.columns if c != user_col])
-    if dedupe_on:
-        out = out.dropDuplicates([user_col, *dedupe_on])
-    return out
+    return out.select(user_col, *[c for c in ds.columns if c != user_col])
 
 
 # The grant columns each securing scenario matches on, and those that must be ``All``.

@@ -47,12 +47,7 @@ def build_all(wh: Warehouse, at: dt.datetime | None = None) -> dict[str, DataFra
     tables["all_transactions_fact"] = wh.all_transactions_fact(at)
     tables["sales_pipeline"] = wh.sales_dataset(at)
     tables["pipeline_monitoring"] = wh.monitoring_dataset(at)
-    tables["pipeline_monitoring_secured"] = wh.store.write(
-        "pipeline_monitoring_secured", security.secure_scenario(
-            tables["pipeline_monitoring"], security.normalize_grants(scd.current_versions(tables["access_rule_history"])),
-            "customer_bu_item", dedupe_on=["pk_all_transactions_with_line"],
-        )
-    )
+    tables["pipeline_monitoring_secured"] = wh.store.write("pipeline_monitoring_secured", wh.secured_monitoring(at))
     tables["data_quality_report"] = wh.store.write("data_quality_report", quality_report_of(wh))
     return tables
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
@@ -119,11 +120,13 @@ class Warehouse:
         at = at or self.settings.run_at
 
         def build():
-            source = self.source_lines(at).select(*ex.FACT_COLUMNS)
+            # The source feeds two writes and the range sampling: compute it once.
+            source = self.source_lines(at).select(*ex.FACT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
             loadable, aside = incremental.split_loadable(source)
             name = f"transaction_fact_{_stamp(at)}"
             stored = self.store.write_keyed(name, loadable)
             self.set_aside[name] = self.store.write(f"{name}_headers_without_lines", aside)
+            source.unpersist()
             found = incremental.key_violations(stored)
             if found["null_keys"] or found["repeated_keys"]:
                 raise incremental.KeyViolation(f"{name}: {found}")
@@ -480,17 +483,19 @@ class Warehouse:
 
     def secured_sales(self, at: dt.datetime | None = None, user: str | None = None) -> DataFrame:
         """Sales dataset once per entitled user (customer, BU and item type rules)."""
-        return security.secure_scenario(
-            self.sales_dataset(at), self.grants(), "customer_bu_item",
-            dedupe_on=["pk_all_transactions_with_line"], user=user,
-        )
+        return security.secure_scenario(self.sales_dataset(at), self.grants(), "customer_bu_item", user=user)
 
     def secured_monitoring(self, at: dt.datetime | None = None, user: str | None = None) -> DataFrame:
-        """Monitoring dataset once per entitled user; budget rows have no item type."""
+        """Monitoring dataset once per entitled user; budget rows have no item type.
+
+        Identical budget rows share a key and reach each user once; sales
+        rows have unique keys, so only the (small) budget side is deduplicated.
+        """
         ds = self.monitoring_dataset(at)
-        return security.secure_scenario(
-            ds, self.grants(), "customer_bu_item", dedupe_on=["pk_all_transactions_with_line"], user=user,
-        )
+        is_budget = F.col("transaction_type") == F.lit("Budget")
+        budget = ds.filter(is_budget).dropDuplicates(["pk_all_transactions_with_line"])
+        rows = ds.filter(~is_budget).unionByName(budget)
+        return security.secure_scenario(rows, self.grants(), "customer_bu_item", user=user)
 
 
 

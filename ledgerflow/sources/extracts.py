@@ -121,16 +121,16 @@ def with_line_measures(df: DataFrame, loaded_at: dt.datetime | Column) -> DataFr
     )
 
 
-def join_header_lines(live: DataFrame, lines: DataFrame, extra_keys: list[str] = ()) -> DataFrame:
+def join_header_lines(live: DataFrame, lines: DataFrame) -> DataFrame:
     """Left join of live headers to the lines sent in the same extract.
 
     A header without lines gives one row with NULL line fields; lines of
-    other extracts or without a live header are dropped; repeated line rows
-    count once.
+    other extracts or without a live header are dropped. Line rows equal in
+    (transaction, line, extract) are copies, so repeated rows are removed with
+    a plain ``distinct`` on the join output: a hash aggregate inside the
+    join's partitioning, with no further shuffle.
     """
-    keys = [HEADER_KEY, EXTRACTED_AT, *extra_keys]
-    joined = live.join(lines, [HEADER_KEY, EXTRACTED_AT], "left")
-    return joined.dropDuplicates(keys + [LINE_KEY])
+    return live.join(lines, [HEADER_KEY, EXTRACTED_AT], "left").distinct()
 
 
 def source_lines_at(headers: DataFrame, lines: DataFrame, tombstones: DataFrame, at: dt.datetime) -> DataFrame:
@@ -153,7 +153,7 @@ def with_fact_hash_keys(df: DataFrame) -> DataFrame:
 
 def header_versions(headers: DataFrame) -> DataFrame:
     """Header rows with the time their state is replaced: [extracted_at, next_extracted_at)."""
-    h = headers.dropDuplicates([HEADER_KEY, EXTRACTED_AT])
+    h = headers.distinct()  # rows equal in (transaction, extract) are copies
     w = Window.partitionBy(HEADER_KEY).orderBy(EXTRACTED_AT)
     return h.withColumn("_next_extracted_at", F.lead(EXTRACTED_AT).over(w))
 
@@ -178,7 +178,7 @@ def source_lines_at_many(headers: DataFrame, lines: DataFrame, tombstones: DataF
         ),
     ).drop("_next_extracted_at")
     live = drop_deleted(live, tombstones, F.to_date(F.col(run_col)))
-    joined = join_header_lines(live, extracted_until(lines, max(run_times)), extra_keys=[run_col])
+    joined = join_header_lines(live, extracted_until(lines, max(run_times)))
     return with_line_measures(joined, F.col(run_col)).select(run_col, *FACT_COLUMNS, EXTRACTED_AT)
 
 
