@@ -18,6 +18,7 @@ else stays in the plan.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -105,25 +106,42 @@ def enforce_key(df: DataFrame, keys: list[str] = FACT_KEY, on_violation: str = "
     return counted.filter(~bad).drop("_copies"), counted.filter(bad).drop("_copies")
 
 
-def incremental_step(target: DataFrame | None, source: DataFrame, tombstones: DataFrame,
-                     run_at: dt.datetime) -> tuple[DataFrame, DataFrame, dict]:
+def incremental_step(target: DataFrame | None, source: DataFrame | Callable[[dt.date | None], DataFrame],
+                     tombstones: DataFrame, run_at: dt.datetime) -> tuple[DataFrame, DataFrame, dict]:
     """Next fact after a refresh at ``run_at``.
 
     ``source`` is the live source at ``run_at`` with FACT_COLUMNS (loaded_at
-    already set to the run). Returns (next fact, headers set aside, marks).
+    already set to the run), or a function of the mark day giving the source
+    restricted to transactions that may have changed since that day (None:
+    all of them). Returns (next fact, headers set aside, marks).
     """
-    loadable, aside = split_loadable(source)
+    source_since = source if callable(source) else (lambda since: source)
     mark0 = high_water_mark(target) if target is not None else None
     if mark0 is None:
+        loadable, aside = split_loadable(source_since(None))
         return loadable, aside, {"mark0": None, "mark1": None, "first_load": True}
     remaining = apply_tombstones(target, tombstones, mark0, run_at.date())
     mark1 = high_water_mark(remaining)
-    changed = select_changed(source, mark1)
+    changed = select_changed(source_since(mark1), mark1)
     new_rows, new_aside = split_loadable(changed)
     result = replace_by_key(remaining, new_rows, [HEADER_KEY], batch_keys=changed)
     return result, new_aside, {"mark0": mark0, "mark1": mark1, "first_load": False}
 
 
+def changed_candidates(headers: DataFrame, lines: DataFrame, since: dt.date, until: dt.datetime) -> DataFrame:
+    """Transactions with a header or line row modified on or after ``since`` in extracts up to ``until``.
+
+    A transaction whose live state at ``until`` has a change on or after
+    ``since`` is necessarily among them. Both filters are plain ranges on
+    stored columns, so they reach the Parquet scan.
+    """
+    start = F.lit(dt.datetime.combine(since, dt.time())).cast("timestamp_ntz")
+    end = F.lit(until).cast("timestamp_ntz")
+    h = headers.filter((F.col("transaction_last_modified_date") >= start) & (F.col("extracted_at") <= end))
+    ln = lines.filter((F.col("transaction_line_last_modified_date") >= start) & (F.col("extracted_at") <= end))
+    return h.select(HEADER_KEY).unionByName(ln.select(HEADER_KEY)).distinct()
+
+
 def snapshot_due(newest: dt.date | None, run_at: dt.datetime) -> dt.date | None:
     """Snapshot label due at ``run_at`` (previous month end), or None when already taken."""
     first = run_at.date().replace(day=1)

@@ -58,3 +58,12 @@ def zero_fill_numeric(df: DataFrame, like: DataFrame) -> DataFrame:
             for c in df.columns
         ]
     )
+
+
+def with_audit_columns(df: DataFrame, loaded_at, run_id: str, loaded_col: str = "loaded_at",
+                       run_col: str = "run_id") -> DataFrame:
+    """Stamps each row with the load time and the id of the run that wrote it."""
+    return df.withColumns({
+        loaded_col: F.lit(loaded_at).cast("timestamp_ntz"),
+        run_col: F.lit(run_id),
+    })

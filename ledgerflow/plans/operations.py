@@ -85,8 +85,7 @@ def refresh(prior: Warehouse, prior_run: dt.datetime, run_at: dt.datetime) -> Wa
     wh.adopt(("rules", None), rules)
     wh.adopt(("rules", run_at), rules)
     # Incremental fact load.
-    fact = wh.refresh_fact("transaction_fact_refresh", prior.full_load(prior_run),
-                           wh.source_lines(run_at).select(*ex.FACT_COLUMNS), run_at)
+    fact = wh.refresh_fact("transaction_fact_refresh", prior.full_load(prior_run), wh.changed_source(run_at), run_at)
     wh.adopt(("full_load", run_at), fact)
     # Monthly freeze when due.
     history = prior.monthly_history(prior_run)

@@ -134,19 +134,40 @@ class Warehouse:
 
         return self._once(("full_load", at), build)
 
-    def incremental_load(self, first_run: dt.datetime, next_run: dt.datetime,
-                         source_at_next: DataFrame | None = None) -> DataFrame:
+    def incremental_load(self, first_run: dt.datetime, next_run: dt.datetime) -> DataFrame:
         """Stored fact after a full load at ``first_run`` and a refresh at ``next_run``."""
         name = f"incremental_fact_{_stamp(first_run)}_{_stamp(next_run)}"
         target = self.store.write_keyed(name, self.full_load(first_run))
-        source = source_at_next if source_at_next is not None else self.source_lines(next_run).select(*ex.FACT_COLUMNS)
-        return self.refresh_fact(name, target, source, next_run)
-
-    def refresh_fact(self, name: str, target: DataFrame | None, source: DataFrame, run_at: dt.datetime) -> DataFrame:
-        if target is not None and set(source.columns) != set(target.columns):
-            target = incremental.sync_columns(source, target)
+        return self.refresh_fact(name, target, self.changed_source(next_run), next_run)
+
+    def changed_source(self, run_at: dt.datetime):
+        """Source at ``run_at`` as a function of the mark day: only transactions that may have changed."""
+        headers, lines = self.extract("erp_transaction"), self.extract("erp_transaction_line")
+
+        def since(day: dt.date | None) -> DataFrame:
+            if day is None:
+                return self.source_lines(run_at).select(*ex.FACT_COLUMNS)
+            ids = incremental.changed_candidates(headers, lines, day, run_at)
+            return ex.source_lines_at(
+                headers.join(ids, ex.HEADER_KEY, "left_semi"), lines.join(ids, ex.HEADER_KEY, "left_semi"),
+                self.tombstones(), run_at,
+            ).select(*ex.FACT_COLUMNS)
+
+        return since
+
+    def refresh_fact(self, name: str, target: DataFrame | None, source, run_at: dt.datetime) -> DataFrame:
+        """Writes the next version of the stored fact ``name`` after a refresh at ``run_at``.
+
+        ``source`` is a DataFrame or a function of the mark day (see
+        ``incremental.incremental_step``). When the source schema differs
+        from the stored one, the stored rows follow it (new columns NULL,
+        dropped ones gone).
+        """
+        probe = source if not callable(source) else source(None).limit(0)
+        if target is not None and set(probe.columns) != set(target.columns):
+            target = incremental.sync_columns(probe, target)
         nxt, aside, marks = incremental.incremental_step(target, source, self.tombstones(), run_at)
-        stored = self.store.write_keyed(name, nxt.select(*source.columns))
+        stored = self.store.write_keyed(name, nxt.select(*probe.columns))
         self.set_aside[f"{name}@{_stamp(run_at)}"] = aside
         return stored
 
@@ -158,8 +179,7 @@ class Warehouse:
         def build():
             target = None
             for run in runs:
-                source = self.source_lines(run).select(*ex.FACT_COLUMNS)
-                target = self.refresh_fact(name, target, source, run)
+                target = self.refresh_fact(name, target, self.changed_source(run), run)
             return target
 
         return self._once(("weekly", until), build)
@@ -199,7 +219,10 @@ class Warehouse:
 
         def build():
             due = self.due_snapshots(until)
-            rows = self.snapshot_rows(due)
+            # Spread every snapshot over many writers, each writing its rows in key order.
+            rows = self.snapshot_rows(due).repartition("snapshot_date", ex.HEADER_KEY).sortWithinPartitions(
+                "snapshot_date", *ex.FACT_KEY
+            )
             return self.store.append(self.monthly_table(until), rows, ["snapshot_date"]).select(*SNAPSHOT_COLUMNS)
 
         return self._once(("monthly", until), build)
@@ -426,11 +449,14 @@ class Warehouse:
                 F.col("transaction_type").isin(list(s.forecast_types)), F.col("expected_delivery_date")
             ).otherwise(F.to_date("transaction_date"))
             scoped = scoped.withColumn("calculation_date", calc)
-            flags = {
-                p: dates.fiscal_period_flag(F.col("calculation_date"), s.run_date, s.fiscal_start_month, off,
-                                            s.calendar_start, s.calendar_years_ahead)
+            # Period flags are computed once per row, then every measure reads them.
+            flag_cols = {
+                f"_in_{p}": dates.fiscal_period_flag(F.col("calculation_date"), s.run_date, s.fiscal_start_month,
+                                                     off, s.calendar_start, s.calendar_years_ahead)
                 for p, off in dates.FISCAL_PERIODS.items()
             }
+            scoped = scoped.withColumns(flag_cols)
+            flags = {p: F.col(f"_in_{p}") for p in dates.FISCAL_PERIODS}
             measures = []
             for amount in AMOUNTS:
                 for p, flag in flags.items():
@@ -446,17 +472,18 @@ class Warehouse:
                             F.when(hit, F.col(amount)).otherwise(F.lit(0.0)).cast("double")
                             .alias(f"{type_prefix(t)}_{amount}_{p}_fiscal_year")
                         )
-            measured = scoped.select("*", *measures)
+            # Dimensions are joined on the narrow rows; the measures are a final projection.
             cust_attrs = list(DIMENSIONS["customer"].attrs)
             cust_cols = [f"hist_{a}" for a in cust_attrs] + [f"live_{a}" for a in cust_attrs]
             item_cols = [f"hist_{a}" for a in ITEM_DIM_ATTRS] + [f"live_{a}" for a in ITEM_DIM_ATTRS]
             with_cust = scd.point_in_time_join(
-                measured, broadcast_if_small(self.dimension("customer", at)), "customer_nsid", "transaction_date", cust_cols
+                scoped, broadcast_if_small(self.dimension("customer", at)), "customer_nsid", "transaction_date", cust_cols
             )
             with_item = scd.point_in_time_join(
                 with_cust, broadcast_if_small(self.dimension("item", at)), "item_nsid", "transaction_date", item_cols
             )
-            return self.store.write(f"sales_dataset_{_stamp(at)}", with_item)
+            measured = with_item.select("*", *measures).drop(*flag_cols)
+            return self.store.write(f"sales_dataset_{_stamp(at)}", measured)
 
         return self._once(("sales", at), build)
 

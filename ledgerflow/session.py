@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # The sales datasets are over 100 columns wide; keep them in whole-stage codegen.
+    "spark.sql.codegen.maxFields": "1000",
 }
 
 

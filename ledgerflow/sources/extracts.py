@@ -178,7 +178,9 @@ def source_lines_at_many(headers: DataFrame, lines: DataFrame, tombstones: DataF
         ),
     ).drop("_next_extracted_at")
     live = drop_deleted(live, tombstones, F.to_date(F.col(run_col)))
-    joined = join_header_lines(live, extracted_until(lines, max(run_times)))
+    # Lines are deduplicated before the join, which repeats each line once per run.
+    distinct_lines = extracted_until(lines, max(run_times)).distinct()
+    joined = live.join(distinct_lines, [HEADER_KEY, EXTRACTED_AT], "left")
     return with_line_measures(joined, F.col(run_col)).select(run_col, *FACT_COLUMNS, EXTRACTED_AT)
 
 

@@ -319,3 +319,23 @@ def test_source_state_follows_latest_extract_and_tombstones(spark):
     many = ex.source_lines_at_many(headers, lines, tomb, [T(2024, 1, 2), T(2024, 1, 8, 7)])
     assert rows(many.filter(F.col("run_at") == F.lit(T(2024, 1, 2))), "transaction_nsid", "transaction_status") == [
         (1, "Open"), (2, "Open"), (3, "Open")]
+
+
+def test_staging_reader_keeps_commas_and_reads_day_first_dates(spark, tmp_path):
+    from ledgerflow.sources.staging import read_staging
+    from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+
+    path = tmp_path / "subsidiary.csv"
+    # Made-up business units for the test.
+    path.write_text("bu_nsid;bu_legal_name;opened\n1;Acme, Inc.;31/01/2024\n2;Beta;01/02/2024\n")
+    schema = StructType([StructField("bu_nsid", LongType()), StructField("bu_legal_name", StringType()),
+                         StructField("opened", DateType())])
+    out = read_staging(spark, str(path), schema)
+    assert rows(out, "bu_nsid", "bu_legal_name", "opened") == [
+        (1, "Acme, Inc.", dt.date(2024, 1, 31)), (2, "Beta", dt.date(2024, 2, 1))]
+
+
+def test_audit_columns_stamp_rows(spark):
+    df = spark.createDataFrame([(1,)], "id long")
+    out = reshape.with_audit_columns(df, T(2024, 6, 17, 6, 30), "run-1")
+    assert rows(out, "id", "loaded_at", "run_id") == [(1, T(2024, 6, 17, 6, 30), "run-1")]
