@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -46,6 +47,7 @@ def test_dataset_plans_use_equi_joins_only(warehouse, build):
 def test_monthly_snapshots_scan_once_for_all_runs(warehouse):
     due = warehouse.due_snapshots()
     text = plan_text(warehouse.snapshot_rows(due))
-    assert text.count("Scan parquet") <= 3  # headers, lines, tombstones
+    scans = re.findall(r"^\(\d+\) Scan parquet", text, flags=re.MULTILINE)
+    assert len(scans) <= 3  # headers, lines, tombstones
     for op in FORBIDDEN:
         assert op not in text
