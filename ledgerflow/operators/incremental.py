@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -106,26 +107,48 @@ def enforce_key(df: DataFrame, keys: list[str] = FACT_KEY, on_violation: str = "
     return counted.filter(~bad).drop("_copies"), counted.filter(bad).drop("_copies")
 
 
-def incremental_step(target: DataFrame | None, source: DataFrame | Callable[[dt.date | None], DataFrame],
-                     tombstones: DataFrame, run_at: dt.datetime) -> tuple[DataFrame, DataFrame, dict]:
-    """Next fact after a refresh at ``run_at``.
+@dataclass
+class FactChanges:
+    """What a refresh does to the stored fact: ``touched`` transactions lose all
+    their stored rows, ``rows`` come in, ``aside`` holds headers without lines."""
+
+    touched: DataFrame | None
+    rows: DataFrame
+    aside: DataFrame
+    marks: dict
+
+
+def incremental_changes(target: DataFrame | None, source: DataFrame | Callable[[dt.date | None], DataFrame],
+                        tombstones: DataFrame, run_at: dt.datetime) -> FactChanges:
+    """The changes of a refresh at ``run_at`` (``touched`` is None for a first load).
 
     ``source`` is the live source at ``run_at`` with FACT_COLUMNS (loaded_at
     already set to the run), or a function of the mark day giving the source
     restricted to transactions that may have changed since that day (None:
-    all of them). Returns (next fact, headers set aside, marks).
+    all of them).
     """
     source_since = source if callable(source) else (lambda since: source)
     mark0 = high_water_mark(target) if target is not None else None
     if mark0 is None:
         loadable, aside = split_loadable(source_since(None))
-        return loadable, aside, {"mark0": None, "mark1": None, "first_load": True}
-    remaining = apply_tombstones(target, tombstones, mark0, run_at.date())
-    mark1 = high_water_mark(remaining)
+        return FactChanges(None, loadable, aside, {"mark0": None, "mark1": None, "first_load": True})
+    deleted = tombstones.filter(
+        (F.col("deleted_date") >= F.lit(mark0)) & (F.col("deleted_date") <= F.lit(run_at.date()))
+    ).select(HEADER_KEY)
+    mark1 = high_water_mark(target.join(deleted, HEADER_KEY, "left_anti"))
     changed = select_changed(source_since(mark1), mark1)
-    new_rows, new_aside = split_loadable(changed)
-    result = replace_by_key(remaining, new_rows, [HEADER_KEY], batch_keys=changed)
-    return result, new_aside, {"mark0": mark0, "mark1": mark1, "first_load": False}
+    new_rows, aside = split_loadable(changed)
+    touched = deleted.unionByName(changed.select(HEADER_KEY)).distinct()
+    return FactChanges(touched, new_rows, aside, {"mark0": mark0, "mark1": mark1, "first_load": False})
+
+
+def incremental_step(target: DataFrame | None, source: DataFrame | Callable[[dt.date | None], DataFrame],
+                     tombstones: DataFrame, run_at: dt.datetime) -> tuple[DataFrame, DataFrame, dict]:
+    """Next fact (as a whole) after a refresh at ``run_at``: (fact, headers set aside, marks)."""
+    ch = incremental_changes(target, source, tombstones, run_at)
+    if ch.touched is None:
+        return ch.rows, ch.aside, ch.marks
+    return replace_by_key(target, ch.rows, [HEADER_KEY], batch_keys=ch.touched), ch.aside, ch.marks
 
 
 def changed_candidates(headers: DataFrame, lines: DataFrame, since: dt.date, until: dt.datetime) -> DataFrame:

@@ -85,8 +85,9 @@ def refresh(prior: Warehouse, prior_run: dt.datetime, run_at: dt.datetime) -> Wa
     wh.adopt(("rules", None), rules)
     wh.adopt(("rules", run_at), rules)
     # Incremental fact load.
-    fact = wh.refresh_fact("transaction_fact_refresh", prior.full_load(prior_run), wh.changed_source(run_at), run_at)
-    wh.adopt(("full_load", run_at), fact)
+    table = prior.fact_table(prior_run).copy("transaction_fact_refresh")
+    fact = wh.refresh_fact(table, wh.changed_source(run_at), run_at)
+    wh.adopt(("fact_table", run_at), table)
     # Monthly freeze when due.
     history = prior.monthly_history(prior_run)
     label = incremental.snapshot_due(incremental.newest_snapshot(history), run_at)

@@ -33,7 +33,7 @@ from ledgerflow.functions.keys import hash_key, key_part, surrogate_key
 from ledgerflow.functions.sizing import broadcast_if_small
 from ledgerflow.operators import fx, incremental, reshape, scd, security, temporal
 from ledgerflow.sources import extracts as ex
-from ledgerflow.sources.store import TableStore
+from ledgerflow.sources.store import RangeBucketedTable, TableStore
 
 
 @dataclass(frozen=True)
@@ -115,7 +115,11 @@ class Warehouse:
             self.extract("erp_transaction"), self.extract("erp_transaction_line"), self.tombstones(), at
         )
 
-    def full_load(self, at: dt.datetime | None = None) -> DataFrame:
+    def new_fact_table(self, name: str) -> RangeBucketedTable:
+        """An empty current-fact table, stored in ranges of the transaction id."""
+        return RangeBucketedTable(self.store, name, ex.HEADER_KEY, ex.FACT_KEY, self.settings.fact_rows_per_bucket)
+
+    def fact_table(self, at: dt.datetime | None = None) -> RangeBucketedTable:
         """Current fact at ``at`` built from scratch, stored in key order; key enforced."""
         at = at or self.settings.run_at
 
@@ -124,21 +128,32 @@ class Warehouse:
             source = self.source_lines(at).select(*ex.FACT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
             loadable, aside = incremental.split_loadable(source)
             name = f"transaction_fact_{_stamp(at)}"
-            stored = self.store.write_keyed(name, loadable)
+            table = self.new_fact_table(name)
+            stored = table.write_all(loadable)
             self.set_aside[name] = self.store.write(f"{name}_headers_without_lines", aside)
             source.unpersist()
-            found = incremental.key_violations(stored)
-            if found["null_keys"] or found["repeated_keys"]:
-                raise incremental.KeyViolation(f"{name}: {found}")
-            return stored
+            self._check_key(name, stored)
+            return table
+
+        return self._once(("fact_table", at), build)
+
+    def full_load(self, at: dt.datetime | None = None) -> DataFrame:
+        """Rows of the current fact at ``at`` built from scratch."""
+        return self.fact_table(at).read()
 
-        return self._once(("full_load", at), build)
+    @staticmethod
+    def _check_key(name: str, rows: DataFrame) -> None:
+        found = incremental.key_violations(rows)
+        if found["null_keys"] or found["repeated_keys"]:
+            raise incremental.KeyViolation(f"{name}: {found}")
 
     def incremental_load(self, first_run: dt.datetime, next_run: dt.datetime) -> DataFrame:
         """Stored fact after a full load at ``first_run`` and a refresh at ``next_run``."""
-        name = f"incremental_fact_{_stamp(first_run)}_{_stamp(next_run)}"
-        target = self.store.write_keyed(name, self.full_load(first_run))
-        return self.refresh_fact(name, target, self.changed_source(next_run), next_run)
+        def build():
+            table = self.fact_table(first_run).copy(f"incremental_fact_{_stamp(first_run)}_{_stamp(next_run)}")
+            return self.refresh_fact(table, self.changed_source(next_run), next_run)
+
+        return self._once(("incremental", first_run, next_run), build)
 
     def changed_source(self, run_at: dt.datetime):
         """Source at ``run_at`` as a function of the mark day: only transactions that may have changed."""
@@ -155,32 +170,46 @@ class Warehouse:
 
         return since
 
-    def refresh_fact(self, name: str, target: DataFrame | None, source, run_at: dt.datetime) -> DataFrame:
-        """Writes the next version of the stored fact ``name`` after a refresh at ``run_at``.
+    def refresh_fact(self, table: RangeBucketedTable, source, run_at: dt.datetime) -> DataFrame:
+        """Applies a refresh at ``run_at`` to the stored fact ``table`` and returns its rows.
 
         ``source`` is a DataFrame or a function of the mark day (see
-        ``incremental.incremental_step``). When the source schema differs
-        from the stored one, the stored rows follow it (new columns NULL,
-        dropped ones gone).
+        ``incremental.incremental_changes``). Only the id ranges holding
+        touched transactions are rewritten. When the source schema differs
+        from the stored one, every stored row follows it (new columns NULL,
+        dropped ones gone) and the whole table is rewritten.
         """
         probe = source if not callable(source) else source(None).limit(0)
-        if target is not None and set(probe.columns) != set(target.columns):
-            target = incremental.sync_columns(probe, target)
-        nxt, aside, marks = incremental.incremental_step(target, source, self.tombstones(), run_at)
-        stored = self.store.write_keyed(name, nxt.select(*probe.columns))
-        self.set_aside[f"{name}@{_stamp(run_at)}"] = aside
+        cols = probe.columns
+        target = table.read() if table.manifest else None
+        if target is not None and set(cols) != set(target.columns):
+            synced = incremental.sync_columns(probe, target)
+            ch = incremental.incremental_changes(synced, source, self.tombstones(), run_at)
+            merged = incremental.replace_by_key(synced, ch.rows.select(*cols), [ex.HEADER_KEY], batch_keys=ch.touched)
+            stored = table.write_all(merged.select(*cols))
+            rewritten = stored
+        else:
+            ch = incremental.incremental_changes(target, source, self.tombstones(), run_at)
+            if ch.touched is None:
+                stored = table.write_all(ch.rows.select(*cols))
+                rewritten = stored
+            else:
+                stored = table.replace(ch.touched, ch.rows.select(*cols))
+                rewritten = table.read(table.last_written)
+        self.set_aside[f"{table.name}@{_stamp(run_at)}"] = ch.aside
+        self._check_key(table.name, rewritten)
         return stored
 
     def weekly_replay(self, until: dt.datetime | None = None) -> DataFrame:
         """The scheduled weekly refresh replayed from the first run to ``until``."""
         runs = self.settings.scheduled_runs(until)
-        name = f"weekly_fact_{_stamp(until)}"
 
         def build():
-            target = None
+            table = self.new_fact_table(f"weekly_fact_{_stamp(until)}")
+            stored = None
             for run in runs:
-                target = self.refresh_fact(name, target, self.changed_source(run), run)
-            return target
+                stored = self.refresh_fact(table, self.changed_source(run), run)
+            return stored
 
         return self._once(("weekly", until), build)
 

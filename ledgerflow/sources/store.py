@@ -14,10 +14,13 @@ temporary folder.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.sources.extracts import FACT_KEY
 
@@ -103,6 +106,99 @@ class TableStore:
         return self.write(name, df, sort_by=keys)
 
 
+class RangeBucketedTable:
+    """A keyed table stored in fixed-width ranges of its leading integer key.
+
+    Bucket ``b`` holds keys in [b * width, (b + 1) * width); the width is set
+    at the first write from the key range and a target bucket size. Each
+    bucket lives in its own folder, sorted by key; a manifest maps buckets to
+    their current folder. Replacing rows rewrites only the buckets of the
+    touched keys, so a refresh that changes recent transactions rewrites the
+    newest buckets, not the whole table. Buckets left empty leave the manifest.
+    """
+
+    BUCKET = "_bucket"
+
+    def __init__(self, store: TableStore, name: str, key: str, sort_by: list[str],
+                 rows_per_bucket: int = 5_000_000):
+        self.store = store
+        self.name = name
+        self.key = key
+        self.sort_by = sort_by
+        self.rows_per_bucket = rows_per_bucket
+        self.width: int | None = None
+        self.manifest: dict[int, str] = {}
+        self.columns: list[str] = []
+        self.schema = None
+        self.last_written: list[int] = []
+
+    def copy(self, name: str | None = None) -> "RangeBucketedTable":
+        """Another table starting from this one's buckets (its own later versions)."""
+        other = RangeBucketedTable(self.store, name or self.name, self.key, self.sort_by, self.rows_per_bucket)
+        other.width, other.manifest, other.columns = self.width, dict(self.manifest), list(self.columns)
+        other.schema = self.schema
+        return other
+
+    def bucket_of(self, col) -> "F.Column":
+        return F.floor(col / F.lit(self.width)).cast("long")
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        spark = self.store.spark
+        chosen = sorted(self.manifest) if buckets is None else sorted(b for b in buckets if b in self.manifest)
+        paths = [self.manifest[b] for b in chosen]
+        if not paths:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.option("mergeSchema", "true").parquet(*paths).select(*self.columns)
+
+    def write_all(self, df: DataFrame) -> DataFrame:
+        """Writes every row (first load or a schema change), fixing the bucket width."""
+        if self.width is None:
+            stats = df.agg(F.min(self.key).alias("lo"), F.max(self.key).alias("hi"),
+                           F.count(F.lit(1)).alias("n")).first()
+            buckets = max(1, math.ceil(stats["n"] / self.rows_per_bucket))
+            span = 1 if stats["lo"] is None else stats["hi"] - stats["lo"] + 1
+            self.width = max(1, math.ceil(span / buckets))
+        self.manifest = {}
+        return self._write(df, replaced=None)
+
+    def replace(self, touched_keys: DataFrame, rows: DataFrame) -> DataFrame:
+        """Stored rows of ``touched_keys`` go and ``rows`` come in; only their buckets are rewritten.
+
+        Every key of ``rows`` must be among ``touched_keys``.
+        The touched buckets are a bounded set of integers (at most the number
+        of buckets), collected to pick the folders to read and replace.
+        """
+        keys = touched_keys.select(self.key).distinct()
+        buckets = sorted(
+            r[0] for r in keys.select(self.bucket_of(F.col(self.key)).alias("b")).distinct().collect()
+            if r[0] is not None
+        )
+        if not buckets:
+            return self.read()
+        kept = self.read(buckets).join(keys, self.key, "left_anti")
+        merged = kept.unionByName(rows.select(*self.columns))
+        return self._write(merged, replaced=buckets)
+
+    def _write(self, df: DataFrame, replaced: list[int] | None) -> DataFrame:
+        spark = self.store.spark
+        target = f"{self.store.path(self.name)}/v-{uuid.uuid4().hex[:12]}"
+        self.columns = list(df.columns)
+        self.schema = df.schema
+        out = df.withColumn(self.BUCKET, self.bucket_of(F.col(self.key)))
+        out = out.repartitionByRange(*self.sort_by).sortWithinPartitions(*self.sort_by)
+        out.write.mode("errorifexists").partitionBy(self.BUCKET).parquet(target)
+        try:
+            written = [r[0] for r in spark.read.parquet(target).select(self.BUCKET).distinct().collect()]
+        except AnalysisException:
+            written = []  # nothing left to write: every replaced bucket is now empty
+        for b in replaced or []:
+            self.manifest.pop(b, None)
+        for b in written:
+            self.manifest[b] = f"{target}/{self.BUCKET}={b}"
+        self.last_written = written
+        return self.read()
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Exposes a result to SQL under ``name`` without storing it."""
     df.createOrReplaceTempView(name)

@@ -240,7 +240,7 @@ def test_unpivot_keeps_nulls_and_matches_names_case_insensitively(spark):
     assert rows(out, "Id", "name", "value") == [("a", "m1", 1.0), ("a", "m2", None)]
 
 
-def test_zero_fill_only_numeric_columns_of_reference(spark):
+def test_zero_fill_only_numeric_columns_of_the_sales_side(spark):
     sales = spark.createDataFrame([(1.0, "s")], "amount double, label string")
     budget = spark.createDataFrame([(5.0, "b")], "budget double, label string")
     stacked = sales.unionByName(budget, allowMissingColumns=True)

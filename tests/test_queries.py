@@ -87,3 +87,17 @@ def test_incremental_fact_is_keyed_and_sorted_by_key(spark, sf_small):
     keys = fact.select("transaction_nsid", "transaction_line_nsid")
     assert keys.count() == keys.distinct().count()
     assert keys.filter("transaction_nsid IS NULL OR transaction_line_nsid IS NULL").count() == 0
+
+
+def test_refresh_rewrites_only_touched_id_ranges(spark, sf_small):
+    from ledgerflow.config import Settings
+    from ledgerflow.plans.warehouse import Warehouse
+
+    wh = Warehouse(spark, sf_small, Settings(fact_rows_per_bucket=300))
+    first = wh.fact_table(transactions.FIRST_RUN)
+    assert len(first.manifest) > 5
+    table = first.copy("refreshed")
+    got = wh.refresh_fact(table, wh.changed_source(transactions.NEXT_RUN), transactions.NEXT_RUN)
+    assert_same_rows(got, sf_small, transactions.TRANSACTION_FACT_INCREMENTAL_LOAD_SQL)
+    kept = [b for b, path in table.manifest.items() if first.manifest.get(b) == path]
+    assert kept and len(kept) < len(first.manifest)
