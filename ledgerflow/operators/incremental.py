@@ -109,18 +109,39 @@ def enforce_key(df: DataFrame, keys: list[str] = FACT_KEY, on_violation: str = "
 
 @dataclass
 class FactChanges:
-    """What a refresh does to the stored fact: ``touched`` transactions lose all
-    their stored rows, ``rows`` come in, ``aside`` holds headers without lines."""
+    """What a refresh does to the stored fact.
 
-    touched: DataFrame | None
-    rows: DataFrame
-    aside: DataFrame
+    ``deleted`` holds tombstoned transaction ids (None for a first load) and
+    ``changed`` the source rows of the transactions to reload (headers
+    without lines included). Touched transactions lose all stored rows; the
+    changed rows with a line come in; the others are set aside.
+    """
+
+    deleted: DataFrame | None
+    changed: DataFrame
     marks: dict
 
+    @property
+    def touched(self) -> DataFrame | None:
+        if self.deleted is None:
+            return None
+        return self.deleted.unionByName(self.changed.select(HEADER_KEY)).distinct()
+
+    @property
+    def rows(self) -> DataFrame:
+        return split_loadable(self.changed)[0]
+
+    @property
+    def aside(self) -> DataFrame:
+        return split_loadable(self.changed)[1]
+
+    def with_changed(self, changed: DataFrame) -> "FactChanges":
+        return FactChanges(self.deleted, changed, self.marks)
+
 
 def incremental_changes(target: DataFrame | None, source: DataFrame | Callable[[dt.date | None], DataFrame],
                         tombstones: DataFrame, run_at: dt.datetime) -> FactChanges:
-    """The changes of a refresh at ``run_at`` (``touched`` is None for a first load).
+    """The changes of a refresh at ``run_at``.
 
     ``source`` is the live source at ``run_at`` with FACT_COLUMNS (loaded_at
     already set to the run), or a function of the mark day giving the source
@@ -130,16 +151,13 @@ def incremental_changes(target: DataFrame | None, source: DataFrame | Callable[[
     source_since = source if callable(source) else (lambda since: source)
     mark0 = high_water_mark(target) if target is not None else None
     if mark0 is None:
-        loadable, aside = split_loadable(source_since(None))
-        return FactChanges(None, loadable, aside, {"mark0": None, "mark1": None, "first_load": True})
+        return FactChanges(None, source_since(None), {"mark0": None, "mark1": None, "first_load": True})
     deleted = tombstones.filter(
         (F.col("deleted_date") >= F.lit(mark0)) & (F.col("deleted_date") <= F.lit(run_at.date()))
     ).select(HEADER_KEY)
     mark1 = high_water_mark(target.join(deleted, HEADER_KEY, "left_anti"))
     changed = select_changed(source_since(mark1), mark1)
-    new_rows, aside = split_loadable(changed)
-    touched = deleted.unionByName(changed.select(HEADER_KEY)).distinct()
-    return FactChanges(touched, new_rows, aside, {"mark0": mark0, "mark1": mark1, "first_load": False})
+    return FactChanges(deleted, changed, {"mark0": mark0, "mark1": mark1, "first_load": False})
 
 
 def incremental_step(target: DataFrame | None, source: DataFrame | Callable[[dt.date | None], DataFrame],

@@ -194,10 +194,19 @@ class Warehouse:
                 stored = table.write_all(ch.rows.select(*cols))
                 rewritten = stored
             else:
+                # The changed transactions feed the range choice and the write: compute them once.
+                changed = ch.changed.persist(StorageLevel.MEMORY_AND_DISK)
+                ch = ch.with_changed(changed)
                 stored = table.replace(ch.touched, ch.rows.select(*cols))
-                rewritten = table.read(table.last_written)
+                changed.unpersist()
+                rewritten = None
         self.set_aside[f"{table.name}@{_stamp(run_at)}"] = ch.aside
-        self._check_key(table.name, rewritten)
+        if rewritten is None:
+            found = table.last_key_check
+            if found["null_keys"] or found["repeated_keys"]:
+                raise incremental.KeyViolation(f"{table.name}: {found}")
+        else:
+            self._check_key(table.name, rewritten)
         return stored
 
     def weekly_replay(self, until: dt.datetime | None = None) -> DataFrame:

@@ -131,12 +131,14 @@ class RangeBucketedTable:
         self.columns: list[str] = []
         self.schema = None
         self.last_written: list[int] = []
+        self.last_key_check = {"null_keys": 0, "repeated_keys": 0}
 
     def copy(self, name: str | None = None) -> "RangeBucketedTable":
         """Another table starting from this one's buckets (its own later versions)."""
         other = RangeBucketedTable(self.store, name or self.name, self.key, self.sort_by, self.rows_per_bucket)
         other.width, other.manifest, other.columns = self.width, dict(self.manifest), list(self.columns)
         other.schema = self.schema
+        other._save_manifest()
         return other
 
     def bucket_of(self, col) -> "F.Column":
@@ -180,24 +182,78 @@ class RangeBucketedTable:
         return self._write(merged, replaced=buckets)
 
     def _write(self, df: DataFrame, replaced: list[int] | None) -> DataFrame:
+        """Writes ``df`` into a new version folder, one sub-folder per bucket, in key order.
+
+        A full write range-partitions on the key (parallel, globally ordered);
+        replacing a few buckets writes each with one task, skipping the
+        sampling pass a range partitioning needs (buckets are bounded in size).
+        """
         spark = self.store.spark
         target = f"{self.store.path(self.name)}/v-{uuid.uuid4().hex[:12]}"
         self.columns = list(df.columns)
         self.schema = df.schema
         out = df.withColumn(self.BUCKET, self.bucket_of(F.col(self.key)))
-        out = out.repartitionByRange(*self.sort_by).sortWithinPartitions(*self.sort_by)
+        if replaced is None:
+            out = out.repartitionByRange(*self.sort_by)
+        else:
+            out = out.repartition(self.BUCKET)
+        out = out.sortWithinPartitions(*self.sort_by)
         out.write.mode("errorifexists").partitionBy(self.BUCKET).parquet(target)
+        # One pass over the written keys: which buckets exist, and the key's health.
         try:
-            written = [r[0] for r in spark.read.parquet(target).select(self.BUCKET).distinct().collect()]
+            per_key = spark.read.parquet(target).groupBy(self.BUCKET, *self.sort_by).count()
+            any_null = F.lit(False)
+            for c in self.sort_by:
+                any_null = any_null | F.col(c).isNull()
+            row = per_key.agg(
+                F.collect_set(self.BUCKET).alias("buckets"),
+                F.coalesce(F.sum(F.when(any_null, F.col("count"))), F.lit(0)).alias("null_keys"),
+                F.count(F.when(F.col("count") > 1, F.lit(1))).alias("repeated_keys"),
+            ).first()
+            written = list(row["buckets"])
+            self.last_key_check = {"null_keys": int(row["null_keys"]), "repeated_keys": int(row["repeated_keys"])}
         except AnalysisException:
             written = []  # nothing left to write: every replaced bucket is now empty
+            self.last_key_check = {"null_keys": 0, "repeated_keys": 0}
         for b in replaced or []:
             self.manifest.pop(b, None)
         for b in written:
             self.manifest[b] = f"{target}/{self.BUCKET}={b}"
         self.last_written = written
+        self._save_manifest()
         return self.read()
 
+    # The manifest log: one small folder per completed write, newest sequence wins.
+    MANIFEST_SCHEMA = "seq long, bucket long, path string, width long, columns string"
+
+    def _save_manifest(self) -> None:
+        spark = self.store.spark
+        self.seq = getattr(self, "seq", 0) + 1
+        cols = ",".join(self.columns)
+        rows = [(self.seq, b, p, self.width, cols) for b, p in sorted(self.manifest.items())]
+        if not rows:
+            rows = [(self.seq, None, None, self.width, cols)]
+        target = f"{self.store.path(self.name)}/_manifests/m-{self.seq:08d}-{uuid.uuid4().hex[:8]}"
+        spark.createDataFrame(rows, self.MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(target)
+
+    @classmethod
+    def open(cls, store: TableStore, name: str, key: str, sort_by: list[str],
+             rows_per_bucket: int = 5_000_000) -> "RangeBucketedTable":
+        """Reopens a table from its newest saved manifest (e.g. after a driver restart)."""
+        table = cls(store, name, key, sort_by, rows_per_bucket)
+        log = store.spark.read.schema(cls.MANIFEST_SCHEMA).option("recursiveFileLookup", "true").parquet(
+            f"{store.path(name)}/_manifests"
+        )
+        newest = log.agg(F.max("seq")).first()[0]
+        rows = log.filter(F.col("seq") == F.lit(newest)).collect()
+        table.seq = newest
+        table.width = rows[0]["width"]
+        table.columns = rows[0]["columns"].split(",")
+        table.manifest = {r["bucket"]: r["path"] for r in rows if r["bucket"] is not None}
+        if table.manifest:
+            table.schema = store.spark.read.parquet(*table.manifest.values()).select(*table.columns).schema
+        return table
+
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Exposes a result to SQL under ``name`` without storing it."""

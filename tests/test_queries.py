@@ -101,3 +101,17 @@ def test_refresh_rewrites_only_touched_id_ranges(spark, sf_small):
     assert_same_rows(got, sf_small, transactions.TRANSACTION_FACT_INCREMENTAL_LOAD_SQL)
     kept = [b for b, path in table.manifest.items() if first.manifest.get(b) == path]
     assert kept and len(kept) < len(first.manifest)
+
+
+def test_fact_table_reopens_from_its_saved_manifest(spark, sf_small):
+    from ledgerflow.config import Settings
+    from ledgerflow.plans.warehouse import Warehouse
+    from ledgerflow.sources.extracts import FACT_KEY, HEADER_KEY
+    from ledgerflow.sources.store import RangeBucketedTable
+
+    wh = Warehouse(spark, sf_small, Settings(fact_rows_per_bucket=400))
+    table = wh.fact_table(transactions.FIRST_RUN).copy("reopened")
+    wh.refresh_fact(table, wh.changed_source(transactions.NEXT_RUN), transactions.NEXT_RUN)
+    again = RangeBucketedTable.open(wh.store, "reopened", HEADER_KEY, FACT_KEY)
+    assert again.manifest == table.manifest and again.width == table.width
+    assert_same_rows(again.read(), sf_small, transactions.TRANSACTION_FACT_INCREMENTAL_LOAD_SQL)
