@@ -150,7 +150,8 @@ class RangeBucketedTable:
         paths = [self.manifest[b] for b in chosen]
         if not paths:
             return spark.createDataFrame([], self.schema)
-        return spark.read.option("mergeSchema", "true").parquet(*paths).select(*self.columns)
+        # All ranges share one schema: a schema change rewrites every range.
+        return spark.read.schema(self.schema).parquet(*paths).select(*self.columns)
 
     def write_all(self, df: DataFrame) -> DataFrame:
         """Writes every row (first load or a schema change), fixing the bucket width."""
