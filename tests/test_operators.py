@@ -339,3 +339,24 @@ def test_audit_columns_stamp_rows(spark):
     df = spark.createDataFrame([(1,)], "id long")
     out = reshape.with_audit_columns(df, T(2024, 6, 17, 6, 30), "run-1")
     assert rows(out, "id", "loaded_at", "run_id") == [(1, T(2024, 6, 17, 6, 30), "run-1")]
+
+
+def test_enforce_key_fails_or_sets_aside_null_and_repeated_keys(spark):
+    import pytest
+
+    df = spark.createDataFrame([(1, 1, "a"), (1, 1, "b"), (1, 2, "c"), (2, None, "d")],
+                               "transaction_nsid long, transaction_line_nsid long, v string")
+    with pytest.raises(incremental.KeyViolation):
+        incremental.enforce_key(df)
+    assert incremental.key_violations(df) == {"null_keys": 1, "repeated_keys": 1}
+    good, aside = incremental.enforce_key(df, on_violation="set_aside")
+    assert rows(good, "v") == [("c",)]
+    assert rows(aside, "v") == [("a",), ("b",), ("d",)]
+
+
+def test_quality_report_status_follows_severity(spark):
+    ok = spark.createDataFrame([(0,)], "failures long")
+    bad = spark.createDataFrame([(3,)], "failures long")
+    empty = spark.createDataFrame([(None,)], "failures long")
+    report = quality.quality_report([("a", "error", ok), ("b", "warn", bad), ("c", "error", empty)])
+    assert rows(report, "check_name", "failures", "status") == [("a", 0, "pass"), ("b", 3, "warn"), ("c", 0, "pass")]
