@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import stored
 
 
+def smallest_reachable(low: np.ndarray, high: np.ndarray, size: int) -> np.ndarray:
+    """The smallest member reachable from each of ``size`` items by the given links."""
+    label = np.arange(size)
+    while len(low):
+        least = np.minimum(label[low], label[high])
+        new = label.copy()
+        np.minimum.at(new, low, least)
+        np.minimum.at(new, high, least)
+        new = new[new]
+        if (new == label).all():
+            break
+        label = new
+    return label
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hangs every larger neighbour of a node on the smallest member of its neighbourhood."""
     both = edges.union(edges.select(F.col("low").alias("high"), F.col("high").alias("low"))).toDF("node", "other")

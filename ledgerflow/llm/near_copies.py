@@ -10,7 +10,8 @@ therefore met, and every link is confirmed on the full shingle sets.
 
 Documents with equal shingle sets are one class from the start. Members of a bucket are first
 compared with the bucket's smallest member; only documents that this leaves in different
-components are compared with each other, in blocks of bounded size.
+components are compared with each other, in blocks of bounded size that return no more links than
+they have members.
 """
 
 from __future__ import annotations
@@ -21,12 +22,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.components import components
+from ledgerflow.llm.components import components, smallest_reachable
 from ledgerflow.llm.tables import read, stored
-from ledgerflow.llm.words import LOWER, blocks, mix, owners, slice_hashes, spans
+from ledgerflow.llm.words import LOWER, blocks, mix, owners, ragged, slice_hashes, spans
 
 SHINGLE_WORDS = 5
 # A shingle is named by the upper 52 bits of its hash; the lower bits of a sort key hold its document.
@@ -127,28 +129,69 @@ def _keyed(how: Signature):
                     key = mix(key * np.uint64(0x9E3779B97F4A7C15) + signed[:, place])
                 keys[:, i] = key
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(batch.column(0).to_numpy(), len(plan))),
-                 pa.array(keys.ravel().view(np.int64))], ["doc_id", "key"])
+                [pa.array(np.repeat(batch.column(0).to_numpy(), len(plan))), pa.array(keys.ravel().view(np.int64)),
+                 pa.array(np.tile(np.arange(len(plan), dtype=np.int32), batch.num_rows))], ["doc_id", "key", "number"])
     return run
 
 
-def _close_pairs(how: Signature):
-    """Pairs of one cell that lie in different components, within the signature distance."""
+def _close(rows: pa.StructArray, number: int, how: Signature) -> Iterator[tuple[int, np.ndarray]]:
+    """For each row of a cell, the later rows of other components within the signature distance.
+
+    A pair belongs to its first common key only, so it is met once however many keys it shares.
+    """
+    parts, sizes = rows.field("component").to_numpy(), rows.field("n_shingles").to_numpy()
+    signed = np.frombuffer(b"".join(rows.field("signature").to_pylist()), np.uint16).reshape(len(parts), how.positions)
+    kept = [k for _, k in how.keys()]
+    kept = np.array([k + k[-1:] * (max(map(len, kept)) - len(k)) for k in kept])
+    for i in range(len(parts) - 1):
+        near = np.flatnonzero((parts[i + 1:] != parts[i]) & (4 * sizes[i + 1:] >= 3 * sizes[i])
+                              & (3 * sizes[i + 1:] <= 4 * sizes[i])) + i + 1
+        same = signed[near] == signed[i]
+        fits = how.positions - same.sum(axis=1) <= how.distance
+        near, same = near[fits], same[fits]
+        near = near[same[:, kept].all(axis=2).argmax(axis=1) == number]
+        if len(near):
+            yield i, near
+
+
+def _open_rows(how: Signature):
+    """The members of each cell that have a close partner there."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                cell, rows = batch.slice(row, 1), batch.column(4)[row].values
+                some = np.zeros(len(rows), bool)
+                for i, near in _close(rows, cell.column(1)[0].as_py(), how):
+                    some[i] = some[near] = True
+                ids = rows.field("doc_id").filter(pa.array(some))
+                yield pa.RecordBatch.from_arrays(
+                    [*(cell.column(c).take(pa.array(np.zeros(len(ids), int))) for c in range(4)), ids],
+                    ["key", "number", "i", "j", "doc_id"])
+    return run
+
+
+def _confirmed_rows(how: Signature):
+    """Links of a cell's close pairs whose sets are alike, as one link from each member to its group's smallest."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for cell in batch.column(0):
-                rows = cell.values
-                ids, parts, sizes = (rows.field(c).to_numpy() for c in ("doc_id", "component", "n_shingles"))
-                signed = np.frombuffer(b"".join(rows.field("signature").to_pylist()), np.uint16)
-                signed = signed.reshape(len(ids), how.positions)
-                found = [np.zeros((2, 0), np.int64)]
-                for i in range(len(ids) - 1):
-                    rest = np.flatnonzero((parts[i + 1:] != parts[i]) & (4 * sizes[i + 1:] >= 3 * sizes[i])
-                                          & (3 * sizes[i + 1:] <= 4 * sizes[i])) + i + 1
-                    near = rest[(signed[rest] != signed[i]).sum(axis=1) <= how.distance]
-                    found.append(np.stack([np.full(len(near), ids[i]), ids[near]]))
-                a, b = np.concatenate(found, axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            for number, rows in zip(batch.column(0).to_pylist(), batch.column(1)):
+                rows = rows.values.take(pa.compute.sort_indices(rows.values.field("doc_id")))
+                sets = rows.field("shingles").flatten().to_numpy()
+                sizes = rows.field("n_shingles").to_numpy()
+                bounds = np.concatenate([[0], np.cumsum(sizes)])
+                links = [np.zeros((2, 0), np.int64)]
+                for i, near in _close(rows, number, how):
+                    own = sets[bounds[i]:bounds[i + 1]]
+                    others = sets[ragged(bounds[near], sizes[near])]
+                    hit = own[np.minimum(np.searchsorted(own, others), len(own) - 1)] == others
+                    both = np.add.reduceat(hit, np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
+                    alike = near[100 * both >= 75 * (sizes[i] + sizes[near] - both)]
+                    links.append(np.stack([np.full(len(alike), i), alike]))
+                low, high = np.concatenate(links, axis=1)
+                group = smallest_reachable(low, high, len(rows))
+                moved = np.flatnonzero(group != np.arange(len(rows)))
+                ids = rows.field("doc_id").to_numpy()
+                yield pa.RecordBatch.from_arrays([pa.array(ids[group[moved]]), pa.array(ids[moved])], ["a", "b"])
     return run
 
 
@@ -186,7 +229,7 @@ def near_copies(docs: DataFrame, how: Signature = Signature()) -> DataFrame:
     classes = stored(about.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "set_a", "set_b")
                      .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "classes")
 
-    keys = classes.select("doc_id", "signature").mapInArrow(_keyed(how), "doc_id long, key long")
+    keys = classes.select("doc_id", "signature").mapInArrow(_keyed(how), "doc_id long, key long, number int")
     buckets = (keys.groupBy("key").agg(F.count("*").alias("members"), F.min("doc_id").alias("least"))
                .where("members > 1"))
     members = stored(keys.join(buckets, "key"), "buckets")
@@ -204,13 +247,19 @@ def near_copies(docs: DataFrame, how: Signature = Signature()) -> DataFrame:
     parts_of = F.ceil(F.col("members") / how.block).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), parts_of).cast("int")
     other = F.explode(F.sequence(F.lit(0), parts_of - 1))
-    cells = (placed.join(open_keys.select("key"), "key").join(classes.select("doc_id", "n_shingles", "signature"), "doc_id")
-             .select("key", own.alias("own"), other.alias("other"),
-                     F.struct("doc_id", "component", "n_shingles", "signature").alias("row"))
-             .groupBy("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-             .agg(F.collect_list("row").alias("rows")).where(F.size("rows") > 1))
-    rest = cells.select("rows").mapInArrow(_close_pairs(how), "a long, b long").distinct()
-    more = stored(_confirmed(rest, sets), "block-links")
+    about_class = classes.select("doc_id", "n_shingles", "signature")
+    cell = ["key", "number", "i", "j"]
+    near = (placed.join(open_keys.select("key"), "key").join(about_class, "doc_id")
+            .select("key", "number", own.alias("own"), other.alias("other"),
+                    F.struct("doc_id", "component", "n_shingles", "signature").alias("row"))
+            .groupBy("key", "number", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+            .agg(F.collect_list("row").alias("rows")).where(F.size("rows") > 1)
+            .mapInArrow(_open_rows(how), "key long, number int, i int, j int, doc_id long"))
+    near = (near.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").join(about_class, "doc_id")
+            .join(sets, "doc_id").withColumn("component", F.coalesce("component", "doc_id")))
+    more = stored(near.groupBy(*cell)
+                  .agg(F.collect_list(F.struct("doc_id", "component", "n_shingles", "signature", "shingles")).alias("rows"))
+                  .select("number", "rows").mapInArrow(_confirmed_rows(how), "a long, b long"), "block-links")
     linked = components(links.union(more)).withColumnRenamed("node", "class_id")
 
     ids = (classes.select("n_shingles", "set_a", "set_b", F.col("doc_id").alias("class_id"))

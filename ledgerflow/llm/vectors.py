@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.components import components
+from ledgerflow.llm.components import components, smallest_reachable
 from ledgerflow.llm.tables import read, stored
 
 
@@ -116,21 +116,6 @@ def _placed(shared):
     return run
 
 
-def _joined(low: np.ndarray, high: np.ndarray, size: int) -> np.ndarray:
-    """The smallest member reachable from each of ``size`` items by the given links."""
-    label = np.arange(size)
-    while len(low):
-        least = np.minimum(label[low], label[high])
-        new = label.copy()
-        np.minimum.at(new, low, least)
-        np.minimum.at(new, high, least)
-        new = new[new]
-        if (new == label).all():
-            break
-        label = new
-    return label
-
-
 def _linked(threshold: float):
     """Weighted link counts of every vector of a block pair, and a link towards its group's smallest member.
 
@@ -162,7 +147,7 @@ def _linked(threshold: float):
                     weight = np.where(back, 0.5, 1.0)
                 count = np.bincount(a, weight * copies[b], len(ids)) + np.bincount(b, weight * copies[a], len(ids))
                 some = np.flatnonzero(count)
-                label = _joined(a, b, len(ids))
+                label = smallest_reachable(a, b, len(ids))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[some]), pa.array(count[some], pa.float64()), pa.array(ids[label[some]])], ["class_id", "links", "towards"])
     return run
