@@ -15,7 +15,8 @@ go to every task, and all other words meet their counts in a join.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from ledgerflow.llm.words import LOWER, blocks, owners, ragged, slice_hashes, sp
 END = ord("\n")
 END_KEY = 0  # stands for the end mark among word hashes
 ORDER = 5
+STEPS = 4096
 SYMBOLS = 64  # the 63 commonest bytes, and one that stands for any other
 _LOWER_BYTES = np.arange(256, dtype=np.uint8)
 _LOWER_BYTES[ord("A"):ord("Z") + 1] += 32
@@ -143,12 +145,14 @@ class Restaurants:
     parent: np.ndarray
     level: np.ndarray
     oldest: np.ndarray
-    seated: np.ndarray  # observed dishes that no child seats, one row of SYMBOLS for each node
-    child: np.ndarray = field(init=False)
+    filled: np.ndarray  # node * SYMBOLS + dish of every dish that has been observed,
+    guests: np.ndarray  # and how often, without those that a child seats
 
-    def __post_init__(self) -> None:
-        self.child = np.zeros((len(self.parent), SYMBOLS), np.int32)
-        self.child[self.parent[1:], self.oldest[1:]] = np.arange(1, len(self.parent))
+    @cached_property
+    def seated(self) -> np.ndarray:
+        out = np.zeros(len(self.parent) * SYMBOLS)
+        out[self.filled] = self.guests
+        return out.reshape(-1, SYMBOLS)
 
     @classmethod
     def of(cls, length: np.ndarray, context: np.ndarray, dish: np.ndarray, n: np.ndarray) -> "Restaurants":
@@ -164,7 +168,9 @@ class Restaurants:
         np.subtract.at(seated, parent[1:], total[1:])
         if not len(keys):
             parent, level, context, up = (np.zeros(1, np.int64) for _ in range(4))
-        return cls(parent, level, context >> 6 * up & (SYMBOLS - 1), seated)
+        filled = np.flatnonzero(seated)
+        return cls(parent.astype(np.int32), level.astype(np.int8), (context >> 6 * up & (SYMBOLS - 1)).astype(np.int8),
+                   filled.astype(np.int32), seated.ravel()[filled].astype(np.float32 if total.max() < 1 << 24 else float))
 
     def sampled(self, how: Settings, seed: int) -> np.ndarray:
         """Predictive probabilities of every dish in every restaurant, averaged over the sweeps after burn-in."""
@@ -234,14 +240,28 @@ def _chain(shared, how: Settings):
 
 @dataclass
 class Scorer:
-    """What a task needs to score texts: the contexts, their probabilities and the frequent words' counts."""
+    """What a task needs to score texts: the contexts, their probabilities and the frequent words' counts.
+
+    Probabilities travel as steps of 1 / STEPS in log10.
+    """
 
     codes: np.ndarray
-    child: np.ndarray
-    logs: np.ndarray
+    parent: np.ndarray
+    oldest: np.ndarray
+    steps: np.ndarray
     words: np.ndarray
     counts: np.ndarray
 
+    @cached_property
+    def child(self) -> np.ndarray:
+        out = np.zeros((len(self.parent), SYMBOLS), np.int32)
+        out[self.parent[1:], self.oldest[1:]] = np.arange(1, len(self.parent))
+        return out
+
+    @cached_property
+    def logs(self) -> np.ndarray:
+        return self.steps.astype(np.float32) / -STEPS
+
     def letters(self, text: np.ndarray) -> np.ndarray:
         """log10 probability of every byte from the ORDER-th on, in the longest context that has a restaurant."""
         code = self.codes[text]
@@ -307,9 +327,10 @@ def scored(docs: DataFrame, how: Settings = Settings()) -> DataFrame:
     large = sizes.where(F.col("n") >= _least_count(sizes, how.max_contexts)).select("length", "context")
     table = dishes.join(large, ["length", "context"]).toPandas()
     tree = Restaurants.of(*(table[c].to_numpy() for c in ("length", "context", "dish", "n")))
-    chains = (spark.range(0, how.chains, 1, how.chains)
-              .mapInArrow(_chain(spark.sparkContext.broadcast(tree), how), "shares binary"))
+    shared = spark.sparkContext.broadcast(tree)
+    chains = spark.range(0, how.chains, 1, how.chains).mapInArrow(_chain(shared, how), "shares binary")
     shares = sum(np.frombuffer(r["shares"], np.float32) for r in chains.toLocalIterator()) / how.chains
+    shared.destroy()
     logs = np.log10(shares.reshape(-1, SYMBOLS))
     logs[:, SYMBOLS - 1] -= np.log10(256 - min(len(bytes_seen), SYMBOLS - 1))
 
@@ -317,7 +338,9 @@ def scored(docs: DataFrame, how: Settings = Settings()) -> DataFrame:
     least = _least_count(words, how.frequent_words)
     common = words.where(F.col("n") >= least).toPandas()
     order = np.argsort(common["key"].to_numpy().view(np.uint64))
-    model = Scorer(codes, tree.child, logs, common["key"].to_numpy().view(np.uint64)[order], common["n"].to_numpy()[order])
+    steps = np.minimum(np.round(-logs * STEPS), np.iinfo(np.uint16).max).astype(np.uint16)
+    model = Scorer(codes, tree.parent, tree.oldest, steps, common["key"].to_numpy().view(np.uint64)[order],
+                   common["n"].to_numpy()[order])
 
     rows = docs.mapInArrow(_scored(spark.sparkContext.broadcast(model)), (
         "doc_id long, key long, total struct<n_tokens: long, n_known: long, base: double, score: double, held_out: boolean>"))
