@@ -287,7 +287,7 @@ def _scored(shared):
                 owner = np.concatenate([owners(first), doc])
                 at = np.minimum(np.searchsorted(model.words, keys), max(len(model.words) - 1, 0))
                 seen = model.words[at] == keys if len(model.words) else np.zeros(len(keys), bool)
-                base = np.bincount(owner[seen], np.log10(model.counts[at[seen]] + 0.1), len(doc))
+                base = np.bincount(owner[seen], np.log10(model.counts[at[seen]] + 0.1), len(doc)).astype(float)
                 ids, held = (batch.column(i).slice(row, stop - row) for i in (0, 2))
                 rare = pa.array(owner[~seen])
                 total = pa.StructArray.from_arrays(

@@ -33,6 +33,7 @@ ARTICLES = frozenset(("article", "main"))
 AROUND = re.compile(r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|"
                     r"nav\w*|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|signup|social|sponsor\w*|"
                     r"subscribe|toolbar|widget)(?:$|[^a-z])")
+UNFINISHED = re.compile(r"<[a-zA-Z/!][^<>]*\Z")  # a tag that the end of the page cuts off
 SPREAD = 1.0  # of the smoothing, in lines
 SHARE = 0.6  # of the content that the region must hold
 
@@ -119,7 +120,7 @@ def content_lines(ratio: np.ndarray) -> np.ndarray:
 def main_text(html: str | None) -> str:
     """The article's blocks with an empty line between them; empty if there is no text."""
     parser = _Lines()
-    parser.feed(html or "")
+    parser.feed(UNFINISHED.sub("", html or ""))
     parser.close()
     parser.end_line()
     if not parser.lines:
