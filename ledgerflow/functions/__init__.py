@@ -1 +1 @@
-"""Column-level helpers: hash keys, calendar arithmetic, text lists and join sizing."""
+"""Column-level helpers: hash keys, calendar arithmetic, and text lists."""

@@ -15,7 +15,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.sizing import broadcast_if_small
 from ledgerflow.operators.reshape import columns_matching
 
 # Month columns of the wide extract: rate_yyyy_mm_dd, named by the month's last day.
@@ -62,7 +61,7 @@ def latest_rate(long: DataFrame) -> DataFrame:
 def dated_cross_rates(long: DataFrame, dynamic: str = "EUR") -> DataFrame:
     """Per (currency, month): usd_rate and dynamic_rate = usd_rate / E's usd_rate that month."""
     e = long.filter(F.col("currency") == F.lit(dynamic)).select("month_end", F.col("rate").alias("_e_rate"))
-    joined = long.join(broadcast_if_small(e), "month_end", "left")
+    joined = long.join(e, "month_end", "left")
     return joined.select(
         "currency",
         "month_end",
@@ -122,8 +121,8 @@ def resolve_rates(df: DataFrame, currency: str, when: Column, dated: DataFrame,
         F.col("dynamic_rate").alias("_l_dyn"),
     )
     out = df.withColumn("_month", F.last_day(F.to_date(when)))
-    out = out.join(broadcast_if_small(d), (F.col(currency) == F.col("_d_cur")) & (F.col("_month") == F.col("_d_month")), "left")
-    out = out.join(broadcast_if_small(lt), F.col(currency) == F.col("_l_cur"), "left")
+    out = out.join(d, (F.col(currency) == F.col("_d_cur")) & (F.col("_month") == F.col("_d_month")), "left")
+    out = out.join(lt, F.col(currency) == F.col("_l_cur"), "left")
     return out.withColumn(usd_name, F.coalesce("_d_usd", "_l_usd")).withColumn(
         dynamic_name, F.coalesce("_d_dyn", "_l_dyn")
     ).drop("_month", "_d_cur", "_d_month", "_d_usd", "_d_dyn", "_l_cur", "_l_usd", "_l_dyn")

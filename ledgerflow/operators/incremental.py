@@ -27,10 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from ledgerflow.sources.extracts import FACT_KEY, HEADER_KEY, LINE_KEY
-
-
-class KeyViolation(ValueError):
-    """NULL or repeated keys in a keyed table."""
+from ledgerflow.sources.store import KeyViolation
 
 
 def high_water_mark(target: DataFrame, header_col: str = "transaction_last_modified_date",

@@ -18,7 +18,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.sizing import broadcast_if_small
 from ledgerflow.functions.text import split_trim
 
 WILDCARD = "All"
@@ -115,7 +114,7 @@ def secure(ds: DataFrame, grants: DataFrame, match: dict[str, str], dedupe_on: l
     pairs = entitled_combinations(ds, grants, match, user_col)
     renamed = pairs.select(*[F.col(c).alias(f"_e_{c}") for c in match], F.col(user_col))
     cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_e_{c}")) for c in match])
-    out = ds.join(broadcast_if_small(renamed), cond).drop(*[f"_e_{c}" for c in match])
+    out = ds.join(renamed, cond).drop(*[f"_e_{c}" for c in match])
     return out.select(user_col, *[c for c in ds.columns if c != user_col])
 
 

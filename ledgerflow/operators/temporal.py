@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.config import FUTURE_PROOF
-from ledgerflow.functions.sizing import broadcast_if_small
 
 
 def open_end():
@@ -72,7 +71,7 @@ def temporal_join(left: DataFrame, key: str, left_fields: list[str], rights: lis
     point_sets = [lv.select(key, F.explode(F.array("_lfrom", "_lto")).alias("_p"))]
     for r in rights:
         held = lv.select(key, F.col(r.left_on).alias("_rk")).filter(F.col("_rk").isNotNull()).distinct()
-        rb = broadcast_if_small(_bounds(r.df, r.right_on, r.valid_from, r.valid_to).withColumnRenamed(r.right_on, "_rk"))
+        rb = _bounds(r.df, r.right_on, r.valid_from, r.valid_to).withColumnRenamed(r.right_on, "_rk")
         point_sets.append(held.join(rb, "_rk").select(key, F.explode(F.array("_from", "_to")).alias("_p")))
     points = reduce(DataFrame.unionByName, point_sets).distinct()
     w = Window.partitionBy(key).orderBy("_p")
@@ -93,7 +92,7 @@ def temporal_join(left: DataFrame, key: str, left_fields: list[str], rights: lis
             *[F.col(c) for c in r.fields],
             F.col(r.version_id).alias(r.version_alias),
         )
-        rd = broadcast_if_small(rd)
+        rd = rd
         cond = (
             (F.col(r.left_on) == F.col("_rk"))
             & (F.col("_rfrom") < F.col("_slice_to"))

@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.sizing import broadcast_if_small
+from ledgerflow.functions.keys import text_part_sql
 from ledgerflow.operators import scd, security
 from ledgerflow.plans.warehouse import DIMENSIONS, Warehouse
 
@@ -69,9 +69,9 @@ def item_history_of_join(spark: SparkSession, source_dir: str) -> DataFrame:
     pats = wh.history("item_pattern")
 
     def state_at(rows: DataFrame, hist: DataFrame, key: str, attrs: list[str]) -> DataFrame:
-        h = broadcast_if_small(hist.select(
+        h = hist.select(
             F.col(key).alias("_k"), F.col("valid_from").alias("_f"), F.col("valid_to").alias("_t"), *attrs
-        ))
+        )
         t = F.col("extracted_at")
         cond = (F.col(key) == F.col("_k")) & (F.col("_f") <= t) & (F.col("_t").isNull() | (t < F.col("_t")))
         return rows.join(h, cond, "left").drop("_k", "_f", "_t")
@@ -131,7 +131,7 @@ def point_in_time_closed_bounds(spark: SparkSession, source_dir: str) -> DataFra
     dim = wh.dimension("customer").withColumn("_version", F.col("version_number")).withColumn(
         "_name", F.col("hist_customer_name")
     )
-    joined = scd.point_in_time_join(fact, broadcast_if_small(dim), "customer_nsid", "transaction_date",
+    joined = scd.point_in_time_join(fact, dim, "customer_nsid", "transaction_date",
                                     ["_version", "_name"], bounds="closed")
     return joined.select(
         "transaction_nsid", "transaction_line_nsid", "transaction_date", "customer_nsid",
@@ -215,8 +215,8 @@ n AS (SELECT r.*, x.seq,
       FROM r JOIN x USING (extracted_at)),
 s AS (SELECT {RULE_COLS_SQL}, min(seq) AS f, max(seq) AS l FROM n GROUP BY {RULE_COLS_SQL}, island)
 SELECT {RULE_COLS_SQL}, a.extracted_at AS valid_from, b.extracted_at AS valid_to,
-       md5(coalesce(user_email, '_null_') || '-' || coalesce(authorized_bu_code, '_null_') || '-' ||
-           coalesce(authorized_customer_name, '_null_') || '-' || coalesce(authorized_item_type, '_null_') || '-' ||
+       md5({text_part_sql('user_email')} || '-' || {text_part_sql('authorized_bu_code')} || '-' ||
+           {text_part_sql('authorized_customer_name')} || '-' || {text_part_sql('authorized_item_type')} || '-' ||
            strftime(a.extracted_at, {TS_TEXT})) AS version_id
 FROM s JOIN x a ON a.seq = s.f LEFT JOIN x b ON b.seq = s.l + 1
 """

@@ -14,6 +14,7 @@ Both return one row per stored table with its row count and location.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,18 +27,27 @@ from ledgerflow.plans.warehouse import DIMENSIONS, Warehouse
 from ledgerflow.sources import extracts as ex
 
 
-def _inventory(tables: dict[str, DataFrame], store_root: str) -> DataFrame:
+def _location(table: DataFrame) -> str | None:
+    """The folder that holds all files of a stored table."""
+    folders = {os.path.dirname(f) for f in table.inputFiles()}
+    return os.path.commonpath(folders).replace(":/", ":///", 1) if folders else None
+
+
+def _inventory(tables: dict[str, DataFrame]) -> DataFrame:
     rows = [
         df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count", F.lit(f"{store_root}/{name}").alias("location")
+            F.lit(name).alias("table_name"), "row_count", F.lit(_location(df)).cast("string").alias("location")
         )
         for name, df in tables.items()
     ]
     return reduce(DataFrame.unionByName, rows)
 
 
-def build_all(wh: Warehouse, at: dt.datetime | None = None) -> dict[str, DataFrame]:
-    """Every stored table of the warehouse at ``at`` (default: the settings' run)."""
+def build_all(wh: Warehouse, at: dt.datetime | None = None, rebuilt: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Every stored table of the warehouse at ``at`` (default: the settings' run).
+
+    ``rebuilt``: see ``quality_report_of``.
+    """
     at = at or wh.settings.run_at
     tables = {f"{dim}_history": wh.history(dim, at) for dim in DIMENSIONS}
     tables["access_rule_history"] = wh.rule_history(at)
@@ -47,15 +57,15 @@ def build_all(wh: Warehouse, at: dt.datetime | None = None) -> dict[str, DataFra
     tables["all_transactions_fact"] = wh.all_transactions_fact(at)
     tables["sales_pipeline"] = wh.sales_dataset(at)
     tables["pipeline_monitoring"] = wh.monitoring_dataset(at)
-    tables["pipeline_monitoring_secured"] = wh.store.write("pipeline_monitoring_secured", wh.secured_monitoring(at))
-    tables["data_quality_report"] = wh.store.write("data_quality_report", quality_report_of(wh))
+    tables["pipeline_monitoring_secured"] = wh.store.write("pipeline_monitoring_secured", wh.secured_monitoring(at, rules_until=at))
+    tables["data_quality_report"] = wh.store.write("data_quality_report", quality_report_of(wh, at, rebuilt))
     return tables
 
 
 def warehouse_rebuild(spark: SparkSession, source_dir: str, settings: Settings | None = None) -> DataFrame:
     """Rebuild every table from the raw extracts into a new location; returns the table inventory."""
     wh = Warehouse(spark, source_dir, settings)
-    return _inventory(build_all(wh), wh.store.root)
+    return _inventory(build_all(wh))
 
 
 def refresh(prior: Warehouse, prior_run: dt.datetime, run_at: dt.datetime) -> Warehouse:
@@ -116,4 +126,4 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, settings: Settings |
     prior.full_load(prior_run)
     prior.monthly_history(prior_run)
     wh = refresh(prior, prior_run, s.run_at)
-    return _inventory(build_all(wh, s.run_at), wh.store.root)
+    return _inventory(build_all(wh, s.run_at, Warehouse(spark, source_dir, s).full_load(s.run_at)))

@@ -30,7 +30,6 @@ from pyspark.sql.types import TimestampNTZType
 from ledgerflow.config import Settings
 from ledgerflow.functions import dates
 from ledgerflow.functions.keys import hash_key, key_part, surrogate_key
-from ledgerflow.functions.sizing import broadcast_if_small
 from ledgerflow.operators import fx, incremental, reshape, scd, security, temporal
 from ledgerflow.sources import extracts as ex
 from ledgerflow.sources.store import RangeBucketedTable, TableStore
@@ -129,10 +128,9 @@ class Warehouse:
             loadable, aside = incremental.split_loadable(source)
             name = f"transaction_fact_{_stamp(at)}"
             table = self.new_fact_table(name)
-            stored = table.write_all(loadable)
+            table.write_all(loadable)
             self.set_aside[name] = self.store.write(f"{name}_headers_without_lines", aside)
             source.unpersist()
-            self._check_key(name, stored)
             return table
 
         return self._once(("fact_table", at), build)
@@ -141,12 +139,6 @@ class Warehouse:
         """Rows of the current fact at ``at`` built from scratch."""
         return self.fact_table(at).read()
 
-    @staticmethod
-    def _check_key(name: str, rows: DataFrame) -> None:
-        found = incremental.key_violations(rows)
-        if found["null_keys"] or found["repeated_keys"]:
-            raise incremental.KeyViolation(f"{name}: {found}")
-
     def incremental_load(self, first_run: dt.datetime, next_run: dt.datetime) -> DataFrame:
         """Stored fact after a full load at ``first_run`` and a refresh at ``next_run``."""
         def build():
@@ -187,26 +179,17 @@ class Warehouse:
             ch = incremental.incremental_changes(synced, source, self.tombstones(), run_at)
             merged = incremental.replace_by_key(synced, ch.rows.select(*cols), [ex.HEADER_KEY], batch_keys=ch.touched)
             stored = table.write_all(merged.select(*cols))
-            rewritten = stored
         else:
             ch = incremental.incremental_changes(target, source, self.tombstones(), run_at)
             if ch.touched is None:
                 stored = table.write_all(ch.rows.select(*cols))
-                rewritten = stored
             else:
                 # The changed transactions feed the range choice and the write: compute them once.
                 changed = ch.changed.persist(StorageLevel.MEMORY_AND_DISK)
                 ch = ch.with_changed(changed)
                 stored = table.replace(ch.touched, ch.rows.select(*cols))
                 changed.unpersist()
-                rewritten = None
         self.set_aside[f"{table.name}@{_stamp(run_at)}"] = ch.aside
-        if rewritten is None:
-            found = table.last_key_check
-            if found["null_keys"] or found["repeated_keys"]:
-                raise incremental.KeyViolation(f"{table.name}: {found}")
-        else:
-            self._check_key(table.name, rewritten)
         return stored
 
     def weekly_replay(self, until: dt.datetime | None = None) -> DataFrame:
@@ -412,7 +395,7 @@ class Warehouse:
             ranked = stacked.join(F.broadcast(ranks), "snapshot_date")
             bu_attrs = list(DIMENSIONS["business_unit"].attrs)
             bu_cols = [f"hist_{a}" for a in bu_attrs] + [f"live_{a}" for a in bu_attrs]
-            bu = broadcast_if_small(self.dimension("business_unit", at))
+            bu = self.dimension("business_unit", at)
             with_bu = scd.point_in_time_join(ranked, bu, "bu_nsid", "transaction_date", bu_cols)
             rated = self._with_rates(with_bu, "hist_bu_currency", F.col("transaction_date"))
             converted = fx.convert_amounts(
@@ -444,7 +427,7 @@ class Warehouse:
             "hist_bu_code", "live_bu_code", "hist_bu_currency", "live_bu_currency",
         )
         bu = code.join(dim, ["_bu_pk", "_bu_v"]).drop("_bu_pk", "_bu_v")
-        joined = keyed.join(broadcast_if_small(bu), F.col("bu_code") == F.col("_code"), "left").drop("_code")
+        joined = keyed.join(bu, F.col("bu_code") == F.col("_code"), "left").drop("_code")
         rated = self._with_rates(joined, "bu_currency", F.col("budget_date"))
         converted = fx.convert_amounts(
             rated, "sales_amount_bu_currency", "fx_rate_original_to_usd", "fx_rate_original_to_dynamic",
@@ -515,10 +498,10 @@ class Warehouse:
             cust_cols = [f"hist_{a}" for a in cust_attrs] + [f"live_{a}" for a in cust_attrs]
             item_cols = [f"hist_{a}" for a in ITEM_DIM_ATTRS] + [f"live_{a}" for a in ITEM_DIM_ATTRS]
             with_cust = scd.point_in_time_join(
-                scoped, broadcast_if_small(self.dimension("customer", at)), "customer_nsid", "transaction_date", cust_cols
+                scoped, self.dimension("customer", at), "customer_nsid", "transaction_date", cust_cols
             )
             with_item = scd.point_in_time_join(
-                with_cust, broadcast_if_small(self.dimension("item", at)), "item_nsid", "transaction_date", item_cols
+                with_cust, self.dimension("item", at), "item_nsid", "transaction_date", item_cols
             )
             measured = with_item.select("*", *measures).drop(*flag_cols)
             return self.store.write(f"sales_dataset_{_stamp(at)}", measured)
@@ -550,9 +533,12 @@ class Warehouse:
         """Sales dataset once per entitled user (customer, BU and item type rules)."""
         return security.secure_scenario(self.sales_dataset(at), self.grants(), "customer_bu_item", user=user)
 
-    def secured_monitoring(self, at: dt.datetime | None = None, user: str | None = None) -> DataFrame:
+    def secured_monitoring(self, at: dt.datetime | None = None, user: str | None = None,
+                           rules_until: dt.datetime | None = None) -> DataFrame:
         """Monitoring dataset once per entitled user; budget rows have no item type.
 
+        The rules are those in force at ``rules_until``, by default those of the latest extract.
+
         Identical budget rows share a key and reach each user once; sales
         rows have unique keys, so only the (small) budget side is deduplicated.
         """
@@ -560,7 +546,7 @@ class Warehouse:
         is_budget = F.col("transaction_type") == F.lit("Budget")
         budget = ds.filter(is_budget).dropDuplicates(["pk_all_transactions_with_line"])
         rows = ds.filter(~is_budget).unionByName(budget)
-        return security.secure_scenario(rows, self.grants(), "customer_bu_item", user=user)
+        return security.secure_scenario(rows, self.grants(rules_until), "customer_bu_item", user=user)
 
 
 

@@ -18,13 +18,17 @@ import math
 import tempfile
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerflow.sources.extracts import FACT_KEY
 
 
+class KeyViolation(ValueError):
+    """NULL or repeated keys in a keyed table; what was written is not published."""
+
+
 def storage_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -131,7 +135,6 @@ class RangeBucketedTable:
         self.columns: list[str] = []
         self.schema = None
         self.last_written: list[int] = []
-        self.last_key_check = {"null_keys": 0, "repeated_keys": 0}
 
     def copy(self, name: str | None = None) -> "RangeBucketedTable":
         """Another table starting from this one's buckets (its own later versions)."""
@@ -160,8 +163,8 @@ class RangeBucketedTable:
                            F.count(F.lit(1)).alias("n")).first()
             buckets = max(1, math.ceil(stats["n"] / self.rows_per_bucket))
             span = 1 if stats["lo"] is None else stats["hi"] - stats["lo"] + 1
-            self.width = max(1, math.ceil(span / buckets))
-        self.manifest = {}
+            # Ids of later loads follow these, so a small first load must not make narrow ranges.
+            self.width = max(math.ceil(span / buckets), self.rows_per_bucket // 4, 1)
         return self._write(df, replaced=None)
 
     def replace(self, touched_keys: DataFrame, rows: DataFrame) -> DataFrame:
@@ -191,31 +194,31 @@ class RangeBucketedTable:
         """
         spark = self.store.spark
         target = f"{self.store.path(self.name)}/v-{uuid.uuid4().hex[:12]}"
-        self.columns = list(df.columns)
-        self.schema = df.schema
         out = df.withColumn(self.BUCKET, self.bucket_of(F.col(self.key)))
         if replaced is None:
             out = out.repartitionByRange(*self.sort_by)
         else:
             out = out.repartition(self.BUCKET)
-        out = out.sortWithinPartitions(*self.sort_by)
+        out = out.sortWithinPartitions(self.BUCKET, *self.sort_by)
         out.write.mode("errorifexists").partitionBy(self.BUCKET).parquet(target)
-        # One pass over the written keys: which buckets exist, and the key's health.
-        try:
-            per_key = spark.read.parquet(target).groupBy(self.BUCKET, *self.sort_by).count()
-            any_null = F.lit(False)
-            for c in self.sort_by:
-                any_null = any_null | F.col(c).isNull()
-            row = per_key.agg(
-                F.collect_set(self.BUCKET).alias("buckets"),
-                F.coalesce(F.sum(F.when(any_null, F.col("count"))), F.lit(0)).alias("null_keys"),
-                F.count(F.when(F.col("count") > 1, F.lit(1))).alias("repeated_keys"),
-            ).first()
-            written = list(row["buckets"])
-            self.last_key_check = {"null_keys": int(row["null_keys"]), "repeated_keys": int(row["repeated_keys"])}
-        except AnalysisException:
-            written = []  # nothing left to write: every replaced bucket is now empty
-            self.last_key_check = {"null_keys": 0, "repeated_keys": 0}
+        # One pass over the written keys: which buckets exist, and whether the key holds. The declared
+        # schema lets an empty write read as no rows; any other failure to read is an error.
+        keys = StructType([f for f in df.schema.fields if f.name in self.sort_by] + [StructField(self.BUCKET, LongType())])
+        per_key = spark.read.schema(keys).parquet(target).groupBy(self.BUCKET, *self.sort_by).count()
+        any_null = F.lit(False)
+        for c in self.sort_by:
+            any_null = any_null | F.col(c).isNull()
+        row = per_key.agg(
+            F.collect_set(self.BUCKET).alias("buckets"),
+            F.coalesce(F.sum(F.when(any_null, F.col("count"))), F.lit(0)).alias("null_keys"),
+            F.count(F.when(F.col("count") > 1, F.lit(1))).alias("repeated_keys"),
+        ).first()
+        if row["null_keys"] or row["repeated_keys"]:
+            raise KeyViolation(f"{self.name}: {row['null_keys']} rows without a key, {row['repeated_keys']} repeated keys")
+        written = list(row["buckets"])
+        self.columns, self.schema = list(df.columns), df.schema
+        if replaced is None:
+            self.manifest = {}
         for b in replaced or []:
             self.manifest.pop(b, None)
         for b in written:

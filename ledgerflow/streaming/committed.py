@@ -18,7 +18,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -31,6 +31,16 @@ COMMIT_SCHEMA = StructType(
 )
 
 
+def _read_if_there(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was ever written there; any other failure is raised."""
+    try:
+        return reader.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 @dataclass(frozen=True)
 class Commit:
     batch_id: int
@@ -50,9 +60,8 @@ class CommittedTable:
         return f"{self.root}/_commits"
 
     def last_commit(self) -> Commit | None:
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
+        log = _read_if_there(self.spark.read.schema(COMMIT_SCHEMA), self.log_path)
+        if log is None:
             return None
         row = log.orderBy(F.col("batch_id").desc()).limit(1).collect()
         if not row:
@@ -91,7 +100,5 @@ class StagedRows:
         df.write.mode("errorifexists").parquet(f"{self.root}/b-{batch_id:08d}-{uuid.uuid4().hex[:8]}")
 
     def read(self, schema: StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self.root)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        rows = _read_if_there(self.spark.read.schema(schema).option("recursiveFileLookup", "true"), self.root)
+        return self.spark.createDataFrame([], schema) if rows is None else rows
