@@ -67,7 +67,7 @@ def replace_by_key(target: DataFrame, batch: DataFrame, keys: list[str], batch_k
     ``batch_keys`` lists touched keys when they are not all present in
     ``batch`` (a transaction now without lines still loses its old lines).
     """
-    touched = (batch_keys if batch_keys is not None else batch).select(*keys).distinct()
+    touched = (batch_keys if batch_keys is not None else batch).select(*keys)
     return target.join(touched, keys, "left_anti").unionByName(batch)
 
 

@@ -23,7 +23,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
@@ -193,18 +193,58 @@ class Warehouse:
         return stored
 
     def weekly_replay(self, until: dt.datetime | None = None) -> DataFrame:
-        """The scheduled weekly refresh replayed from the first run to ``until``."""
-        runs = self.settings.scheduled_runs(until)
+        """The scheduled weekly refresh replayed from the first run to ``until``.
+
+        Every run follows the rule of ``operators.incremental`` and rewrites the stored fact once. All
+        states of the extracts are prepared beforehand, so a run reads those that are live and changed
+        since its mark. The next mark is observed while the fact is written.
+        """
+        until = until or self.settings.run_at
 
         def build():
-            table = self.new_fact_table(f"weekly_fact_{_stamp(until)}")
-            stored = None
-            for run in runs:
-                stored = self.refresh_fact(table, self.changed_source(run), run)
-            return stored
+            name = f"weekly_fact_{_stamp(until)}"
+            tombstones = self.store.write(f"{name}_tombstones", self.tombstones())
+            deletion_days = {r[0] for r in tombstones.select("deleted_date").distinct().collect()}
+            states = self.store.write(f"{name}_states", ex.transaction_states(
+                self.extract("erp_transaction"), self.extract("erp_transaction_line"), tombstones, until))
+            fact, mark, selected = None, None, []
+            for turn, run in enumerate(self.settings.scheduled_runs(until)):
+                live = ex.live_at(states, F.lit(run).cast("timestamp_ntz"))
+                if mark is None:
+                    since, rows = None, ex.fact_lines_of(live, run)
+                else:
+                    doomed = tombstones.filter(F.col("deleted_date").between(mark, run.date())).select(ex.HEADER_KEY)
+                    since = mark
+                    if any(mark <= day <= run.date() for day in deletion_days):
+                        since = incremental.high_water_mark(fact.join(doomed, ex.HEADER_KEY, "left_anti"))
+                    changed = live if since is None else live.filter(F.col("_last_day") >= F.lit(since))
+                    rows = incremental.replace_by_key(
+                        fact, ex.fact_lines_of(changed, run), [ex.HEADER_KEY],
+                        batch_keys=doomed.unionByName(changed.select(ex.HEADER_KEY)))
+                selected.append((run, since))
+                newest = Observation()
+                fact = self.store.rewrite(name, rows.observe(
+                    newest, *(F.max(F.unix_date(F.to_date(c))).alias(c) for c in ex.MODIFIED)), turn)
+                days = [d for d in newest.get.values() if d is not None]
+                mark = dt.date(1970, 1, 1) + dt.timedelta(days=max(days)) if days else None
+            found = incremental.key_violations(fact)
+            if any(found.values()):
+                raise incremental.KeyViolation(f"{name}: {found}")
+            self.set_aside[name] = self.store.write(f"{name}_headers_without_lines", self._selected_without_lines(states, selected))
+            return fact
 
         return self._once(("weekly", until), build)
 
+    @staticmethod
+    def _selected_without_lines(states: DataFrame, selected: list[tuple[dt.datetime, dt.date | None]]) -> DataFrame:
+        """Headers that a run selected though they have no lines, with ``run_at``; ``selected`` has each run's mark."""
+        runs = F.array(*(F.struct(F.lit(run).cast("timestamp_ntz").alias("run_at"), F.lit(since).cast("date").alias("since"))
+                         for run, since in selected))
+        bare = states.filter(F.col("lines").isNull()).select("*", F.explode(runs).alias("_run")).select("*", "_run.*")
+        return ex.live_at(bare, F.col("run_at")).filter(
+            F.col("since").isNull() | (F.col("_last_day") >= F.col("since"))
+        ).select("run_at", ex.HEADER_KEY, ex.EXTRACTED_AT)
+
     # ------------------------------------------------------------------
     # Monthly history (append-only)
     # ------------------------------------------------------------------

@@ -26,6 +26,7 @@ LINE_COLUMNS = [f.name for f in schemas.TRANSACTION_LINE.fields if f.name not in
 # Columns of a loaded fact line, in order.
 FACT_COLUMNS = HEADER_COLUMNS + LINE_COLUMNS + ["bu_amount", "loaded_at"]
 FACT_KEY = [HEADER_KEY, LINE_KEY]
+MODIFIED = ["transaction_last_modified_date", "transaction_line_last_modified_date"]
 
 
 def extract_path(source_dir: str, name: str) -> str:
@@ -184,6 +185,43 @@ def source_lines_at_many(headers: DataFrame, lines: DataFrame, tombstones: DataF
     return with_line_measures(joined, F.col(run_col)).select(run_col, *FACT_COLUMNS, EXTRACTED_AT)
 
 
+def transaction_states(headers: DataFrame, lines: DataFrame, tombstones: DataFrame, until: dt.datetime) -> DataFrame:
+    """Every state that a transaction had up to ``until``: header columns, its ``lines`` as an array, and when it holds.
+
+    A state is live from its extract until ``_next_extracted_at``, or until the day ``_deleted_on``. ``_last_day``
+    is the latest day on which its header or a line was modified.
+    """
+    line_columns = [c for c in lines.columns if c not in (HEADER_KEY, EXTRACTED_AT)]
+    sent = (extracted_until(lines, until).distinct().groupBy(HEADER_KEY, EXTRACTED_AT)
+            .agg(F.collect_list(F.struct(*line_columns)).alias("lines")))
+    deleted = tombstones.groupBy(HEADER_KEY).agg(F.collect_set("deleted_date").alias("_days"))
+    extract_day = F.to_date(EXTRACTED_AT)
+    changes = F.transform("lines", lambda line: F.to_date(line["transaction_line_last_modified_date"]))
+    return (
+        header_versions(extracted_until(headers, until))
+        .join(sent, [HEADER_KEY, EXTRACTED_AT], "left")
+        .join(deleted, HEADER_KEY, "left")
+        .withColumn("_deleted_on", F.array_min(F.filter("_days", lambda day: day >= extract_day)))
+        .withColumn("_last_day", F.greatest(F.to_date("transaction_last_modified_date"), F.array_max(changes)))
+        .drop("_days")
+    )
+
+
+def live_at(states: DataFrame, run_at: Column) -> DataFrame:
+    """The states that are live at ``run_at`` (a literal or a column), at most one for each transaction and time."""
+    return states.filter(
+        (F.col(EXTRACTED_AT) <= run_at)
+        & (F.col("_next_extracted_at").isNull() | (F.col("_next_extracted_at") > run_at))
+        & (F.col("_deleted_on").isNull() | (F.col("_deleted_on") > F.to_date(run_at)))
+    )
+
+
+def fact_lines_of(states: DataFrame, run_at: dt.datetime) -> DataFrame:
+    """One fact row for each line of the given states; states without lines give none."""
+    rows = states.select("*", F.explode("lines").alias("_line")).select("*", "_line.*")
+    return with_line_measures(rows, run_at).select(*FACT_COLUMNS)
+
+
 def last_modified_per_key(source: DataFrame) -> DataFrame:
     """Latest change per transaction across its header and lines (day precision kept as timestamp)."""
     return source.groupBy(HEADER_KEY).agg(

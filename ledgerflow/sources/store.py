@@ -90,6 +90,15 @@ class TableStore:
         self._versions[name] = version
         return self.read(name)
 
+    def rewrite(self, name: str, df: DataFrame, turn: int) -> DataFrame:
+        """Writes ``df`` as the state of ``name`` after its ``turn``-th rewrite and returns the stored rows.
+
+        Two folders take turns, so ``df`` may read the state before this one; the state before that goes.
+        """
+        target = f"{self.path(name)}/turn-{turn % 2}"
+        df.write.mode("overwrite").parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target)
+
     def append(self, name: str, df: DataFrame, partition_by: list[str]) -> DataFrame:
         """Adds rows to an append-only table partitioned by ``partition_by``."""
         df.write.mode("append").partitionBy(*partition_by).parquet(f"{self.path(name)}/data")
