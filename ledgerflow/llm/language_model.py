@@ -138,6 +138,12 @@ def _least_count(counts: DataFrame, most: int) -> int:
     return least or 1
 
 
+def _columns(df: DataFrame, *names: str) -> list[np.ndarray]:
+    """Columns of a table of known bound as arrays, without a Python object for any value."""
+    table = df.select(*names).toArrow()
+    return [table.column(c).to_numpy() for c in names]
+
+
 @dataclass
 class Restaurants:
     """The tree of contexts: node 0 is the empty context, and parents come before their children."""
@@ -162,15 +168,17 @@ class Restaurants:
         level, context = keys >> 40, keys & ((1 << 40) - 1)
         up = np.maximum(level - 1, 0)
         parent = np.searchsorted(keys, up << 40 | context & ((1 << 6 * up) - 1))
-        total = np.zeros((max(len(keys), 1), SYMBOLS))
-        total[node, dish] = n
-        seated = total.copy()
-        np.subtract.at(seated, parent[1:], total[1:])
+        cell = node * SYMBOLS + dish
+        order = np.argsort(cell)
+        cell, n = cell[order], n[order]
+        guests = n.copy()
+        below = np.flatnonzero(cell >= SYMBOLS)  # those of the root, node 0, have no parent
+        np.subtract.at(guests, np.searchsorted(cell, parent[cell[below] // SYMBOLS] * SYMBOLS + cell[below] % SYMBOLS), n[below])
         if not len(keys):
             parent, level, context, up = (np.zeros(1, np.int64) for _ in range(4))
-        filled = np.flatnonzero(seated)
+        some = np.flatnonzero(guests)
         return cls(parent.astype(np.int32), level.astype(np.int8), (context >> 6 * up & (SYMBOLS - 1)).astype(np.int8),
-                   filled.astype(np.int32), seated.ravel()[filled].astype(np.float32 if total.max() < 1 << 24 else float))
+                   cell[some].astype(np.int32), guests[some].astype(np.float32 if n.max(initial=0) < 1 << 24 else float))
 
     def sampled(self, how: Settings, seed: int) -> np.ndarray:
         """Predictive probabilities of every dish in every restaurant, averaged over the sweeps after burn-in."""
@@ -325,22 +333,26 @@ def scored(docs: DataFrame, how: Settings = Settings()) -> DataFrame:
                     .groupBy("length", "context", "dish").agg(F.sum("n").alias("n")), "dishes")
     sizes = dishes.groupBy("length", "context").agg(F.sum("n").alias("n"))
     large = sizes.where(F.col("n") >= _least_count(sizes, how.max_contexts)).select("length", "context")
-    table = dishes.join(large, ["length", "context"]).toPandas()
-    tree = Restaurants.of(*(table[c].to_numpy() for c in ("length", "context", "dish", "n")))
+    tree = Restaurants.of(*_columns(dishes.join(large, ["length", "context"]), "length", "context", "dish", "n"))
     shared = spark.sparkContext.broadcast(tree)
     chains = spark.range(0, how.chains, 1, how.chains).mapInArrow(_chain(shared, how), "shares binary")
-    shares = sum(np.frombuffer(r["shares"], np.float32) for r in chains.toLocalIterator()) / how.chains
+    logs = np.zeros(len(tree.parent) * SYMBOLS, np.float32)
+    for chain in stored(chains, "chains").toLocalIterator():
+        logs += np.frombuffer(chain["shares"], np.float32)
     shared.destroy()
-    logs = np.log10(shares.reshape(-1, SYMBOLS))
+    logs /= how.chains
+    np.log10(logs, out=logs)
+    logs = logs.reshape(-1, SYMBOLS)
     logs[:, SYMBOLS - 1] -= np.log10(256 - min(len(bytes_seen), SYMBOLS - 1))
+    logs *= -STEPS
+    steps = np.minimum(np.rint(logs, out=logs), np.iinfo(np.uint16).max, out=logs).astype(np.uint16)
+    del logs
 
     about = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
     least = _least_count(words, how.frequent_words)
-    common = words.where(F.col("n") >= least).toPandas()
-    order = np.argsort(common["key"].to_numpy().view(np.uint64))
-    steps = np.minimum(np.round(-logs * STEPS), np.iinfo(np.uint16).max).astype(np.uint16)
-    model = Scorer(codes, tree.parent, tree.oldest, steps, common["key"].to_numpy().view(np.uint64)[order],
-                   common["n"].to_numpy()[order])
+    common, times = _columns(words.where(F.col("n") >= least), "key", "n")
+    order = np.argsort(common.view(np.uint64))
+    model = Scorer(codes, tree.parent, tree.oldest, steps, common.view(np.uint64)[order], times[order])
 
     rows = docs.mapInArrow(_scored(spark.sparkContext.broadcast(model)), (
         "doc_id long, key long, total struct<n_tokens: long, n_known: long, base: double, score: double, held_out: boolean>"))

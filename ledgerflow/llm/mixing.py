@@ -76,7 +76,7 @@ def mixed(docs: DataFrame, targets: DataFrame | None = None, how: Settings = Set
                      F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), topic.alias("topic"),
                      F.regexp_count(text, F.lit(r"[^ \t-\r]+")).cast("long").alias("n_tokens"))
     docs = docs.drop("mix").withColumn("mix", sides)
-    cells = docs.select("mix.*").groupBy(*SIDES).agg(F.sum("n_tokens").alias("tokens"))
+    cells = stored(docs.select("mix.*").groupBy(*SIDES).agg(F.sum("n_tokens").alias("tokens")), "cells")
     rates = _fitted(cells, targets, how).select(
         F.struct(*SIDES).alias("_cell"), "weight",
         F.coalesce(F.col("weight") / F.when(F.col("tokens") > 0, F.col("tokens")), F.lit(how.keep)).alias("probability"))
