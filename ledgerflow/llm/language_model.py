@@ -4,19 +4,21 @@ A text is read as its lower-cased words joined by single spaces, then an end mar
 Every context (up to five preceding bytes) is a restaurant whose dishes are the next byte. A
 restaurant's base distribution is that of its parent, the context without its oldest byte, so all
 contexts that end alike share one parent. Seatings are sampled by Gibbs sweeps in several chains,
-one Spark task each, and the predictive probabilities are averaged over sweeps and chains.
-
-All training text is counted. Contexts with the most customers get a restaurant of their own, the
-others use their parent's; ``max_contexts`` therefore bounds the model that every task holds,
-whatever the size of the corpus. Word counts have no such bound: the ``frequent_words`` commonest
-go to every task, and all other words meet their counts in a join.
+and the predictive probabilities are averaged over sweeps and chains.
+
+Every context of the corpus has its restaurant. Contexts of three bytes or more lie in a table,
+dealt out by their last three bytes, so that a task holds whole branches of the tree. In a sweep the
+tasks seat the customers of their branches from the longest contexts up; the tables, summed over
+all tasks, are the customers of the contexts of two bytes, of which there are few however large the
+corpus is. The sequences to be scored lie in the same table, those without customers too, so each
+gets its exact probability. The commonest sequences and words go to every task; all others meet
+their probabilities and counts in a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -29,16 +31,16 @@ from ledgerflow.llm.words import LOWER, blocks, owners, ragged, slice_hashes, sp
 END = ord("\n")
 END_KEY = 0  # stands for the end mark among word hashes
 ORDER = 5
-STEPS = 4096
-SYMBOLS = 64  # the 63 commonest bytes, and one that stands for any other
+BRANCH = 3  # bytes that the contexts of a branch have in common
+BRANCH_ROWS = 50_000  # sequences that a task seats at once, about
 _LOWER_BYTES = np.arange(256, dtype=np.uint8)
 _LOWER_BYTES[ord("A"):ord("Z") + 1] += 32
 
 
 @dataclass(frozen=True)
 class Settings:
-    max_contexts: int = 100_000
     frequent_words: int = 1_000_000
+    frequent_sequences: int = 1_000_000
     discount: float = 0.6
     strength: float = 1.0
     chains: int = 3
@@ -62,6 +64,17 @@ def _read_out(data: np.ndarray, begin: np.ndarray, end: np.ndarray, first: np.nd
     return out, start
 
 
+def _sequences(data: np.ndarray, begin: np.ndarray, end: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte that the model reads, with the ORDER bytes before it in its higher bits, and its text's index."""
+    text, start = _read_out(data, begin, end, first)
+    out = np.zeros(len(text) - ORDER, np.uint64)
+    for back in range(ORDER + 1):
+        out = (out << np.uint64(8)) | text[back:len(text) - ORDER + back]
+    read_from = np.ones(len(out), bool)
+    read_from[(start[1:-1, None] + np.arange(-ORDER, 0)).ravel()] = False
+    return out[read_from], np.repeat(np.arange(len(start) - 1), np.diff(start) - ORDER)
+
+
 class _Tally:
     """Counts of 64-bit keys, compacted whenever many are waiting."""
 
@@ -87,42 +100,26 @@ class _Tally:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words and of six-byte sequences (``gram``) in training texts."""
-    tallies = {False: _Tally(), True: _Tally()}
+    """Counts of the words (kind 0) and six-byte sequences (1) of training texts and of the others' sequences (2)."""
+    tallies = [_Tally() for _ in range(3)]
 
-    def out(gram: bool) -> pa.RecordBatch:
-        keys, counts = tallies[gram].take()
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), gram)), pa.array(keys.view(np.int64)),
-                                           pa.array(counts)], ["gram", "key", "n"])
+    def out(kind: int) -> pa.RecordBatch:
+        keys, counts = tallies[kind].take()
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)),
+                                           pa.array(counts)], ["kind", "key", "n"])
 
     for batch in batches:
-        for _, _, data, offsets in blocks(batch.column(0)):
+        held_out = batch.column(1).to_numpy(zero_copy_only=False)
+        for row, stop, data, offsets in blocks(batch.column(0)):
             begin, end, first = spans(data, offsets)
-            tallies[False].add(np.concatenate([slice_hashes(LOWER[data], begin, end),
-                                               np.full(len(offsets) - 1, END_KEY, np.uint64)]))
-            text, start = _read_out(data, begin, end, first)
-            grams = np.zeros(len(text) - ORDER, np.uint64)
-            for back in range(ORDER + 1):
-                grams = (grams << np.uint64(8)) | text[back:len(text) - ORDER + back]
-            read_from = np.ones(len(grams), bool)
-            read_from[(start[1:-1, None] + np.arange(-ORDER, 0)).ravel()] = False
-            tallies[True].add(grams[read_from])
-        yield from (out(gram) for gram in (False, True) if tallies[gram].full)
-    yield from (out(gram) for gram in (False, True))
-
-
-def _contexts(codes: np.ndarray):
-    """Every six-byte sequence as a dish of its context of each length; a context's oldest symbol is its highest."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            gram, n = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            dish, context = codes[gram & 255], np.zeros(len(gram), np.int64)
-            for length in range(ORDER + 1):
-                if length:
-                    context = context | (codes[(gram >> (8 * length)) & 255] << (6 * (length - 1)))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(gram), length, np.int32)), pa.array(context),
-                                                  pa.array(dish), pa.array(n)], ["length", "context", "dish", "n"])
-    return run
+            held = held_out[row:stop]
+            tallies[0].add(np.concatenate([slice_hashes(LOWER[data], begin, end)[~held[owners(first)]],
+                                           np.full(np.sum(~held), END_KEY, np.uint64)]))
+            keys, doc = _sequences(data, begin, end, first)
+            tallies[1].add(keys[~held[doc]])
+            tallies[2].add(keys[held[doc]])
+        yield from (out(kind) for kind in range(3) if tallies[kind].full)
+    yield from (out(kind) for kind in range(3))
 
 
 def _least_count(counts: DataFrame, most: int) -> int:
@@ -144,141 +141,152 @@ def _columns(df: DataFrame, *names: str) -> list[np.ndarray]:
     return [table.column(c).to_numpy() for c in names]
 
 
-@dataclass
+def _seat(customers: np.ndarray, others: np.ndarray, share: np.ndarray, how: Settings, rng: np.random.Generator) -> np.ndarray:
+    """The tables of every dish after seating its customers anew, given the other dishes' tables.
+
+    Customers come in groups that double in size; within a group the chance of a new table is that
+    at the group's middle.
+    """
+    seated, used = np.ones(len(customers)), np.minimum(customers, 1).astype(float)
+    live = np.flatnonzero(customers > 1)
+    while len(live):
+        group = np.minimum(seated[live], customers[live] - seated[live])
+        new = (how.strength + how.discount * (others[live] + used[live])) * share[live]
+        old = np.maximum(seated[live] + (group - 1) / 2 - how.discount * used[live], 1e-9)
+        used[live] += rng.binomial(group.astype(np.int64), new / (new + old))
+        seated[live] += group
+        live = live[seated[live] < customers[live]]
+    return used
+
+
 class Restaurants:
-    """The tree of contexts: node 0 is the empty context, and parents come before their children."""
-
-    parent: np.ndarray
-    level: np.ndarray
-    oldest: np.ndarray
-    filled: np.ndarray  # node * SYMBOLS + dish of every dish that has been observed,
-    guests: np.ndarray  # and how often, without those that a child seats
-
-    @cached_property
-    def seated(self) -> np.ndarray:
-        out = np.zeros(len(self.parent) * SYMBOLS)
-        out[self.filled] = self.guests
-        return out.reshape(-1, SYMBOLS)
-
-    @classmethod
-    def of(cls, length: np.ndarray, context: np.ndarray, dish: np.ndarray, n: np.ndarray) -> "Restaurants":
-        """From counts (length, context, dish, n) in which every context's parent occurs too."""
-        key = length.astype(np.int64) << 40 | context
-        keys, node = np.unique(key, return_inverse=True)
-        level, context = keys >> 40, keys & ((1 << 40) - 1)
-        up = np.maximum(level - 1, 0)
-        parent = np.searchsorted(keys, up << 40 | context & ((1 << 6 * up) - 1))
-        cell = node * SYMBOLS + dish
-        order = np.argsort(cell)
-        cell, n = cell[order], n[order]
-        guests = n.copy()
-        below = np.flatnonzero(cell >= SYMBOLS)  # those of the root, node 0, have no parent
-        np.subtract.at(guests, np.searchsorted(cell, parent[cell[below] // SYMBOLS] * SYMBOLS + cell[below] % SYMBOLS), n[below])
-        if not len(keys):
-            parent, level, context, up = (np.zeros(1, np.int64) for _ in range(4))
-        some = np.flatnonzero(guests)
-        return cls(parent.astype(np.int32), level.astype(np.int8), (context >> 6 * up & (SYMBOLS - 1)).astype(np.int8),
-                   cell[some].astype(np.int32), guests[some].astype(np.float32 if n.max(initial=0) < 1 << 24 else float))
-
-    def sampled(self, how: Settings, seed: int) -> np.ndarray:
-        """Predictive probabilities of every dish in every restaurant, averaged over the sweeps after burn-in."""
-        rng = np.random.default_rng(seed)
-        levels = [np.flatnonzero(self.level == k) for k in range(int(self.level.max()) + 1)]
-        tables = np.minimum(self.seated, 1)
-        customers, average = self.seated.copy(), np.zeros_like(self.seated)
-        for sweep in range(-1, how.sweeps):
-            for nodes in reversed(levels):  # children first: their tables are their parent's customers
-                if sweep >= 0:
-                    base = shares[self.parent[nodes]] if self.level[nodes[0]] else np.full((1, SYMBOLS), 1 / SYMBOLS)
-                    tables[nodes] = self._seat(customers[nodes], tables[nodes], base, how, rng)
-                else:
-                    tables[nodes] = np.minimum(customers[nodes], 1)
-                if self.level[nodes[0]]:
-                    above = levels[self.level[nodes[0]] - 1]
-                    sent = np.zeros((len(above), SYMBOLS))
-                    np.add.at(sent, self.parent[nodes] - above[0], tables[nodes])
-                    customers[above] = self.seated[above] + sent
-            shares = self._shares(levels, customers, tables, how)
-            if sweep >= how.burn_in:
-                average += shares / (how.sweeps - how.burn_in)
-        return average.astype(np.float32)
-
-    @staticmethod
-    def _seat(customers: np.ndarray, tables: np.ndarray, base: np.ndarray, how: Settings,
-              rng: np.random.Generator) -> np.ndarray:
-        """Seats every dish's customers anew, given the other dishes' tables.
-
-        Customers come in groups that double in size; within a group the chance of a new table is that
-        at the group's middle.
+    """Contexts of ``longest`` down to ``shortest`` bytes with the dishes observed or asked for there.
+
+    A dish in its context is one number, the context's bytes and then the dish, so without its highest
+    byte it is the same dish at the parent. Lists have one array for each length, the longest first.
+    """
+
+    def __init__(self, dishes: np.ndarray, longest: int, shortest: int):
+        self.context, self.above = [], []
+        for length in range(longest, shortest - 1, -1):
+            self.context.append(np.unique(dishes >> 8, return_inverse=True)[1])
+            dishes, above = np.unique(dishes & ((1 << 8 * length) - 1), return_inverse=True)
+            self.above.append(above)
+        self.parents = dishes  # the dishes that the shortest contexts here send customers to
+
+    def split(self, tables: np.ndarray) -> list[np.ndarray]:
+        return np.split(tables, np.cumsum([len(c) for c in self.context])[:-1])
+
+    def seated(self, customers: np.ndarray, tables: list[np.ndarray] | None, shares: list[np.ndarray], how: Settings,
+               rng: np.random.Generator) -> tuple[list[np.ndarray], np.ndarray]:
+        """New tables, and the customers they send to ``parents``; without earlier tables, one for each dish.
+
+        ``shares`` are those of the earlier seating, with the parents' at the end.
         """
-        row, dish = np.nonzero(customers)
-        many = customers[row, dish]
-        others = tables.sum(axis=1)[row] - tables[row, dish]
-        share = np.broadcast_to(base, customers.shape)[row, dish]
-        seated, used = np.ones(len(row)), np.ones(len(row))
-        live = np.flatnonzero(many > 1)
-        while len(live):
-            group = np.minimum(seated[live], many[live] - seated[live])
-            new = (how.strength + how.discount * (others[live] + used[live])) * share[live]
-            old = np.maximum(seated[live] + (group - 1) / 2 - how.discount * used[live], 1e-9)
-            used[live] += rng.binomial(group.astype(np.int64), new / (new + old))
-            seated[live] += group
-            live = live[seated[live] < many[live]]
-        out = np.zeros_like(customers)
-        out[row, dish] = used
-        return out
-
-    def _shares(self, levels: list[np.ndarray], customers: np.ndarray, tables: np.ndarray, how: Settings) -> np.ndarray:
-        out = np.full(customers.shape, 1 / SYMBOLS)
-        for nodes in levels:
-            base = out[self.parent[nodes]]
-            back = how.strength + how.discount * tables[nodes].sum(axis=1, keepdims=True)
-            out[nodes] = ((customers[nodes] - how.discount * tables[nodes] + back * base)
-                          / (how.strength + customers[nodes].sum(axis=1, keepdims=True)))
-        return out
-
-
-def _chain(shared, how: Settings):
+        out = []
+        for i, (context, above) in enumerate(zip(self.context, self.above)):
+            if tables is None:
+                out.append(np.minimum(customers, 1))
+            else:
+                others = np.bincount(context, tables[i])[context] - tables[i]
+                out.append(_seat(customers, others, shares[i + 1][above], how, rng))
+            customers = np.bincount(above, out[-1])
+        return out, customers
+
+    def shares(self, customers: np.ndarray, tables: list[np.ndarray], base: np.ndarray, how: Settings) -> list[np.ndarray]:
+        """The predictive probability of every dish, given those of ``parents``, which come last."""
+        guests = [customers, *(np.bincount(a, t) for a, t in zip(self.above[:-1], tables))]
+        out = [base]
+        for context, above, n, t in zip(*(reversed(x) for x in (self.context, self.above, guests, tables))):
+            back = how.strength + how.discount * np.bincount(context, t)
+            out.append((n - how.discount * t + back[context] * out[-1][above]) / (how.strength + np.bincount(context, n))[context])
+        return out[::-1]
+
+
+def _swept(shared, how: Settings, sweep: int):
+    """One sweep over branches; ``shared`` has the dishes of the contexts above and their shares in each chain.
+
+    Shares of the seating before are added to ``total`` once the chains have burnt in.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for seed in batch.column(0).to_pylist():
-                yield pa.RecordBatch.from_arrays([pa.array([shared.value.sampled(how, seed).tobytes()])], ["shares"])
+            for row in range(batch.num_rows):
+                branch = batch.column(0)[row].as_py()
+                key, n, before, total = (batch.column(c)[row].values.to_numpy() for c in range(1, 5))
+                tree = Restaurants(key, ORDER, BRANCH)
+                tables, sent, total = [], [], total if len(total) else np.zeros(len(key))
+                for chain in range(how.chains):
+                    old, shares = None, []
+                    if sweep >= 0:
+                        dishes, base = shared.value
+                        old = tree.split(before.reshape(how.chains, -1)[chain])
+                        shares = tree.shares(n, old, base[chain][np.searchsorted(dishes, tree.parents)], how)
+                        if sweep > how.burn_in:
+                            total = total + shares[0]
+                    if sweep < how.sweeps:
+                        new, up = tree.seated(n, old, shares, how, np.random.default_rng([chain, sweep + 1, branch]))
+                        tables += new
+                        sent.append(up)
+                parents = (np.arange(len(sent))[:, None] << 8 * BRANCH | tree.parents).ravel()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([branch], pa.int32()), *(pa.array([x], pa.list_(pa.int64())) for x in (
+                        key, n, np.concatenate([*tables, []]).astype(np.int64))), pa.array([total], pa.list_(pa.float64())),
+                     *(pa.array([x], pa.list_(pa.int64())) for x in (parents, np.concatenate([*sent, []]).astype(np.int64)))],
+                    ["branch", "key", "n", "tables", "total", "parent", "sent"])
     return run
 
 
-@dataclass
-class Scorer:
-    """What a task needs to score texts: the contexts, their probabilities and the frequent words' counts.
+def _letters(counts: DataFrame, how: Settings) -> DataFrame:
+    """(key, log): log10 of the probability of every sequence's last byte after the others, from counts (key, n)."""
+    spark = counts.sparkSession
+    branches = max(1, -(-counts.count() // BRANCH_ROWS))
+    suffix = F.expr(f"(key >> 8) & {(1 << 8 * BRANCH) - 1}")
+    state = (counts.withColumn("branch", F.pmod(F.xxhash64(suffix), F.lit(branches)).cast("int"))
+             .repartition(branches, "branch").groupBy("branch").agg(F.collect_list(F.struct("key", "n")).alias("rows"))
+             .select("branch", "rows.key", "rows.n", F.expr("cast(array() as array<long>) as tables"),
+                     F.expr("cast(array() as array<double>) as total")))
+    columns = ("branch int, key array<long>, n array<long>, tables array<long>, total array<double>, "
+               "parent array<long>, sent array<long>")
+    top, seatings, shares = None, [None] * how.chains, [[] for _ in range(how.chains)]
+    shared = None
+    for sweep in range(-1, how.sweeps + 1):
+        state = stored(state.select("branch", "key", "n", "tables", "total").mapInArrow(_swept(shared, how, sweep), columns),
+                       "seatings")
+        if shared:
+            shared.destroy()
+        if sweep == how.sweeps:
+            break
+        parent, sent = _columns(state.select(F.inline(F.arrays_zip("parent", "sent"))).groupBy("parent")
+                                .agg(F.sum("sent").alias("sent")), "parent", "sent")
+        sent = sent[np.argsort(parent)].reshape(how.chains, -1)
+        dishes = np.sort(parent)[:sent.shape[1]]
+        top = top or Restaurants(dishes, BRANCH - 1, 0)
+        for chain, customers in enumerate(sent):
+            rng = np.random.default_rng([chain, sweep + 1])
+            seatings[chain], _ = top.seated(customers, seatings[chain], shares[chain], how, rng)
+            shares[chain] = top.shares(customers, seatings[chain], np.full(1, 1 / 256), how)
+        shared = spark.sparkContext.broadcast((dishes, [s[0] for s in shares]))
+    samples = how.chains * (how.sweeps - how.burn_in)
+    return (state.select(F.inline(F.arrays_zip("key", "total")))
+            .select("key", F.log10(F.col("total") / samples).alias("log")))
 
-    Probabilities travel as steps of 1 / STEPS in log10.
-    """
 
-    codes: np.ndarray
-    parent: np.ndarray
-    oldest: np.ndarray
-    steps: np.ndarray
+@dataclass
+class Common:
+    """What every task needs to score texts: the commonest sequences and words, sorted, with what they add to a score."""
+
+    sequences: np.ndarray
+    logs: np.ndarray
     words: np.ndarray
     counts: np.ndarray
 
-    @cached_property
-    def child(self) -> np.ndarray:
-        out = np.zeros((len(self.parent), SYMBOLS), np.int32)
-        out[self.parent[1:], self.oldest[1:]] = np.arange(1, len(self.parent))
-        return out
-
-    @cached_property
-    def logs(self) -> np.ndarray:
-        return self.steps.astype(np.float32) / -STEPS
 
-    def letters(self, text: np.ndarray) -> np.ndarray:
-        """log10 probability of every byte from the ORDER-th on, in the longest context that has a restaurant."""
-        code = self.codes[text]
-        node, known = np.zeros(len(text) - ORDER, np.int64), np.ones(len(text) - ORDER, bool)
-        for back in range(1, ORDER + 1):
-            below = self.child[node, code[ORDER - back:len(text) - back]]
-            known &= below > 0
-            node = np.where(known, below, node)
-        return self.logs[node, code[ORDER:]]
+def _found(keys: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each key in a sorted array, and whether it is there."""
+    if not len(among):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    at = np.minimum(np.searchsorted(among, keys), len(among) - 1)
+    return at, among[at] == keys
 
 
 def _scored(shared):
@@ -287,25 +295,32 @@ def _scored(shared):
         for batch in batches:
             for row, stop, data, offsets in blocks(batch.column(1)):
                 begin, end, first = spans(data, offsets)
-                text, start = _read_out(data, begin, end, first)
-                logs = np.concatenate([[0], np.cumsum(model.letters(text), dtype=np.float64)])
-                score = logs[start[1:] - ORDER] - logs[start[:-1]]
                 doc, count = np.arange(stop - row), np.diff(first)
+                sequence, owner = _sequences(data, begin, end, first)
+                # A sequence has 48 bits and a block at most 4,096 texts, so both fit one number.
+                packed, times = np.unique(sequence << np.uint64(12) | owner.astype(np.uint64), return_counts=True)
+                sequence, reader = packed >> np.uint64(12), (packed & np.uint64(4095)).astype(np.int64)
+                at, common = _found(sequence, model.sequences)
+                score = np.bincount(reader[common], times[common] * model.logs[at[common]], len(doc)).astype(float)
+
                 keys = np.concatenate([slice_hashes(LOWER[data], begin, end), np.full(len(doc), END_KEY, np.uint64)])
                 owner = np.concatenate([owners(first), doc])
-                at = np.minimum(np.searchsorted(model.words, keys), max(len(model.words) - 1, 0))
-                seen = model.words[at] == keys if len(model.words) else np.zeros(len(keys), bool)
+                at, seen = _found(keys, model.words)
                 base = np.bincount(owner[seen], np.log10(model.counts[at[seen]] + 0.1), len(doc)).astype(float)
                 ids, held = (batch.column(i).slice(row, stop - row) for i in (0, 2))
-                rare = pa.array(owner[~seen])
+                rare = np.concatenate([owner[~seen], reader[~common]])
                 total = pa.StructArray.from_arrays(
                     [pa.array(count + 1), pa.array(np.bincount(owner[seen], minlength=len(doc))), pa.array(base),
                      pa.array(score), held], ["n_tokens", "n_known", "base", "score", "held_out"])
                 # A text's own row needs a key of its own too, or all of them would meet in one task.
                 yield pa.RecordBatch.from_arrays(
-                    [pa.concat_arrays([ids, ids.take(rare)]),
-                     pa.array(np.concatenate([slice_hashes(keys, first[:-1], first[1:]), keys[~seen]]).view(np.int64)),
-                     pa.concat_arrays([total, pa.nulls(len(rare), total.type)])], ["doc_id", "key", "total"])
+                    [pa.concat_arrays([ids, ids.take(pa.array(rare))]),
+                     pa.array(np.arange(len(doc) + len(rare)) >= len(doc) + np.sum(~seen)),
+                     pa.array(np.concatenate([slice_hashes(keys, first[:-1], first[1:]), keys[~seen], sequence[~common]])
+                              .view(np.int64)),
+                     pa.array(np.concatenate([np.ones(len(doc) + np.sum(~seen), np.int64), times[~common]])),
+                     pa.concat_arrays([total, pa.nulls(len(rare), total.type)])],
+                    ["doc_id", "sequence", "key", "times", "total"])
     return run
 
 
@@ -320,50 +335,33 @@ def scored(docs: DataFrame, how: Settings = Settings()) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    counts = stored(docs.where("not held_out").select("text")
-                    .mapInArrow(_counted, "gram boolean, key long, n long")
-                    .groupBy("gram", "key").agg(F.sum("n").alias("n")), "counts")
-    words, grams = (counts.where(F.col("gram") == gram).select("key", "n") for gram in (False, True))
-
-    bytes_seen = grams.groupBy(F.expr("key & 255").alias("byte")).agg(F.sum("n").alias("n")).collect()
-    codes = np.full(256, SYMBOLS - 1, np.int64)
-    for code, r in enumerate(sorted(bytes_seen, key=lambda r: (-r["n"], r["byte"]))[:SYMBOLS - 1]):
-        codes[r["byte"]] = code
-    dishes = stored(grams.mapInArrow(_contexts(codes), "length int, context long, dish long, n long")
-                    .groupBy("length", "context", "dish").agg(F.sum("n").alias("n")), "dishes")
-    sizes = dishes.groupBy("length", "context").agg(F.sum("n").alias("n"))
-    large = sizes.where(F.col("n") >= _least_count(sizes, how.max_contexts)).select("length", "context")
-    tree = Restaurants.of(*_columns(dishes.join(large, ["length", "context"]), "length", "context", "dish", "n"))
-    shared = spark.sparkContext.broadcast(tree)
-    chains = spark.range(0, how.chains, 1, how.chains).mapInArrow(_chain(shared, how), "shares binary")
-    logs = np.zeros(len(tree.parent) * SYMBOLS, np.float32)
-    for chain in stored(chains, "chains").toLocalIterator():
-        logs += np.frombuffer(chain["shares"], np.float32)
-    shared.destroy()
-    logs /= how.chains
-    np.log10(logs, out=logs)
-    logs = logs.reshape(-1, SYMBOLS)
-    logs[:, SYMBOLS - 1] -= np.log10(256 - min(len(bytes_seen), SYMBOLS - 1))
-    logs *= -STEPS
-    steps = np.minimum(np.rint(logs, out=logs), np.iinfo(np.uint16).max, out=logs).astype(np.uint16)
-    del logs
+    counts = stored(docs.select("text", "held_out").mapInArrow(_counted, "kind int, key long, n long")
+                    .groupBy((F.col("kind") > 0).alias("sequence"), "key")
+                    .agg(F.sum(F.when(F.col("kind") < 2, F.col("n")).otherwise(0)).alias("n"), F.sum("n").alias("uses")), "counts")
+    words, sequences = (counts.where(F.col("sequence") == s).select("key", "n", "uses") for s in (False, True))
+    letters = stored(_letters(sequences.select("key", "n"), how).join(sequences.select("key", F.col("uses").alias("n")), "key"),
+                     "letters")
 
     about = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-    least = _least_count(words, how.frequent_words)
-    common, times = _columns(words.where(F.col("n") >= least), "key", "n")
-    order = np.argsort(common.view(np.uint64))
-    model = Scorer(codes, tree.parent, tree.oldest, steps, common.view(np.uint64)[order], times[order])
+    least_word, least_sequence = _least_count(words, how.frequent_words), _least_count(letters, how.frequent_sequences)
+    word, times = _columns(words.where(F.col("n") >= least_word), "key", "n")
+    sequence, logs = _columns(letters.where(F.col("n") >= least_sequence), "key", "log")
+    by_word, by_sequence = np.argsort(word.view(np.uint64)), np.argsort(sequence)
+    model = Common(sequence.view(np.uint64)[by_sequence], logs[by_sequence], word.view(np.uint64)[by_word], times[by_word])
 
     rows = docs.mapInArrow(_scored(spark.sparkContext.broadcast(model)), (
-        "doc_id long, key long, total struct<n_tokens: long, n_known: long, base: double, score: double, held_out: boolean>"))
-    word = F.col("total").isNull()
-    known = F.when(word, F.coalesce("n", F.lit(0)))
-    parts = rows.join(words.where(F.col("n") < least), "key", "left")
+        "doc_id long, sequence boolean, key long, times long, "
+        "total struct<n_tokens: long, n_known: long, base: double, score: double, held_out: boolean>"))
+    rare = (words.where(F.col("n") < least_word).select(F.lit(False).alias("sequence"), "key", F.log10(F.col("n") + 0.1).alias("log"))
+            .union(letters.where(F.col("n") < least_sequence).select(F.lit(True), "key", "log")))
+    known, unknown = F.col("log").isNotNull(), F.lit(-1.0)  # a word that training texts lack counts as a tenth
+    of_word = F.col("total").isNull() & ~F.col("sequence")
+    parts = rows.join(rare, ["sequence", "key"], "left")
     sums = parts.groupBy("doc_id").agg(
         F.max("total.held_out").alias("held_out"), F.sum("total.n_tokens").alias("n_tokens"),
-        F.sum(F.when(word, (known > 0).cast("long")).otherwise(F.col("total.n_known"))).alias("n_known"),
-        F.sum(F.when(word, F.log10(known + 0.1)).otherwise(F.col("total.base"))).alias("base"),
-        F.sum("total.score").alias("score"))
+        F.sum(F.when(of_word, known.cast("long")).otherwise(F.col("total.n_known"))).alias("n_known"),
+        F.sum(F.when(of_word, F.coalesce("log", unknown)).otherwise(F.col("total.base"))).alias("base"),
+        F.sum(F.when(F.col("sequence"), F.col("times") * F.col("log")).otherwise(F.col("total.score"))).alias("score"))
     every = float(np.log10(about["tokens"] + 0.1 * (about["words"] + 1)))
     return sums.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(about["tokens"]).cast("long").alias("train_tokens"),
                        (F.col("base") - F.col("n_tokens") * every).alias("base_score"), "score",

@@ -15,7 +15,7 @@ from ledgerflow.llm import language_model, mixing, pieces, quality, secret_scan,
 from ledgerflow.llm.main_text import extracted, main_text
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
-QUICK = language_model.Settings(max_contexts=500, frequent_words=20, chains=1, sweeps=3, burn_in=1)
+QUICK = language_model.Settings(frequent_words=20, frequent_sequences=500, chains=1, sweeps=3, burn_in=1)
 
 
 def test_ids_equal_those_of_the_library(spark):
@@ -46,12 +46,20 @@ def test_scores(docs, texts):
         assert -8 * (len((texts[i] or "").encode()) + 2) < got[i].score < 0
 
 
-def test_predictive_probabilities_sum_to_one():
-    import numpy as np
+def test_predictive_probabilities_sum_to_one(spark):
+    seen = {3: 30, 5: 2}
+    rows = [(0x6162636465 << 8 | byte, seen.get(byte, 0)) for byte in range(256)] + [(0x7A62636465 << 8 | 5, 9)]
+    logs = dict(language_model._letters(spark.createDataFrame(rows, "key long, n long"), QUICK).collect())
+    shares = [10 ** logs[0x6162636465 << 8 | byte] for byte in range(256)]
+    assert sum(shares) == pytest.approx(1, abs=1e-9) and shares[3] > shares[5] > shares[6]
 
-    tree = language_model.Restaurants.of(np.array([0, 0, 1, 1]), np.array([0, 0, 3, 3]), np.array([3, 5, 3, 5]), np.array([40, 9, 30, 2]))
-    shares = tree.sampled(QUICK, 1)
-    assert shares.sum(axis=1) == pytest.approx(1, abs=1e-5) and shares[1, 3] > shares[1, 5] > shares[1, 6]
+
+def test_rare_contexts_and_rare_bytes_are_learned(spark):
+    # Made-up texts: printable ASCII makes up nearly all of them, one phrase in another script the rest.
+    common = " ".join(map(chr, range(33, 127)))
+    rows = [(i, common, False) for i in range(50)] + [(50, "日本語の文章", False), (51, "日本語の文章", True), (52, "章文の語本日", True)]
+    got = {r.doc_id: r.score for r in language_model.scored(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    assert got[51] > got[52] + 5
 
 
 def test_scores_without_training_text(docs, none):
