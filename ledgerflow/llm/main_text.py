@@ -3,8 +3,9 @@
 The standard library's streaming parser turns a page into lines, one for each block element, with
 the number of tags met since the line before. Lines rich in text for their tags, after smoothing
 over their neighbours, are content; the threshold is where two clusters of the ratios part. The
-content region is the smallest container that holds most of that text. All its lines are kept, short
-ones too, but for elements that are never part of an article.
+content region is the page's article element if that holds most of the content, or else the smallest
+container that holds all of it, together with what stands between the page's heading and there. All
+its lines are kept, short ones too, but for elements that are never part of an article.
 """
 
 from __future__ import annotations
@@ -29,21 +30,23 @@ NEVER = frozenset("aside button canvas dialog fieldset footer form head iframe m
                   "style svg template textarea".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLES = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Words of class and id names that mark what surrounds an article.
 AROUND = re.compile(r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|"
                     r"nav\w*|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|signup|social|sponsor\w*|"
                     r"subscribe|toolbar|widget)(?:$|[^a-z])")
 UNFINISHED = re.compile(r"<[a-zA-Z/!][^<>]*\Z")  # a tag that the end of the page cuts off
+PARAGRAPH = 80  # characters of a line that is text wherever it stands
 SPREAD = 1.0  # of the smoothing, in lines
-SHARE = 0.6  # of the content that the region must hold
+SHARE = 0.6  # of the content that an article element must hold to be the region
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags, container) for every block; ``above`` has each container's parent and element."""
+    """Collects (text, tags, container, element) for every block; ``above`` has each container's parent and element."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[tuple[str, int, int, str]] = []
         self.above: list[tuple[int, str]] = [(-1, "page")]
         self.open: list[tuple[str, int, bool]] = [("page", 0, False)]  # element, container, dropped
         self.text: list[str] = []
@@ -52,7 +55,7 @@ class _Lines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, self.open[-1][1]))
+            self.lines.append((text, self.tags, self.open[-1][1], self.open[-1][0]))
             self.tags = 0
         self.text = []
 
@@ -125,23 +128,36 @@ def main_text(html: str | None) -> str:
     parser.end_line()
     if not parser.lines:
         return ""
-    text, tags, container = zip(*parser.lines)
+    text, tags, container, element = zip(*parser.lines)
     size = np.array([len(t) for t in text], float)
-    size[~content_lines(size / np.maximum(tags, 1))] = 0
-    held = np.zeros(len(parser.above))
-    np.add.at(held, np.array(container), size)
-    for i in range(len(held) - 1, 0, -1):
-        held[parser.above[i][0]] += held[i]
-    region = 0
-    while parser.above[region][1] not in ARTICLES:
-        below = [i for i in range(region + 1, len(held)) if parser.above[i][0] == region and held[i] > SHARE * held[0]]
-        if not below:
-            break
-        region = below[0]
-    inside = [i == region for i in range(len(held))]
-    for i in range(region + 1, len(held)):
+    content = content_lines(size / np.maximum(tags, 1))
+    region = _region(parser.above, np.array(container), size * content, size * (content | (size >= PARAGRAPH)))
+    inside = [i == region for i in range(len(parser.above))]
+    for i in range(region + 1, len(inside)):
         inside[i] = inside[parser.above[i][0]]
-    return "\n\n".join(t for t, c in zip(text, container) if inside[c])
+    kept = [inside[c] for c in container]
+    if parser.above[region][1] not in ARTICLES and any(kept):
+        first = kept.index(True)
+        headings = [(e, -i) for i, e in enumerate(element[:first]) if e in HEADINGS]
+        if headings:  # the last one of the highest rank
+            begin = -min(headings)[1]
+            kept[begin:first] = [True] * (first - begin)
+    return "\n\n".join(t for t, k in zip(text, kept) if k)
+
+
+def _region(above: list[tuple[int, str]], container: np.ndarray, content: np.ndarray, prose: np.ndarray) -> int:
+    """The outermost article that holds most content, or else the smallest container that holds all prose.
+
+    Two clusters part even lines that are all text, so prose counts every paragraph of some length too.
+    """
+    held = np.zeros((len(above), 2))
+    np.add.at(held, container, np.stack([content, prose], axis=1))
+    for i in range(len(held) - 1, 0, -1):
+        held[above[i][0]] += held[i]
+    for i, (_, element) in enumerate(above):
+        if element in ARTICLES and held[i, 0] > SHARE * held[0, 0]:
+            return i
+    return int(np.flatnonzero(held[:, 1] == held[0, 1])[-1])
 
 
 @F.pandas_udf(StringType())
