@@ -1,8 +1,8 @@
 """Finding credentials in documents, with a random forest against false positives.
 
-Candidates are long strings of letters, digits and the signs that encoded keys use. Their length,
-mixture of characters, share covered by a dictionary, the path they stand in and the words before
-them are computed by column functions, and Spark's random forest judges them. It is trained on
+Candidates are long strings of letters, digits and the signs that encoded keys use, and whatever is
+assigned to a credential's name, however short. Their length, mixture of characters, share covered by
+a dictionary, the path they stand in and the text before them are computed by column functions, and Spark's random forest judges them. It is trained on
 labelled findings; where none are given, findings in the documents themselves are labelled by what
 stands around them: a value assigned to a credential's name is a secret, a number, a plain word, a
 placeholder or a checksum is not.
@@ -20,13 +20,24 @@ from ledgerflow.llm.quality import GAP
 from ledgerflow.llm.tables import read, stored
 
 LEAST_LENGTH = 16
-SIGNS = r"[A-Za-z0-9_+/=\-]"
+LEAST_ASSIGNED = 4  # characters of a value that is assigned to a credential's name
+NEAR = 64  # characters before a value that tell what it is
+SIGNS = r"[A-Za-z0-9_+/\-]"
 # Findings of each label that the forest is trained on.
 MOST_LABELLED = 10_000
 MASK = "[SECRET]"
 
-CREDENTIALS = (r"(?i)(?<![a-z])(tokens?|secrets?|passwords?|passwd|pwd|credentials?|bearer|auth|api[_\-]?key|access[_\-]?key|"
-               r"private[_\-]?key)(?![a-z])")
+NAMES = (r"(?:tokens?|secrets?|passwords?|passwd|pwd|passwort|contraseña|credentials?|bearer|auth|api[_\-]?key|access[_\-]?key|"
+         r"secret[_\-]?key|private[_\-]?key)")
+CREDENTIALS = rf"(?i)(?<![a-z]){NAMES}(?![a-z])"
+ASSIGNS = r"(?:=>|:=|[=:])"
+ASSIGNED_CREDENTIAL = rf"(?i:{NAMES})[\"']?{ASSIGNS}[\"']?"
+# White space around the sign, but for a colon in running prose: there a plain word follows and the line goes on.
+SPACED = rf"((?i:{NAMES})[\"']?)[ \t]*(?:(=>|:=|=)[ \t]*|(:)[ \t]*(?=[\"']|\S*[0-9]|\S+[ \t]*(?:[\r\n]|$)))"
+_INNER = r"[^\s\"'`,;&<>(){}\[\]\\|]"
+VALUE = (rf"(?<=[=:>\"'])(?<={ASSIGNED_CREDENTIAL})(?![=>:]){_INNER}{{{LEAST_ASSIGNED},}}(?<![.:])"
+         rf"|(?<!{SIGNS}){SIGNS}{{{LEAST_LENGTH},}}+(?!={{1,2}}{SIGNS})(?:\.{SIGNS}{{10,}}+)*+={{0,2}}")
+PLACEHOLDER = r"(?i)^(null|none|nil|true|false|undefined|required|optional|string|x+|\*+|\.+|\$.*|%.*|your[_\-].*)$"
 HARMLESS = (r"(?i)(?<![a-z])(example|sample|dummy|placeholder|changeme|commit|checksum|digest|sha\d*|md5|uuid|guid|revision|"
             r"hash)(?![a-z])")
 # Frequent parts of words and of names in programs.
@@ -44,28 +55,40 @@ FEATURES = ["length", "digits", "capitals", "switches", "variety", "known", "in_
 
 
 def _findings(text: Column) -> Column:
-    """Every candidate as (value, word, before): the word it stands in and the three words before that."""
-    text = F.coalesce(text.cast("string"), F.lit(""))
-    value = rf"{SIGNS}{{{LEAST_LENGTH},}}"
+    """Every candidate as (value, near): what stands directly before it, up to an earlier candidate of its word."""
+    text = F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), SPACED, "$1$2$3")
 
     def of(words: Column) -> Column:
-        def finding(word: Column, i: Column) -> Column:
-            before = F.concat_ws(" ", *(F.get(words, i - k) for k in (3, 2, 1)))
-            return F.when((F.length(word) >= LEAST_LENGTH) & word.rlike(value), F.struct(
-                F.regexp_extract(word, value, 0).alias("value"), word.alias("word"), before.alias("before")))
-        return F.array_compact(F.transform(words, finding))
+        def in_word(word: Column, i: Column) -> Column:
+            before = F.concat_ws(" ", *(F.right(F.get(words, i - k), F.lit(NEAR)) for k in (3, 2, 1)), F.lit(""))
+
+            def each(parts: Column) -> Column:
+                def finding(value: Column, k: Column) -> Column:
+                    lead = F.right(F.get(parts.leads, k), F.lit(NEAR))
+                    earlier = F.right(F.get(parts["values"], k - 1), F.lit(NEAR))
+                    near = F.when(k == 0, F.concat(before, lead)).when(lead.rlike(r"^[^?=&\"',;:]*$"), F.concat(earlier, lead))
+                    return F.struct(value.alias("value"), F.coalesce(near, lead).alias("near"))
+                return F.transform(parts["values"], finding)
+
+            parts = F.struct(F.regexp_extract_all(word, F.lit(VALUE), F.lit(0)).alias("values"), F.split(word, VALUE).alias("leads"))
+            return F.when((F.length(word) > LEAST_ASSIGNED) & word.rlike(VALUE), F.get(F.transform(F.array(parts), each), F.lit(0)))
+        return F.flatten(F.array_compact(F.transform(words, in_word)))
 
     return F.get(F.transform(F.array(F.split(text, GAP + "+")), of), F.lit(0))
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """(doc_id, value, n_times, features...): every distinct candidate of a document."""
+    """(doc_id, value, n_times, features...): every distinct candidate of a document.
+
+    Of a value's places, one where it is assigned to a credential's name counts first.
+    """
+    place = F.struct(F.col("f.near").rlike(ASSIGNED_CREDENTIAL + "$").alias("assigned"), F.col("f.near").alias("near"))
     found = (docs.select("doc_id", F.explode(_findings(F.col("text"))).alias("f"))
-             .groupBy("doc_id", "f.value").agg(F.count("*").alias("n_times"), F.min("f.word").alias("word"),
-                                               F.max("f.before").alias("before")))
-    value, length = F.col("value"), F.length("value").cast("double")
+             .groupBy("doc_id", "f.value").agg(F.count("*").alias("n_times"), F.max(place).alias("place"))
+             .select("doc_id", "value", "n_times", "place.*"))
+    value, near, length = F.col("value"), F.col("near"), F.length("value").cast("double")
     plain = F.regexp_replace(F.lower(value), "(" + "|".join(sorted(DICTIONARY, key=lambda w: (-len(w), w))) + ")", "")
-    lead = F.left("word", F.position(value, F.col("word")) - 1)
+    path = F.concat(F.regexp_extract(near, r"[^\s?=&\"',;]*$", 0), value)
     return found.select(
         "doc_id", "value", "n_times", length.alias("length"),
         (F.regexp_count(value, F.lit("[0-9]")) / length).alias("digits"),
@@ -74,17 +97,18 @@ def candidates(docs: DataFrame) -> DataFrame:
         .alias("switches"),
         (F.size(F.array_distinct(F.split(value, ""))) / length).alias("variety"),
         (1 - F.length(plain) / length).alias("known"),
-        (F.col("word").contains("://") | F.col("word").rlike(r"^[~.]?/|\w/\w+/")).cast("double").alias("in_path"),
-        (lead.rlike("[=:]") | F.col("before").rlike("[=:]$")).cast("double").alias("assigned"),
-        F.concat_ws(" ", "before", lead).rlike(CREDENTIALS).cast("double").alias("named"),
-        F.concat_ws(" ", "before", "word").rlike(HARMLESS).cast("double").alias("harmless"))
+        (path.contains("://") | path.rlike(r"^[~.]?/|\w/\w+/")).cast("double").alias("in_path"),
+        near.rlike(ASSIGNS + r"\s*[\"'(\[{]*$").cast("double").alias("assigned"),
+        (F.col("assigned") | near.rlike(CREDENTIALS)).cast("double").alias("named"),
+        (F.concat(near, value).rlike(HARMLESS) | value.rlike(PLACEHOLDER)).cast("double").alias("harmless"))
 
 
 def labelled_by_context(found: DataFrame) -> DataFrame:
     """Candidates whose surroundings settle what they are, with ``label`` 1 for a secret."""
     mixed = (F.col("digits") > 0.1) & (F.col("digits") < 1) & (F.col("switches") > 0)
+    odd = mixed | (F.col("length") < LEAST_LENGTH) & (F.col("digits") < 1) & (F.col("known") < 0.5)
     label = (F.when(F.col("harmless") + F.col("in_path") > 0, 0.0)
-             .when((F.col("named") > 0) & (F.col("assigned") > 0) & mixed, 1.0)
+             .when((F.col("named") > 0) & (F.col("assigned") > 0) & odd, 1.0)
              .when((F.col("digits") == 1) | (F.col("digits") == 0) & (F.col("named") == 0), 0.0))
     return found.withColumn("label", label).where("label is not null")
 
@@ -123,12 +147,24 @@ def scanned(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
 
 
 def redacted(docs: DataFrame, labelled: DataFrame | None = None, mask: str = MASK) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mask``; all rows and columns stay."""
-    secrets = (scanned(docs, labelled).where("is_secret").groupBy(F.col("doc_id").alias("_of"))
+    """``docs`` with every secret in ``text`` replaced by ``mask``; all rows and columns stay.
+
+    Rows are told apart by doc_id and text together, so one without a doc_id is masked too. A short
+    secret is replaced only where it isn't part of a longer word.
+    """
+    own = F.xxhash64("doc_id", "text")
+    secrets = (scanned(docs.select(own.alias("doc_id"), "text"), labelled).where("is_secret").groupBy(F.col("doc_id").alias("_of"))
                .agg(F.sort_array(F.collect_set("value"), asc=False).alias("_secrets")))
-    text = F.aggregate("_secrets", F.col("text"), lambda t, s: F.replace(t, s, F.lit(mask)))
-    return (docs.join(secrets, F.col("doc_id") == F.col("_of"), "left")
-            .withColumn("text", F.when(F.col("_of").isNull(), F.col("text")).otherwise(text)).select(docs.columns))
+    literal = mask.replace("\\", "\\\\").replace("$", "\\$")
+
+    def masked(text: Column, secret: Column) -> Column:
+        alone = F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), secret, F.lit(r"\E(?![\p{L}\p{N}])"))
+        return (F.when(F.length(secret) >= LEAST_LENGTH, F.replace(text, secret, F.lit(mask)))
+                .otherwise(F.regexp_replace(text, alone, F.lit(literal))))
+
+    return (docs.withColumn("_row", own).join(secrets, F.col("_row") == F.col("_of"), "left")
+            .withColumn("text", F.when(F.col("_of").isNull(), F.col("text")).otherwise(F.aggregate("_secrets", F.col("text"), masked)))
+            .select(docs.columns))
 
 
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:

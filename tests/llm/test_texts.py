@@ -106,6 +106,24 @@ def test_secrets_are_found_and_plain_values_are_not(spark):
     assert clean.where("doc_id % 4 != 0").exceptAll(rows.where("doc_id % 4 != 0")).count() == 0
 
 
+def test_every_secret_of_a_word_is_found(spark):
+    # All credentials here are made up for this test.
+    one, two = "q7Rk2LmX9vTz4BnW8sYd", "Zp3Hc6Jf1Ge5Ua0Ko9Ix"
+    jwt = "eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiIxMjM0NTY3In0.dBjftJeZ4CVPmB92K27uhbUJU1p1r"
+    texts = {f'{{"id":"{one}","api_key":"{two}"}}': [two], f"https://api.example.com/v1/organisations/members?token={one}": [one],
+             f"token={jwt} is sent": [jwt], f"run with token={one} now": [one], 'password = "hunter2x"': ["hunter2x"],
+             "user: me\npassword: tr0ub4dor\nport: 1": ["tr0ub4dor"], "a token: something that stands for a word": []}
+    rows = spark.createDataFrame([(None if i % 2 else i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = secret_scan.candidates(rows.withColumn("doc_id", F.xxhash64("text"))).where("named = 1 and assigned = 1 and in_path = 0")
+    assert sorted(r.value for r in found.collect()) == sorted(v for values in texts.values() for v in values)
+    plain = spark.range(200).select(F.lit(None).cast("long").alias("doc_id"), F.concat(F.lit("an internationalisation note "), "id").alias("text"))
+    clean = {r.text for r in secret_scan.redacted(rows.union(plain)).collect()}
+    for text, values in texts.items():
+        for value in values:
+            text = text.replace(value, "[SECRET]")
+        assert text in clean or '"id"' in text and not any(two in t for t in clean), text
+
+
 def test_secrets_of_odd_texts(docs, none):
     assert secret_scan.scanned(none).count() == 0
     assert secret_scan.redacted(docs).exceptAll(docs).count() == 0
