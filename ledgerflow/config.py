@@ -63,9 +63,9 @@ class Settings:
     # The refresh schedule: weekly, after the Monday 06:00 extracts.
     schedule_start: dt.datetime = dt.datetime(2023, 1, 2, 6, 30)
     schedule_every: dt.timedelta = dt.timedelta(days=7)
-    # Target rows per stored range of transaction ids in the current fact; a
-    # refresh rewrites only the ranges holding changed transactions.
-    fact_rows_per_bucket: int = 5_000_000
+    # Transaction ids per partition of the current fact; a refresh rewrites
+    # only the partitions holding changed transactions.
+    fact_ids_per_range: int = 250_000
     # Month ends covered by the published FX lookup.
     fx_first_month: dt.date = dt.date(2021, 1, 31)
     fx_last_month: dt.date = dt.date(2025, 12, 31)

@@ -95,7 +95,7 @@ def refresh(prior: Warehouse, prior_run: dt.datetime, run_at: dt.datetime) -> Wa
     wh.adopt(("rules", None), rules)
     wh.adopt(("rules", run_at), rules)
     # Incremental fact load.
-    table = prior.fact_table(prior_run).copy("transaction_fact_refresh")
+    table = prior.fact_table(prior_run)
     fact = wh.refresh_fact(table, wh.changed_source(run_at), run_at)
     wh.adopt(("fact_table", run_at), table)
     # Monthly freeze when due.

@@ -20,6 +20,7 @@ Data flow::
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -32,7 +33,9 @@ from ledgerflow.functions import dates
 from ledgerflow.functions.keys import hash_key, key_part, surrogate_key
 from ledgerflow.operators import fx, incremental, reshape, scd, security, temporal
 from ledgerflow.sources import extracts as ex
-from ledgerflow.sources.store import RangeBucketedTable, TableStore
+from ledgerflow.sources.store import RangeTable, TableStore
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -114,22 +117,28 @@ class Warehouse:
             self.extract("erp_transaction"), self.extract("erp_transaction_line"), self.tombstones(), at
         )
 
-    def new_fact_table(self, name: str) -> RangeBucketedTable:
-        """An empty current-fact table, stored in ranges of the transaction id."""
-        return RangeBucketedTable(self.store, name, ex.HEADER_KEY, ex.FACT_KEY, self.settings.fact_rows_per_bucket)
+    def fact_at(self, location: str) -> RangeTable:
+        """The current fact stored at ``location``, in ranges of the transaction id."""
+        return RangeTable(self.spark, location, ex.HEADER_KEY, ex.FACT_KEY, self.settings.fact_ids_per_range)
+
+    def _set_aside(self, name: str, headers: DataFrame) -> None:
+        """Stores and counts headers without lines."""
+        self.set_aside[name] = stored = self.store.write(f"{name}_headers_without_lines", headers)
+        log.info("%s: headers without lines set aside: %d", name, stored.count())
 
-    def fact_table(self, at: dt.datetime | None = None) -> RangeBucketedTable:
+    def fact_table(self, at: dt.datetime | None = None) -> RangeTable:
         """Current fact at ``at`` built from scratch, stored in key order; key enforced."""
         at = at or self.settings.run_at
 
         def build():
-            # The source feeds two writes and the range sampling: compute it once.
+            # The source feeds the key check, two writes and the range sampling: compute it once.
             source = self.source_lines(at).select(*ex.FACT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
             loadable, aside = incremental.split_loadable(source)
+            incremental.enforce_key(loadable)
             name = f"transaction_fact_{_stamp(at)}"
-            table = self.new_fact_table(name)
+            table = self.fact_at(self.store.new_folder(name))
             table.write_all(loadable)
-            self.set_aside[name] = self.store.write(f"{name}_headers_without_lines", aside)
+            self._set_aside(name, aside)
             source.unpersist()
             return table
 
@@ -142,7 +151,9 @@ class Warehouse:
     def incremental_load(self, first_run: dt.datetime, next_run: dt.datetime) -> DataFrame:
         """Stored fact after a full load at ``first_run`` and a refresh at ``next_run``."""
         def build():
-            table = self.fact_table(first_run).copy(f"incremental_fact_{_stamp(first_run)}_{_stamp(next_run)}")
+            table = self.fact_table(first_run)
+            # The refresh changes the stored table, which then no longer shows the first run.
+            del self._memo["fact_table", first_run]
             return self.refresh_fact(table, self.changed_source(next_run), next_run)
 
         return self._once(("incremental", first_run, next_run), build)
@@ -162,35 +173,36 @@ class Warehouse:
 
         return since
 
-    def refresh_fact(self, table: RangeBucketedTable, source, run_at: dt.datetime) -> DataFrame:
+    def refresh_fact(self, table: RangeTable, source, run_at: dt.datetime) -> DataFrame:
         """Applies a refresh at ``run_at`` to the stored fact ``table`` and returns its rows.
 
         ``source`` is a DataFrame or a function of the mark day (see
         ``incremental.incremental_changes``). Only the id ranges holding
         touched transactions are rewritten. When the source schema differs
         from the stored one, every stored row follows it (new columns NULL,
-        dropped ones gone) and the whole table is rewritten.
+        dropped ones gone) and the whole table moves to a new folder.
         """
+        name = f"fact_refresh_{_stamp(run_at)}"
         probe = source if not callable(source) else source(None).limit(0)
         cols = probe.columns
-        target = table.read() if table.manifest else None
-        if target is not None and set(cols) != set(target.columns):
-            synced = incremental.sync_columns(probe, target)
-            ch = incremental.incremental_changes(synced, source, self.tombstones(), run_at)
-            merged = incremental.replace_by_key(synced, ch.rows.select(*cols), [ex.HEADER_KEY], batch_keys=ch.touched)
-            stored = table.write_all(merged.select(*cols))
+        target = table.read()
+        same = target is None or set(cols) == set(target.columns)
+        synced = target if same else incremental.sync_columns(probe, target)
+        ch = incremental.incremental_changes(synced, source, self.tombstones(), run_at)
+        # The changed transactions feed the key check, the range choice and the write: compute them once.
+        changed = ch.changed.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+        ch = ch.with_changed(changed)
+        incremental.enforce_key(ch.rows)
+        if ch.touched is None or not same:
+            merged = ch.rows if ch.touched is None else incremental.replace_by_key(
+                synced.select(*cols), ch.rows, [ex.HEADER_KEY], batch_keys=ch.touched)
+            table.path = self.store.new_folder(name)
+            rows = table.write_all(merged)
         else:
-            ch = incremental.incremental_changes(target, source, self.tombstones(), run_at)
-            if ch.touched is None:
-                stored = table.write_all(ch.rows.select(*cols))
-            else:
-                # The changed transactions feed the range choice and the write: compute them once.
-                changed = ch.changed.persist(StorageLevel.MEMORY_AND_DISK)
-                ch = ch.with_changed(changed)
-                stored = table.replace(ch.touched, ch.rows.select(*cols))
-                changed.unpersist()
-        self.set_aside[f"{table.name}@{_stamp(run_at)}"] = ch.aside
-        return stored
+            rows = table.replace(ch.touched, ch.rows)
+        self._set_aside(name, ch.aside)
+        changed.unpersist()
+        return rows
 
     def weekly_replay(self, until: dt.datetime | None = None) -> DataFrame:
         """The scheduled weekly refresh replayed from the first run to ``until``.

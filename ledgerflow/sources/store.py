@@ -1,10 +1,12 @@
 """Stored tables: Parquet folders under one warehouse root.
 
-Parquet has no row-level DELETE or MERGE, so a table that changes is written
-whole to a new version folder and read back from there; a plan never
-overwrites the path it is reading. Append-only tables (the monthly history)
-add partitions to one folder and are read with schema merging, so columns
-added later appear and columns removed later stay.
+Parquet has no row-level DELETE or MERGE. A small table that changes is written whole to a new folder;
+the fact is partitioned by ranges of its id (``RangeTable``), and a refresh overwrites only the
+partitions that it touches. The monthly history gains partitions and is read with schema merging, so
+columns added later appear and columns removed later stay.
+
+Each run logs its start and, once all its tables are stored and checked, their locations
+(``TableStore.start_run``, ``finish_run``). Another process opens the same root and goes on from there.
 
 The root comes from the session's ``spark.checkpoint.dir`` (a shared folder on
 a cluster). Only a local session without that setting gets a private
@@ -14,15 +16,12 @@ temporary folder.
 from __future__ import annotations
 
 import datetime as dt
-import math
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-from ledgerflow.sources.extracts import FACT_KEY
 
 
 class KeyViolation(ValueError):
@@ -48,13 +47,25 @@ def storage_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def read_if_there(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was ever written there; any other failure is raised."""
+    try:
+        return reader.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 class TableStore:
-    """Named Parquet tables under ``root``; every rewrite goes to a new version folder."""
+    """Named Parquet tables under ``root``; every rewrite goes to a new folder."""
+
+    RUNS = "number long, run_at timestamp_ntz, finished boolean, tables map<string, string>"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._versions: dict[str, int] = {}
+        self._locations: dict[str, str] = {}
         self._appended: set[str] = set()
 
     @classmethod
@@ -66,28 +77,21 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def current_path(self, name: str) -> str | None:
-        if name in self._appended:
-            return f"{self.path(name)}/data"
-        version = self._versions.get(name)
-        return None if version is None else f"{self.path(name)}/v{version:05d}"
+    def new_folder(self, name: str) -> str:
+        return f"{self.path(name)}/{uuid.uuid4().hex[:12]}"
 
-    def exists(self, name: str) -> bool:
-        return self.current_path(name) is not None
+    def location(self, name: str) -> str:
+        """The folder with the current rows of ``name``."""
+        return self._locations[name]
 
-    def write(self, name: str, df: DataFrame, sort_by: list[str] | None = None,
-              partition_by: list[str] | None = None) -> DataFrame:
+    def write(self, name: str, df: DataFrame, sort_by: list[str] | None = None) -> DataFrame:
         """Writes ``df`` as the next version of ``name`` and returns the stored rows."""
-        version = self._versions.get(name, 0) + 1
-        target = f"{self.path(name)}/v{version:05d}"
+        target = self.new_folder(name)
         out = df
         if sort_by:
             out = out.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
-        writer = out.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
-        self._versions[name] = version
+        out.write.mode("errorifexists").parquet(target)
+        self._locations[name] = target
         return self.read(name)
 
     def rewrite(self, name: str, df: DataFrame, turn: int) -> DataFrame:
@@ -100,175 +104,119 @@ class TableStore:
         return self.spark.read.schema(df.schema).parquet(target)
 
     def append(self, name: str, df: DataFrame, partition_by: list[str]) -> DataFrame:
-        """Adds rows to an append-only table partitioned by ``partition_by``."""
-        df.write.mode("append").partitionBy(*partition_by).parquet(f"{self.path(name)}/data")
+        """Adds partitions to a table that only grows; other partitions stay as they are.
+
+        A run that is repeated after a failure writes the same partitions again.
+        """
+        target = self._locations.get(name) or f"{self.path(name)}/data"
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(target))
+        self._locations[name] = target
         self._appended.add(name)
         return self.read(name)
 
+    def adopt(self, name: str, location: str, appended: bool = False) -> DataFrame:
+        """Goes on with a table that an earlier run left at ``location``."""
+        self._locations[name] = location
+        if appended:
+            self._appended.add(name)
+        return self.read(name)
+
     def read(self, name: str) -> DataFrame:
-        path = self.current_path(name)
-        if path is None:
+        if name not in self._locations:
             raise KeyError(f"table {name} has not been written in this store")
         reader = self.spark.read
         if name in self._appended:
             reader = reader.option("mergeSchema", "true")
-        return reader.parquet(path)
+        return reader.parquet(self._locations[name])
 
-    def write_keyed(self, name: str, df: DataFrame, keys: list[str] = FACT_KEY) -> DataFrame:
-        """Writes a table stored in key order (range partitions sorted by key)."""
-        return self.write(name, df, sort_by=keys)
+    def _log(self, run_at: dt.datetime, finished: bool, tables: dict[str, str]) -> None:
+        last = self._last_entry()
+        row = (0 if last is None else last["number"] + 1, run_at, finished, tables)
+        self.spark.createDataFrame([row], self.RUNS).coalesce(1).write.mode("append").parquet(self.path("_runs"))
 
+    def _last_entry(self, finished: bool = False):
+        log = read_if_there(self.spark.read.schema(self.RUNS), self.path("_runs"))
+        if log is None:
+            return None
+        return (log.where("finished") if finished else log).orderBy(F.col("number").desc()).first()
 
-class RangeBucketedTable:
-    """A keyed table stored in fixed-width ranges of its leading integer key.
+    def start_run(self, run_at: dt.datetime) -> None:
+        """Notes that the run at ``run_at`` may change stored tables from now on."""
+        self._log(run_at, False, {})
 
-    Bucket ``b`` holds keys in [b * width, (b + 1) * width); the width is set
-    at the first write from the key range and a target bucket size. Each
-    bucket lives in its own folder, sorted by key; a manifest maps buckets to
-    their current folder. Replacing rows rewrites only the buckets of the
-    touched keys, so a refresh that changes recent transactions rewrites the
-    newest buckets, not the whole table. Buckets left empty leave the manifest.
+    def finish_run(self, run_at: dt.datetime, tables: dict[str, str]) -> None:
+        """Publishes the run's tables (name to location): they are what the next process finds."""
+        self._log(run_at, True, tables)
+
+    def last_run(self) -> tuple[dt.datetime, dict[str, str]] | None:
+        """Time and tables of the last finished run, or None."""
+        row = self._last_entry(finished=True)
+        return None if row is None else (row["run_at"], dict(row["tables"]))
+
+    def was_stopped(self) -> bool:
+        """Whether a run started after the last finished one and never finished itself."""
+        row = self._last_entry()
+        return row is not None and not row["finished"]
+
+
+class RangeTable:
+    """A keyed table in partitions of ``width`` consecutive ids.
+
+    Replacing the rows of some ids overwrites only the partitions that hold them, so a refresh that
+    changes recent transactions leaves the others alone. A partition that lost its last row keeps one
+    row without an id, which readers leave out: Spark overwrites no partition that gets no rows.
     """
 
-    BUCKET = "_bucket"
+    RANGE = "id_range"
 
-    def __init__(self, store: TableStore, name: str, key: str, sort_by: list[str],
-                 rows_per_bucket: int = 5_000_000):
-        self.store = store
-        self.name = name
+    def __init__(self, spark: SparkSession, path: str, key: str, sort_by: list[str], width: int):
+        self.spark = spark
+        self.path = path
         self.key = key
         self.sort_by = sort_by
-        self.rows_per_bucket = rows_per_bucket
-        self.width: int | None = None
-        self.manifest: dict[int, str] = {}
-        self.columns: list[str] = []
-        self.schema = None
-        self.last_written: list[int] = []
-
-    def copy(self, name: str | None = None) -> "RangeBucketedTable":
-        """Another table starting from this one's buckets (its own later versions)."""
-        other = RangeBucketedTable(self.store, name or self.name, self.key, self.sort_by, self.rows_per_bucket)
-        other.width, other.manifest, other.columns = self.width, dict(self.manifest), list(self.columns)
-        other.schema = self.schema
-        other._save_manifest()
-        return other
-
-    def bucket_of(self, col) -> "F.Column":
-        return F.floor(col / F.lit(self.width)).cast("long")
-
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
-        spark = self.store.spark
-        chosen = sorted(self.manifest) if buckets is None else sorted(b for b in buckets if b in self.manifest)
-        paths = [self.manifest[b] for b in chosen]
-        if not paths:
-            return spark.createDataFrame([], self.schema)
-        # All ranges share one schema: a schema change rewrites every range.
-        return spark.read.schema(self.schema).parquet(*paths).select(*self.columns)
-
-    def write_all(self, df: DataFrame) -> DataFrame:
-        """Writes every row (first load or a schema change), fixing the bucket width."""
-        if self.width is None:
-            stats = df.agg(F.min(self.key).alias("lo"), F.max(self.key).alias("hi"),
-                           F.count(F.lit(1)).alias("n")).first()
-            buckets = max(1, math.ceil(stats["n"] / self.rows_per_bucket))
-            span = 1 if stats["lo"] is None else stats["hi"] - stats["lo"] + 1
-            # Ids of later loads follow these, so a small first load must not make narrow ranges.
-            self.width = max(math.ceil(span / buckets), self.rows_per_bucket // 4, 1)
-        return self._write(df, replaced=None)
-
-    def replace(self, touched_keys: DataFrame, rows: DataFrame) -> DataFrame:
-        """Stored rows of ``touched_keys`` go and ``rows`` come in; only their buckets are rewritten.
-
-        Every key of ``rows`` must be among ``touched_keys``.
-        The touched buckets are a bounded set of integers (at most the number
-        of buckets), collected to pick the folders to read and replace.
-        """
-        keys = touched_keys.select(self.key).distinct()
-        buckets = sorted(
-            r[0] for r in keys.select(self.bucket_of(F.col(self.key)).alias("b")).distinct().collect()
-            if r[0] is not None
-        )
-        if not buckets:
-            return self.read()
-        kept = self.read(buckets).join(keys, self.key, "left_anti")
-        merged = kept.unionByName(rows.select(*self.columns))
-        return self._write(merged, replaced=buckets)
-
-    def _write(self, df: DataFrame, replaced: list[int] | None) -> DataFrame:
-        """Writes ``df`` into a new version folder, one sub-folder per bucket, in key order.
-
-        A full write range-partitions on the key (parallel, globally ordered);
-        replacing a few buckets writes each with one task, skipping the
-        sampling pass a range partitioning needs (buckets are bounded in size).
-        """
-        spark = self.store.spark
-        target = f"{self.store.path(self.name)}/v-{uuid.uuid4().hex[:12]}"
-        out = df.withColumn(self.BUCKET, self.bucket_of(F.col(self.key)))
-        if replaced is None:
-            out = out.repartitionByRange(*self.sort_by)
-        else:
-            out = out.repartition(self.BUCKET)
-        out = out.sortWithinPartitions(self.BUCKET, *self.sort_by)
-        out.write.mode("errorifexists").partitionBy(self.BUCKET).parquet(target)
-        # One pass over the written keys: which buckets exist, and whether the key holds. The declared
-        # schema lets an empty write read as no rows; any other failure to read is an error.
-        keys = StructType([f for f in df.schema.fields if f.name in self.sort_by] + [StructField(self.BUCKET, LongType())])
-        per_key = spark.read.schema(keys).parquet(target).groupBy(self.BUCKET, *self.sort_by).count()
-        any_null = F.lit(False)
-        for c in self.sort_by:
-            any_null = any_null | F.col(c).isNull()
-        row = per_key.agg(
-            F.collect_set(self.BUCKET).alias("buckets"),
-            F.coalesce(F.sum(F.when(any_null, F.col("count"))), F.lit(0)).alias("null_keys"),
-            F.count(F.when(F.col("count") > 1, F.lit(1))).alias("repeated_keys"),
-        ).first()
-        if row["null_keys"] or row["repeated_keys"]:
-            raise KeyViolation(f"{self.name}: {row['null_keys']} rows without a key, {row['repeated_keys']} repeated keys")
-        written = list(row["buckets"])
-        self.columns, self.schema = list(df.columns), df.schema
-        if replaced is None:
-            self.manifest = {}
-        for b in replaced or []:
-            self.manifest.pop(b, None)
-        for b in written:
-            self.manifest[b] = f"{target}/{self.BUCKET}={b}"
-        self.last_written = written
-        self._save_manifest()
+        self.width = width
+        self._schema = None
+
+    def range_of(self, key) -> "F.Column":
+        return F.floor(key / F.lit(self.width)).cast("long")
+
+    def read(self, ranges: list[int] | None = None) -> DataFrame | None:
+        """The stored rows, or those of some ranges; None if nothing was ever stored."""
+        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
+        rows = read_if_there(reader, self.path)
+        if rows is None:
+            return None
+        if ranges is not None:
+            rows = rows.where(F.col(self.RANGE).isin(ranges))
+        return rows.where(F.col(self.key).isNotNull()).drop(self.RANGE)
+
+    def write_all(self, rows: DataFrame) -> DataFrame:
+        """Stores every row of a new table, in key order."""
+        out = rows.withColumn(self.RANGE, self.range_of(F.col(self.key)))
+        out = out.repartitionByRange(*self.sort_by).sortWithinPartitions(self.RANGE, *self.sort_by)
+        out.write.mode("errorifexists").partitionBy(self.RANGE).parquet(self.path)
+        # An empty table has no file to read the columns from.
+        self._schema = out.schema
         return self.read()
 
-    # The manifest log: one small folder per completed write, newest sequence wins.
-    MANIFEST_SCHEMA = "seq long, bucket long, path string, width long, columns string"
-
-    def _save_manifest(self) -> None:
-        spark = self.store.spark
-        self.seq = getattr(self, "seq", 0) + 1
-        cols = ",".join(self.columns)
-        rows = [(self.seq, b, p, self.width, cols) for b, p in sorted(self.manifest.items())]
-        if not rows:
-            rows = [(self.seq, None, None, self.width, cols)]
-        target = f"{self.store.path(self.name)}/_manifests/m-{self.seq:08d}-{uuid.uuid4().hex[:8]}"
-        spark.createDataFrame(rows, self.MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(target)
+    def ranges(self, keys: DataFrame) -> list[int]:
+        """The ranges that hold ``keys``; there are as many as the table has partitions at most."""
+        found = keys.select(self.range_of(F.col(self.key)).alias("r")).where("r IS NOT NULL").distinct().collect()
+        return sorted(row[0] for row in found)
+
+    def replace(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        """Stored rows of ``keys`` go and ``rows``, whose ids are all among ``keys``, come in."""
+        ranges = self.ranges(keys)
+        if ranges:
+            kept = self.read(ranges).join(keys.select(self.key).distinct(), self.key, "left_anti")
+            self.replace_ranges(ranges, kept.unionByName(rows))
+        return self.read()
 
-    @classmethod
-    def open(cls, store: TableStore, name: str, key: str, sort_by: list[str],
-             rows_per_bucket: int = 5_000_000) -> "RangeBucketedTable":
-        """Reopens a table from its newest saved manifest (e.g. after a driver restart)."""
-        table = cls(store, name, key, sort_by, rows_per_bucket)
-        log = store.spark.read.schema(cls.MANIFEST_SCHEMA).option("recursiveFileLookup", "true").parquet(
-            f"{store.path(name)}/_manifests"
-        )
-        newest = log.agg(F.max("seq")).first()[0]
-        rows = log.filter(F.col("seq") == F.lit(newest)).collect()
-        table.seq = newest
-        table.width = rows[0]["width"]
-        table.columns = rows[0]["columns"].split(",")
-        table.manifest = {r["bucket"]: r["path"] for r in rows if r["bucket"] is not None}
-        if table.manifest:
-            table.schema = store.spark.read.parquet(*table.manifest.values()).select(*table.columns).schema
-        return table
-
-
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Exposes a result to SQL under ``name`` without storing it."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+    def replace_ranges(self, ranges: list[int], rows: DataFrame) -> None:
+        """Makes ``rows``, which may come from the table itself, all that the given ranges hold."""
+        marked = rows.withColumn(self.RANGE, self.range_of(F.col(self.key)))
+        empty = self.spark.createDataFrame([(r,) for r in ranges], f"{self.RANGE} long")
+        out = marked.unionByName(empty, allowMissingColumns=True)
+        (out.repartition(self.RANGE).sortWithinPartitions(self.RANGE, *self.sort_by)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(self.RANGE).parquet(self.path))

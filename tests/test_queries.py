@@ -7,6 +7,7 @@ scale carries the regular shape of the data.
 from __future__ import annotations
 
 import os
+import uuid
 
 import pytest
 
@@ -93,25 +94,29 @@ def test_refresh_rewrites_only_touched_id_ranges(spark, sf_small):
     from ledgerflow.config import Settings
     from ledgerflow.plans.warehouse import Warehouse
 
-    wh = Warehouse(spark, sf_small, Settings(fact_rows_per_bucket=300))
-    first = wh.fact_table(transactions.FIRST_RUN)
-    assert len(first.manifest) > 5
-    table = first.copy("refreshed")
+    wh = Warehouse(spark, sf_small, Settings(fact_ids_per_range=100))
+    table = wh.fact_table(transactions.FIRST_RUN)
+
+    def files() -> set[str]:
+        return set(spark.read.parquet(table.path).inputFiles())
+
+    first = files()
+    assert len(first) > 5
     got = wh.refresh_fact(table, wh.changed_source(transactions.NEXT_RUN), transactions.NEXT_RUN)
     assert_same_rows(got, sf_small, transactions.TRANSACTION_FACT_INCREMENTAL_LOAD_SQL)
-    kept = [b for b, path in table.manifest.items() if first.manifest.get(b) == path]
-    assert kept and len(kept) < len(first.manifest)
+    assert first & files() and first - files()
+    # Another process needs the location only.
+    again = Warehouse(spark, sf_small, Settings(fact_ids_per_range=100)).fact_at(table.path)
+    assert_same_rows(again.read(), sf_small, transactions.TRANSACTION_FACT_INCREMENTAL_LOAD_SQL)
 
 
-def test_fact_table_reopens_from_its_saved_manifest(spark, sf_small):
-    from ledgerflow.config import Settings
-    from ledgerflow.plans.warehouse import Warehouse
-    from ledgerflow.sources.extracts import FACT_KEY, HEADER_KEY
-    from ledgerflow.sources.store import RangeBucketedTable
-
-    wh = Warehouse(spark, sf_small, Settings(fact_rows_per_bucket=400))
-    table = wh.fact_table(transactions.FIRST_RUN).copy("reopened")
-    wh.refresh_fact(table, wh.changed_source(transactions.NEXT_RUN), transactions.NEXT_RUN)
-    again = RangeBucketedTable.open(wh.store, "reopened", HEADER_KEY, FACT_KEY)
-    assert again.manifest == table.manifest and again.width == table.width
-    assert_same_rows(again.read(), sf_small, transactions.TRANSACTION_FACT_INCREMENTAL_LOAD_SQL)
+def test_a_range_that_loses_its_last_row_is_empty(spark):
+    from ledgerflow.sources.store import RangeTable, storage_root
+
+    table = RangeTable(spark, f"{storage_root(spark)}/ranges-{uuid.uuid4().hex}", "id", ["id"], 10)
+    table.write_all(spark.createDataFrame([(1, "a"), (2, "b"), (15, "c"), (25, "d")], "id long, v string"))
+    gone = spark.createDataFrame([(15,), (2,)], "id long")
+    left = table.replace(gone, spark.createDataFrame([(2, "B")], "id long, v string"))
+    assert sorted(map(tuple, left.collect())) == [(1, "a"), (2, "B"), (25, "d")]
+    back = table.replace(gone, spark.createDataFrame([(15, "C")], "id long, v string"))
+    assert sorted(map(tuple, back.collect())) == [(1, "a"), (15, "C"), (25, "d")]
