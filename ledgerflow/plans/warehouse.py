@@ -24,7 +24,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
@@ -79,11 +79,13 @@ class Warehouse:
     """All tables of one warehouse build over the extracts in ``source_dir``."""
 
     def __init__(self, spark: SparkSession, source_dir: str, settings: Settings | None = None,
-                 store: TableStore | None = None):
+                 store: TableStore | None = None, extracts: dict[str, DataFrame] | None = None):
+        """``extracts`` gives extracts by name that are read in place of those in ``source_dir``."""
         self.spark = spark
         self.source_dir = source_dir
         self.settings = settings or Settings()
         self.store = store or TableStore.fresh(spark)
+        self.extracts = dict(extracts or {})
         self._memo: dict = {}
         self.set_aside: dict[str, DataFrame] = {}
 
@@ -97,7 +99,20 @@ class Warehouse:
         self._memo[key] = table
 
     def extract(self, name: str) -> DataFrame:
-        return ex.read_extract(self.spark, self.source_dir, name)
+        if name not in self.extracts:
+            self.extracts[name] = ex.read_extract(self.spark, self.source_dir, name)
+        return self.extracts[name]
+
+    def attrs(self, dim: str) -> list[str]:
+        """Attributes of a dimension: the known ones, then those that its extract has gained."""
+        spec = DIMENSIONS[dim]
+        known = [spec.key, *spec.attrs, ex.EXTRACTED_AT]
+        return [*spec.attrs, *ex.added_columns(self.extract(spec.extract), known)]
+
+    def item_attrs(self) -> list[str]:
+        """Attributes of the item dimension, those gained by items, categories and patterns included."""
+        return [*ITEM_DIM_ATTRS, *(c for dim in ("item", "item_category", "item_pattern")
+                                   for c in self.attrs(dim)[len(DIMENSIONS[dim].attrs):])]
 
     # ------------------------------------------------------------------
     # Tombstones and the transaction source
@@ -132,7 +147,7 @@ class Warehouse:
 
         def build():
             # The source feeds the key check, two writes and the range sampling: compute it once.
-            source = self.source_lines(at).select(*ex.FACT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+            source = self.source_lines(at).drop(ex.EXTRACTED_AT).persist(StorageLevel.MEMORY_AND_DISK)
             loadable, aside = incremental.split_loadable(source)
             incremental.enforce_key(loadable)
             name = f"transaction_fact_{_stamp(at)}"
@@ -164,12 +179,12 @@ class Warehouse:
 
         def since(day: dt.date | None) -> DataFrame:
             if day is None:
-                return self.source_lines(run_at).select(*ex.FACT_COLUMNS)
+                return self.source_lines(run_at).drop(ex.EXTRACTED_AT)
             ids = incremental.changed_candidates(headers, lines, day, run_at)
             return ex.source_lines_at(
                 headers.join(ids, ex.HEADER_KEY, "left_semi"), lines.join(ids, ex.HEADER_KEY, "left_semi"),
                 self.tombstones(), run_at,
-            ).select(*ex.FACT_COLUMNS)
+            ).drop(ex.EXTRACTED_AT)
 
         return since
 
@@ -284,7 +299,8 @@ class Warehouse:
         rows = many.filter(
             F.col(ex.LINE_KEY).isNotNull() & F.col("transaction_type").isin(list(self.settings.snapshot_types))
         )
-        return rows.select(labels[F.col("run_at")].alias("snapshot_date"), *ex.FACT_COLUMNS)
+        label = labels[F.col("run_at")].alias("snapshot_date")
+        return rows.select(label, *ex.added_columns(rows, ["run_at", ex.EXTRACTED_AT]))
 
     def monthly_history(self, until: dt.datetime | None = None) -> DataFrame:
         """Monthly snapshots appended by the schedule up to ``until``, partitioned by snapshot_date."""
@@ -296,7 +312,8 @@ class Warehouse:
             rows = self.snapshot_rows(due).repartition("snapshot_date", ex.HEADER_KEY).sortWithinPartitions(
                 "snapshot_date", *ex.FACT_KEY
             )
-            return self.store.append(self.monthly_table(until), rows, ["snapshot_date"]).select(*SNAPSHOT_COLUMNS)
+            stored = self.store.append(self.monthly_table(until), rows, ["snapshot_date"])
+            return stored.select(*SNAPSHOT_COLUMNS, *ex.added_columns(stored, SNAPSHOT_COLUMNS))
 
         return self._once(("monthly", until), build)
 
@@ -314,7 +331,7 @@ class Warehouse:
         spec = DIMENSIONS[dim]
 
         def build():
-            h = scd.scd2_from_extracts(self.extract(spec.extract), spec.key, list(spec.attrs), until)
+            h = scd.scd2_from_extracts(self.extract(spec.extract), spec.key, self.attrs(dim), until)
             return self.store.write(f"{dim}_history_{_stamp(until)}", h, sort_by=[spec.key, scd.VALID_FROM])
 
         return self._once(("history", dim, until), build)
@@ -340,12 +357,12 @@ class Warehouse:
             joined = temporal.temporal_join(
                 items,
                 "item_nsid",
-                list(DIMENSIONS["item"].attrs),
+                self.attrs("item"),
                 [
                     temporal.RightHistory(cats, "item_category_nsid", "item_category_nsid",
-                                          ["item_category", "item_sub_category"], "category_version_id"),
+                                          self.attrs("item_category"), "category_version_id"),
                     temporal.RightHistory(pats, "item_pattern_nsid", "item_pattern_nsid",
-                                          ["item_pattern"], "pattern_version_id"),
+                                          self.attrs("item_pattern"), "pattern_version_id"),
                 ],
                 left_version_alias="item_version_id",
             )
@@ -360,7 +377,7 @@ class Warehouse:
             return self._once(("dim", dim, until), lambda: self._dim_item(until))
         spec = DIMENSIONS[dim]
         return self._once(
-            ("dim", dim, until), lambda: scd.dual_view(self.history(dim, until), spec.key, list(spec.attrs))
+            ("dim", dim, until), lambda: scd.dual_view(self.history(dim, until), spec.key, self.attrs(dim))
         )
 
     def _dim_item(self, until: dt.datetime | None) -> DataFrame:
@@ -368,7 +385,7 @@ class Warehouse:
             "version_id",
             hash_key(key_part(F.col("item_nsid")), key_part(F.col("slice_from"), TimestampNTZType())),
         )
-        return scd.dual_view(slices, "item_nsid", ITEM_DIM_ATTRS, valid_from="slice_from", valid_to="slice_to")
+        return scd.dual_view(slices, "item_nsid", self.item_attrs(), valid_from="slice_from", valid_to="slice_to")
 
     def latest_per_bu_code(self, until: dt.datetime | None = None) -> DataFrame:
         """Per current BU code, the business unit last updated (ties: highest pk, then version)."""
@@ -425,17 +442,14 @@ class Warehouse:
 
         def build():
             s = self.settings
-            live = self.full_load(at).select(
-                F.lit(at).cast("timestamp_ntz").alias("snapshot_date"),
-                F.lit("live").alias("source_relation"),
-                *RECONCILE_COLUMNS,
-            )
-            frozen = self.monthly_history(at).select(
-                F.col("snapshot_date").cast("timestamp_ntz").alias("snapshot_date"),
-                F.lit("history").alias("source_relation"),
-                *RECONCILE_COLUMNS,
-            )
-            stacked = live.unionByName(frozen).filter(
+            def shaped(rows: DataFrame, snapshot: Column, relation: str) -> DataFrame:
+                return rows.select(snapshot.cast("timestamp_ntz").alias("snapshot_date"), F.lit(relation).alias("source_relation"),
+                                   *ex.added_columns(rows, ["snapshot_date", "loaded_at"]))
+
+            live = shaped(self.full_load(at), F.lit(at), "live")
+            frozen = shaped(self.monthly_history(at), F.col("snapshot_date"), "history")
+            added = ex.added_columns(live, ["snapshot_date", "source_relation", *RECONCILE_COLUMNS])
+            stacked = live.unionByName(frozen, allowMissingColumns=True).filter(
                 F.col("transaction_type").isin(list(s.fact_types))
                 & (F.col("transaction_date") >= F.lit(dt.datetime(s.fact_from_year, 1, 1)))
             )
@@ -445,7 +459,7 @@ class Warehouse:
                 F.dense_rank().over(Window.orderBy(F.col("snapshot_date").desc())).cast("long"),
             )
             ranked = stacked.join(F.broadcast(ranks), "snapshot_date")
-            bu_attrs = list(DIMENSIONS["business_unit"].attrs)
+            bu_attrs = self.attrs("business_unit")
             bu_cols = [f"hist_{a}" for a in bu_attrs] + [f"live_{a}" for a in bu_attrs]
             bu = self.dimension("business_unit", at)
             with_bu = scd.point_in_time_join(ranked, bu, "bu_nsid", "transaction_date", bu_cols)
@@ -460,7 +474,7 @@ class Warehouse:
             ).select(
                 "snapshot_date", "source_relation", "snapshot_date_order", *RECONCILE_COLUMNS, *bu_cols,
                 "fx_rate_original_to_usd", "fx_rate_original_to_dynamic", "dynamic_target_currency",
-                "usd_amount", "dynamic_amount", "pk_all_transactions_with_line",
+                "usd_amount", "dynamic_amount", "pk_all_transactions_with_line", *added,
             )
             return self.store.write(f"all_transactions_fact_{_stamp(at)}", out)
 
@@ -546,9 +560,9 @@ class Warehouse:
                             .alias(f"{type_prefix(t)}_{amount}_{p}_fiscal_year")
                         )
             # Dimensions are joined on the narrow rows; the measures are a final projection.
-            cust_attrs = list(DIMENSIONS["customer"].attrs)
+            cust_attrs = self.attrs("customer")
             cust_cols = [f"hist_{a}" for a in cust_attrs] + [f"live_{a}" for a in cust_attrs]
-            item_cols = [f"hist_{a}" for a in ITEM_DIM_ATTRS] + [f"live_{a}" for a in ITEM_DIM_ATTRS]
+            item_cols = [f"hist_{a}" for a in self.item_attrs()] + [f"live_{a}" for a in self.item_attrs()]
             with_cust = scd.point_in_time_join(
                 scoped, self.dimension("customer", at), "customer_nsid", "transaction_date", cust_cols
             )

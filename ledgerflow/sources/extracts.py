@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerflow.functions.keys import hash_key, key_part
 from ledgerflow.sources import schemas
@@ -34,12 +35,19 @@ def extract_path(source_dir: str, name: str) -> str:
 
 
 def read_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Reads one extract with its declared schema (the FX extract as it is)."""
-    reader = spark.read
-    schema = schemas.EXTRACTS.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(extract_path(source_dir, name))
+    """Reads one extract with its declared schema (the FX extract as it is), then any columns added since."""
+    path = extract_path(source_dir, name)
+    sent = spark.read.parquet(path)
+    declared = schemas.EXTRACTS.get(name)
+    if declared is None:
+        return sent
+    added = [f for f in sent.schema.fields if f.name not in declared.fieldNames()]
+    return spark.read.schema(StructType([*declared.fields, *added])).parquet(path)
+
+
+def added_columns(df: DataFrame, known: list[str]) -> list[str]:
+    """Columns of ``df`` that nothing names: attributes that the source has added."""
+    return [c for c in df.columns if c not in known]
 
 
 def extracted_until(df: DataFrame, at: dt.datetime | Column | None) -> DataFrame:
@@ -135,10 +143,11 @@ def join_header_lines(live: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def source_lines_at(headers: DataFrame, lines: DataFrame, tombstones: DataFrame, at: dt.datetime) -> DataFrame:
-    """Live transactions at ``at`` joined to their lines; FACT_COLUMNS plus ``extracted_at``."""
+    """Live transactions at ``at`` joined to their lines; FACT_COLUMNS, added columns and ``extracted_at``."""
     live = drop_deleted(latest_headers(headers, at), tombstones, F.lit(at.date()))
     joined = join_header_lines(live, extracted_until(lines, at))
-    return with_line_measures(joined, at).select(*FACT_COLUMNS, EXTRACTED_AT)
+    out = with_line_measures(joined, at)
+    return out.select(*FACT_COLUMNS, *added_columns(out, [*FACT_COLUMNS, EXTRACTED_AT]), EXTRACTED_AT)
 
 
 def with_fact_hash_keys(df: DataFrame) -> DataFrame:
@@ -182,7 +191,8 @@ def source_lines_at_many(headers: DataFrame, lines: DataFrame, tombstones: DataF
     # Lines are deduplicated before the join, which repeats each line once per run.
     distinct_lines = extracted_until(lines, max(run_times)).distinct()
     joined = live.join(distinct_lines, [HEADER_KEY, EXTRACTED_AT], "left")
-    return with_line_measures(joined, F.col(run_col)).select(run_col, *FACT_COLUMNS, EXTRACTED_AT)
+    out = with_line_measures(joined, F.col(run_col))
+    return out.select(run_col, *FACT_COLUMNS, *added_columns(out, [run_col, *FACT_COLUMNS, EXTRACTED_AT]), EXTRACTED_AT)
 
 
 def transaction_states(headers: DataFrame, lines: DataFrame, tombstones: DataFrame, until: dt.datetime) -> DataFrame:
