@@ -136,6 +136,21 @@ class FactChanges:
         return FactChanges(self.deleted, changed, self.marks)
 
 
+@dataclass
+class ReplayedChanges:
+    """What a replayed run does: its second mark, the transactions deleted, and the states that it loads."""
+
+    since: dt.date | None
+    deleted: int
+    doomed: DataFrame
+    changed: DataFrame
+
+    @property
+    def touched(self) -> DataFrame:
+        """Transactions whose stored rows go."""
+        return self.doomed.unionByName(self.changed.select(HEADER_KEY)).distinct()
+
+
 def incremental_changes(target: DataFrame | None, source: DataFrame | Callable[[dt.date | None], DataFrame],
                         tombstones: DataFrame, run_at: dt.datetime) -> FactChanges:
     """The changes of a refresh at ``run_at``.

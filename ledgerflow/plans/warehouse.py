@@ -219,58 +219,89 @@ class Warehouse:
         changed.unpersist()
         return rows
 
-    def weekly_replay(self, until: dt.datetime | None = None) -> DataFrame:
-        """The scheduled weekly refresh replayed from the first run to ``until``.
+    def extract_states(self, until: dt.datetime) -> tuple[DataFrame, DataFrame]:
+        """(every state that the extracts gave a transaction up to ``until``, the valid tombstones), both stored.
 
-        Every run follows the rule of ``operators.incremental`` and rewrites the stored fact once. All
-        states of the extracts are prepared beforehand, so a run reads those that are live and changed
-        since its mark. The next mark is observed while the fact is written.
+        Runs that are replayed read the states that are live, instead of all extracts again.
+        """
+        def build():
+            tombstones = self.store.write(f"tombstones_{_stamp(until)}", self.tombstones())
+            return self.store.write(f"transaction_states_{_stamp(until)}", ex.transaction_states(
+                self.extract("erp_transaction"), self.extract("erp_transaction_line"), tombstones, until)), tombstones
+
+        return self._once(("states", until), build)
+
+    def replayed_changes(self, fact: DataFrame, mark: dt.date, run: dt.datetime, until: dt.datetime) -> incremental.ReplayedChanges:
+        """What the refresh at ``run`` does to ``fact``, whose high-water mark is ``mark``; see ``extract_states``."""
+        states, tombstones = self.extract_states(until)
+        live = ex.live_at(states, F.lit(run).cast("timestamp_ntz"))
+        doomed = tombstones.filter(F.col("deleted_date").between(mark, run.date())).select(ex.HEADER_KEY).distinct()
+        deleted = fact.join(doomed, ex.HEADER_KEY, "left_semi").agg(F.count_distinct(ex.HEADER_KEY)).first()[0]
+        since = incremental.high_water_mark(fact.join(doomed, ex.HEADER_KEY, "left_anti")) if deleted else mark
+        changed = live if since is None else live.filter(F.col("_last_day") >= F.lit(since))
+        return incremental.ReplayedChanges(since, deleted, doomed, changed)
+
+    def weekly_runs(self, until: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+        """The scheduled weekly refresh replayed from the first run to ``until``: (the stored fact, a log of the runs).
+
+        Every run follows the rule of ``operators.incremental``, rewrites the stored fact once and stamps the
+        rows that it writes with its id. The next mark and the log's counts are observed during that write.
         """
         until = until or self.settings.run_at
 
         def build():
             name = f"weekly_fact_{_stamp(until)}"
-            tombstones = self.store.write(f"{name}_tombstones", self.tombstones())
-            deletion_days = {r[0] for r in tombstones.select("deleted_date").distinct().collect()}
-            states = self.store.write(f"{name}_states", ex.transaction_states(
-                self.extract("erp_transaction"), self.extract("erp_transaction_line"), tombstones, until))
-            fact, mark, selected = None, None, []
+            states, _ = self.extract_states(until)
+            fact, mark, size, runs = None, None, 0, []
             for turn, run in enumerate(self.settings.scheduled_runs(until)):
-                live = ex.live_at(states, F.lit(run).cast("timestamp_ntz"))
+                run_id = f"weekly-{_stamp(run)}"
                 if mark is None:
-                    since, rows = None, ex.fact_lines_of(live, run)
+                    since, deleted, kept = None, 0, None
+                    changed = ex.live_at(states, F.lit(run).cast("timestamp_ntz"))
                 else:
-                    doomed = tombstones.filter(F.col("deleted_date").between(mark, run.date())).select(ex.HEADER_KEY)
-                    since = mark
-                    if any(mark <= day <= run.date() for day in deletion_days):
-                        since = incremental.high_water_mark(fact.join(doomed, ex.HEADER_KEY, "left_anti"))
-                    changed = live if since is None else live.filter(F.col("_last_day") >= F.lit(since))
-                    rows = incremental.replace_by_key(
-                        fact, ex.fact_lines_of(changed, run), [ex.HEADER_KEY],
-                        batch_keys=doomed.unionByName(changed.select(ex.HEADER_KEY)))
-                selected.append((run, since))
-                newest = Observation()
+                    ch = self.replayed_changes(fact, mark, run, until)
+                    since, deleted, changed = ch.since, ch.deleted, ch.changed
+                    kept = fact.join(ch.touched, ex.HEADER_KEY, "left_anti")
+                rows = reshape.with_audit_columns(ex.fact_lines_of(changed, run), run, run_id)
+                rows = rows if kept is None else kept.unionByName(rows)
+                seen = Observation()
                 fact = self.store.rewrite(name, rows.observe(
-                    newest, *(F.max(F.unix_date(F.to_date(c))).alias(c) for c in ex.MODIFIED)), turn)
-                days = [d for d in newest.get.values() if d is not None]
+                    seen, F.count("*").alias("rows"), F.count_if(F.col("run_id") == run_id).alias("written"),
+                    *(F.max(F.unix_date(F.to_date(c))).alias(c) for c in ex.MODIFIED)), turn)
+                got = seen.get
+                runs.append((run, run_id, mark, since, deleted, size + got["written"] - got["rows"], got["written"], got["rows"]))
+                size = got["rows"]
+                days = [got[c] for c in ex.MODIFIED if got[c] is not None]
                 mark = dt.date(1970, 1, 1) + dt.timedelta(days=max(days)) if days else None
             found = incremental.key_violations(fact)
             if any(found.values()):
                 raise incremental.KeyViolation(f"{name}: {found}")
-            self.set_aside[name] = self.store.write(f"{name}_headers_without_lines", self._selected_without_lines(states, selected))
-            return fact
+            log_rows = self.spark.createDataFrame(runs, (
+                "run_at timestamp_ntz, run_id string, mark0 date, mark1 date, deleted_transactions long, "
+                "lines_removed long, lines_written long, fact_rows long"))
+            chosen = self._selected(states, runs)
+            self._set_aside(name, chosen.filter(F.col("lines").isNull()).select("run_at", ex.HEADER_KEY, ex.EXTRACTED_AT))
+            per_run = chosen.groupBy("run_at").agg(F.count("lines").alias("reloaded_transactions"),
+                                                   F.count_if(F.col("lines").isNull()).alias("headers_set_aside"))
+            surviving = fact.groupBy("run_id").agg(F.count("*").alias("surviving_rows"))
+            runs_log = log_rows.join(per_run, "run_at", "left").join(surviving, "run_id", "left").fillna(0)
+            return fact, self.store.write(f"{name}_log", runs_log)
 
         return self._once(("weekly", until), build)
 
+    def weekly_replay(self, until: dt.datetime | None = None) -> DataFrame:
+        """The fact as the scheduled weekly refreshes leave it at ``until``."""
+        return self.weekly_runs(until)[0].drop("run_id")
+
     @staticmethod
-    def _selected_without_lines(states: DataFrame, selected: list[tuple[dt.datetime, dt.date | None]]) -> DataFrame:
-        """Headers that a run selected though they have no lines, with ``run_at``; ``selected`` has each run's mark."""
-        runs = F.array(*(F.struct(F.lit(run).cast("timestamp_ntz").alias("run_at"), F.lit(since).cast("date").alias("since"))
-                         for run, since in selected))
-        bare = states.filter(F.col("lines").isNull()).select("*", F.explode(runs).alias("_run")).select("*", "_run.*")
-        return ex.live_at(bare, F.col("run_at")).filter(
-            F.col("since").isNull() | (F.col("_last_day") >= F.col("since"))
-        ).select("run_at", ex.HEADER_KEY, ex.EXTRACTED_AT)
+    def _selected(states: DataFrame, runs: list[tuple]) -> DataFrame:
+        """The states that each run selected, with ``run_at``; ``runs`` has a run's time first and its mark fourth."""
+        times = F.array(*(F.struct(F.lit(run[0]).cast("timestamp_ntz").alias("run_at"), F.lit(run[3]).cast("date").alias("since"))
+                          for run in runs))
+        chosen = F.filter(times, lambda r: (r["run_at"] >= F.col(ex.EXTRACTED_AT))
+                          & (r["since"].isNull() | (F.col("_last_day") >= r["since"])))
+        each = states.select("*", F.explode(chosen).alias("_run")).select("*", "_run.run_at")
+        return ex.live_at(each, F.col("run_at"))
 
     # ------------------------------------------------------------------
     # Monthly history (append-only)
