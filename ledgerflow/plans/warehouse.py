@@ -98,6 +98,11 @@ class Warehouse:
         """Uses an already stored table (e.g. one refreshed incrementally) in place of building it."""
         self._memo[key] = table
 
+    @staticmethod
+    def table_name(name: str, at: dt.datetime | None) -> str:
+        """What a store calls the table ``name`` as of ``at``."""
+        return f"{name}_{_stamp(at)}"
+
     def extract(self, name: str) -> DataFrame:
         if name not in self.extracts:
             self.extracts[name] = ex.read_extract(self.spark, self.source_dir, name)
@@ -601,7 +606,7 @@ class Warehouse:
                 with_cust, self.dimension("item", at), "item_nsid", "transaction_date", item_cols
             )
             measured = with_item.select("*", *measures).drop(*flag_cols)
-            return self.store.write(f"sales_dataset_{_stamp(at)}", measured)
+            return self.store.write(f"sales_pipeline_{_stamp(at)}", measured)
 
         return self._once(("sales", at), build)
 
@@ -622,7 +627,7 @@ class Warehouse:
             sales = self.sales_dataset(at)
             budget = self.budget_for_union(at)
             stacked = sales.unionByName(budget, allowMissingColumns=True)
-            return self.store.write(f"monitoring_dataset_{_stamp(at)}", reshape.zero_fill_numeric(stacked, sales))
+            return self.store.write(f"pipeline_monitoring_{_stamp(at)}", reshape.zero_fill_numeric(stacked, sales))
 
         return self._once(("monitoring", at), build)
 
