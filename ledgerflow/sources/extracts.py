@@ -66,7 +66,7 @@ DAY_FIRST = "dd/MM/yyyy"
 DAY_FIRST_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 
 
-def _parsed_deleted_date() -> Column:
+def parsed_deleted_date() -> Column:
     text = F.col("deleted_date")
     parsed = F.try_to_date(text, DAY_FIRST)
     # Exact shape and a round trip: rejects ISO dates, padding and impossible days.
@@ -81,7 +81,7 @@ def stage_deleted_records(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     transaction deleted on two dates keeps both. Quarantined rows are the
     invalid ones, unchanged.
     """
-    marked = raw.withColumn("_parsed", _parsed_deleted_date())
+    marked = raw.withColumn("_parsed", parsed_deleted_date())
     valid = (
         marked.filter(F.col("_parsed").isNotNull())
         .select(F.col(HEADER_KEY), F.col("_parsed").alias("deleted_date"))

@@ -1,8 +1,6 @@
 """Structured Streaming versions of the repeated warehouse loads.
 
-Extracts arrive as files; each micro-batch is folded into a stored table with
-``foreachBatch``. Progress is checkpointed by Spark, and every applied batch
-is recorded in a small append-only commit log next to the target, so a batch
-replayed after a failure is recognised and skipped: the target changes once
-per batch id, and rerunning a stopped query resumes where it left off.
+Extracts arrive as files; each micro-batch is folded into stored tables with ``foreachBatch``. Spark
+checkpoints what was read, and a small log beside the target says which extracts have been applied, so
+a batch repeated after a failure changes nothing and a stopped query resumes where it left off.
 """
