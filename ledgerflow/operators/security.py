@@ -25,8 +25,8 @@ RULE_COLUMNS = ["user_email", "authorized_bu_code", "authorized_customer_name",
 GRANT_COLUMNS = ["user_email", "bu_code", "customer_name", "item_type"]
 
 
-def normalize_grants(rules: DataFrame) -> DataFrame:
-    """One row per distinct (user, BU, customer, item type) granted by the rules.
+def normalize_grants(rules: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per distinct (user, BU, customer, item type) granted by the rules, with their columns ``keep``.
 
     Each list is split and trimmed; a rule grants the product of its own lists
     only. A NULL list voids its rule; empty elements are dropped.
@@ -37,18 +37,21 @@ def normalize_grants(rules: DataFrame) -> DataFrame:
             F.explode(split_trim(F.col("authorized_bu_code"))).alias("bu_code"),
             "authorized_customer_name",
             "authorized_item_type",
+            *keep,
         )
         .select(
             "user_email",
             "bu_code",
             F.explode(split_trim(F.col("authorized_customer_name"))).alias("customer_name"),
             "authorized_item_type",
+            *keep,
         )
         .select(
             "user_email",
             "bu_code",
             "customer_name",
             F.explode(split_trim(F.col("authorized_item_type"))).alias("item_type"),
+            *keep,
         )
         .distinct()
     )

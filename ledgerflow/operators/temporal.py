@@ -92,7 +92,6 @@ def temporal_join(left: DataFrame, key: str, left_fields: list[str], rights: lis
             *[F.col(c) for c in r.fields],
             F.col(r.version_id).alias(r.version_alias),
         )
-        rd = rd
         cond = (
             (F.col(r.left_on) == F.col("_rk"))
             & (F.col("_rfrom") < F.col("_slice_to"))
@@ -115,3 +114,18 @@ def temporal_join(left: DataFrame, key: str, left_fields: list[str], rights: lis
         *right_versions,
         "version_number",
     )
+
+
+def merged_periods(periods: DataFrame, by: list[str], valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
+    """Periods of equal ``by`` that overlap or touch become one; a NULL end is open.
+
+    In order of their starts, a period opens a new one where it begins after everything before it has ended.
+    """
+    end = F.coalesce(F.col(valid_to), open_end())
+    order = Window.partitionBy(*by).orderBy(valid_from, end)
+    ended = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = (ended.isNull() | (F.col(valid_from) > ended)).cast("int")
+    grouped = (periods.withColumn("_opens", opens)
+               .withColumn("_period", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+               .groupBy(*by, "_period").agg(F.min(valid_from).alias(valid_from), F.max(end).alias("_end")))
+    return grouped.select(*by, valid_from, F.when(F.col("_end") != open_end(), F.col("_end")).alias(valid_to))

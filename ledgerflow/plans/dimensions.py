@@ -6,13 +6,14 @@ Every query takes ``(spark, source_dir)``: the folder holding the extracts.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.keys import text_part_sql
-from ledgerflow.operators import scd, security
-from ledgerflow.plans.warehouse import DIMENSIONS, Warehouse
+from ledgerflow.operators import quality, scd, security, temporal
+from ledgerflow.plans.warehouse import DIMENSIONS, ITEM_DIM_ATTRS, Warehouse
 
 # Instant of the access-rule lookback example.
 GRANTS_AS_OF = dt.datetime(2024, 3, 1)
@@ -114,6 +115,32 @@ def grants_as_of(spark: SparkSession, source_dir: str, at: dt.datetime = GRANTS_
     return security.normalize_grants(rules)
 
 
+def access_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every full period in which a user could see a BU, customer and item type, whatever rules granted it."""
+    versions = Warehouse(spark, source_dir).rule_history()
+    grants = security.normalize_grants(versions, keep=("valid_from", "valid_to"))
+    return temporal.merged_periods(grants, security.GRANT_COLUMNS).withColumnsRenamed(
+        {"valid_from": "access_from", "valid_to": "access_to"})
+
+
+# Texts that budgets and access rules match on.
+MATCHED_TEXTS = {"business_unit": "bu_code", "customer": "customer_name"}
+
+
+def dimension_inconsistencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current business units, customers and items with missing attributes, or with texts that others share or nearly share."""
+    wh = Warehouse(spark, source_dir)
+    found = []
+    for dim in ("business_unit", "customer", "item"):
+        attrs = wh.item_attrs() if dim == "item" else wh.attrs(dim)
+        current = wh.dimension(dim).where("valid_to IS NULL").select("pk", *(F.col(f"live_{a}").alias(a) for a in attrs))
+        issues = quality.missing_attributes(current, "pk", attrs)
+        if dim in MATCHED_TEXTS:
+            issues = issues.unionByName(quality.unreliable_texts(current, "pk", MATCHED_TEXTS[dim]))
+        found.append(issues.select(F.lit(dim).alias("dimension"), "pk", "attribute", "issue", "value"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def number_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each user's current access rules numbered in a stable order."""
     return security.number_rules(Warehouse(spark, source_dir).current_rules())
@@ -351,3 +378,38 @@ LEFT JOIN ({DIM_CUSTOMER_SQL}) d
 
 
 POINT_IN_TIME_CLOSED_BOUNDS_SQL = _closed_bounds_sql()
+
+
+# Periods as the moments at which access begins and ends, which needs no comparison of periods with each other.
+ACCESS_PERIODS_SQL = f"""
+WITH v AS (SELECT *, coalesce(valid_to, TIMESTAMP '9999-12-31') AS until FROM ({ACCESS_RULE_HISTORY_SQL})),
+g AS (SELECT user_email, trim(b) AS bu_code, trim(c) AS customer_name, trim(i) AS item_type, valid_from, until
+      FROM v, unnest(string_split(authorized_bu_code, ',')) x(b), unnest(string_split(authorized_customer_name, ',')) y(c),
+           unnest(string_split(authorized_item_type, ',')) z(i) WHERE trim(b) <> '' AND trim(c) <> '' AND trim(i) <> ''),
+e AS (SELECT user_email, bu_code, customer_name, item_type, t, sum(d) AS d
+      FROM (SELECT *, valid_from AS t, 1 AS d FROM g UNION ALL SELECT *, until, -1 FROM g) GROUP BY ALL),
+n AS (SELECT *, sum(d) OVER w AS granted, coalesce(sum(d) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+      FROM e WINDOW w AS (PARTITION BY user_email, bu_code, customer_name, item_type ORDER BY t)),
+s AS (SELECT *, lead(t) OVER (PARTITION BY user_email, bu_code, customer_name, item_type ORDER BY t) AS ends
+      FROM n WHERE (granted = 0) <> (before = 0))
+SELECT user_email, bu_code, customer_name, item_type, t AS access_from,
+       CASE WHEN ends < TIMESTAMP '9999-12-31' THEN ends END AS access_to
+FROM s WHERE granted > 0
+"""
+
+
+def _inconsistencies_sql() -> str:
+    parts = []
+    for dim, sql, attrs in (("business_unit", DIM_BUSINESS_UNIT_SQL, list(DIMENSIONS["business_unit"].attrs)),
+                            ("customer", DIM_CUSTOMER_SQL, list(DIMENSIONS["customer"].attrs)), ("item", DIM_ITEM_SQL, ITEM_DIM_ATTRS)):
+        now = f"(SELECT * FROM ({sql}) WHERE valid_to IS NULL)"
+        parts += [f"SELECT '{dim}' AS dimension, pk, '{a}' AS attribute, 'missing' AS issue, NULL AS value FROM {now} WHERE live_{a} IS NULL"
+                  for a in attrs]
+        if text := MATCHED_TEXTS.get(dim):
+            same, alike = f"a.live_{text} = b.live_{text}", f"lower(trim(a.live_{text}, ' ')) = lower(trim(b.live_{text}, ' '))"
+            parts += [f"SELECT DISTINCT '{dim}', a.pk, '{text}', '{issue}', a.live_{text} FROM {now} a JOIN {now} b ON a.pk <> b.pk AND {on}"
+                      for issue, on in (("shared", same), ("variant", f"{alike} AND NOT {same}"))]
+    return " UNION ALL ".join(parts)
+
+
+DIMENSION_INCONSISTENCIES_SQL = _inconsistencies_sql()

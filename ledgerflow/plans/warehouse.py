@@ -472,49 +472,56 @@ class Warehouse:
     # Facts and datasets
     # ------------------------------------------------------------------
 
-    def all_transactions_fact(self, at: dt.datetime | None = None) -> DataFrame:
-        """Live and frozen lines in scope, ranked, with the BU valid at the transaction date and rates."""
+    def _in_scope(self, rows: DataFrame, snapshot: Column, relation: str) -> DataFrame:
+        """Fact rows of the kept types and years, labelled with their snapshot and whether it is live or frozen."""
+        kept = rows.filter(F.col("transaction_type").isin(list(self.settings.fact_types))
+                           & (F.col("transaction_date") >= F.lit(dt.datetime(self.settings.fact_from_year, 1, 1))))
+        return kept.select(snapshot.cast("timestamp_ntz").alias("snapshot_date"), F.lit(relation).alias("source_relation"),
+                           *ex.added_columns(rows, ["snapshot_date", "loaded_at"]))
+
+    def _converted(self, ranked: DataFrame, at: dt.datetime) -> DataFrame:
+        """Adds the BU valid at the transaction date, the rates and the converted amounts."""
+        known = ["snapshot_date", "source_relation", "snapshot_date_order", *RECONCILE_COLUMNS]
+        added = ex.added_columns(ranked, known)
+        bu_attrs = self.attrs("business_unit")
+        bu_cols = [f"hist_{a}" for a in bu_attrs] + [f"live_{a}" for a in bu_attrs]
+        with_bu = scd.point_in_time_join(ranked, self.dimension("business_unit", at), "bu_nsid", "transaction_date", bu_cols)
+        rated = self._with_rates(with_bu, "hist_bu_currency", F.col("transaction_date"))
+        converted = fx.convert_amounts(
+            rated, "bu_amount", "fx_rate_original_to_usd", "fx_rate_original_to_dynamic",
+            "usd_amount", "dynamic_amount",
+        ).withColumn("dynamic_target_currency", F.lit(self.settings.dynamic_currency))
+        return converted.withColumn(
+            "pk_all_transactions_with_line",
+            surrogate_key(converted, ["transaction_nsid", "transaction_line_nsid", "snapshot_date"]),
+        ).select(
+            *known, *bu_cols, "fx_rate_original_to_usd", "fx_rate_original_to_dynamic", "dynamic_target_currency",
+            "usd_amount", "dynamic_amount", "pk_all_transactions_with_line", *added,
+        )
+
+    def live_transactions(self, at: dt.datetime | None = None) -> DataFrame:
+        """The live rows of ``all_transactions_fact`` alone, computed without any monthly snapshot."""
         at = at or self.settings.run_at
+        live = self._in_scope(self.full_load(at), F.lit(at), "live")
+        return self._converted(live.withColumn("snapshot_date_order", F.lit(1).cast("long")), at)
 
-        def build():
-            s = self.settings
-            def shaped(rows: DataFrame, snapshot: Column, relation: str) -> DataFrame:
-                return rows.select(snapshot.cast("timestamp_ntz").alias("snapshot_date"), F.lit(relation).alias("source_relation"),
-                                   *ex.added_columns(rows, ["snapshot_date", "loaded_at"]))
-
-            live = shaped(self.full_load(at), F.lit(at), "live")
-            frozen = shaped(self.monthly_history(at), F.col("snapshot_date"), "history")
-            added = ex.added_columns(live, ["snapshot_date", "source_relation", *RECONCILE_COLUMNS])
-            stacked = live.unionByName(frozen, allowMissingColumns=True).filter(
-                F.col("transaction_type").isin(list(s.fact_types))
-                & (F.col("transaction_date") >= F.lit(dt.datetime(s.fact_from_year, 1, 1)))
-            )
-            # Dense rank on the distinct snapshot dates (a handful), joined back.
-            ranks = stacked.select("snapshot_date").distinct().withColumn(
-                "snapshot_date_order",
-                F.dense_rank().over(Window.orderBy(F.col("snapshot_date").desc())).cast("long"),
-            )
-            ranked = stacked.join(F.broadcast(ranks), "snapshot_date")
-            bu_attrs = self.attrs("business_unit")
-            bu_cols = [f"hist_{a}" for a in bu_attrs] + [f"live_{a}" for a in bu_attrs]
-            bu = self.dimension("business_unit", at)
-            with_bu = scd.point_in_time_join(ranked, bu, "bu_nsid", "transaction_date", bu_cols)
-            rated = self._with_rates(with_bu, "hist_bu_currency", F.col("transaction_date"))
-            converted = fx.convert_amounts(
-                rated, "bu_amount", "fx_rate_original_to_usd", "fx_rate_original_to_dynamic",
-                "usd_amount", "dynamic_amount",
-            ).withColumn("dynamic_target_currency", F.lit(s.dynamic_currency))
-            out = converted.withColumn(
-                "pk_all_transactions_with_line",
-                surrogate_key(converted, ["transaction_nsid", "transaction_line_nsid", "snapshot_date"]),
-            ).select(
-                "snapshot_date", "source_relation", "snapshot_date_order", *RECONCILE_COLUMNS, *bu_cols,
-                "fx_rate_original_to_usd", "fx_rate_original_to_dynamic", "dynamic_target_currency",
-                "usd_amount", "dynamic_amount", "pk_all_transactions_with_line", *added,
-            )
-            return self.store.write(f"all_transactions_fact_{_stamp(at)}", out)
+    def snapshots(self, at: dt.datetime | None = None) -> DataFrame:
+        """Live and frozen lines in scope, ranked, with the BU valid at the transaction date and rates; not stored."""
+        at = at or self.settings.run_at
+        live = self._in_scope(self.full_load(at), F.lit(at), "live")
+        frozen = self._in_scope(self.monthly_history(at), F.col("snapshot_date"), "history")
+        stacked = live.unionByName(frozen, allowMissingColumns=True)
+        # Dense rank on the distinct snapshot dates (a handful), joined back.
+        ranks = stacked.select("snapshot_date").distinct().withColumn(
+            "snapshot_date_order",
+            F.dense_rank().over(Window.orderBy(F.col("snapshot_date").desc())).cast("long"),
+        )
+        return self._converted(stacked.join(F.broadcast(ranks), "snapshot_date"), at)
 
-        return self._once(("all_tx", at), build)
+    def all_transactions_fact(self, at: dt.datetime | None = None) -> DataFrame:
+        """The stored table of ``snapshots``."""
+        at = at or self.settings.run_at
+        return self._once(("all_tx", at), lambda: self.store.write(f"all_transactions_fact_{_stamp(at)}", self.snapshots(at)))
 
     def budget_for_union(self, at: dt.datetime | None = None) -> DataFrame:
         """Budget rows shaped like fact rows, with a BU found by code and converted amounts."""
@@ -560,55 +567,49 @@ class Warehouse:
         s = self.settings
         return dates.dim_date(self.spark, s.run_date, s.calendar_start, s.calendar_years_ahead, s.fiscal_start_month)
 
-    def sales_dataset(self, at: dt.datetime | None = None) -> DataFrame:
-        """Invoices and open documents with fiscal measures, customer and item attributes."""
+    def sales_rows(self, fact: DataFrame, at: dt.datetime | None = None, attributes: bool = True) -> DataFrame:
+        """Invoices and open documents of ``fact`` with fiscal measures and, if wanted, customer and item attributes."""
         at = at or self.settings.run_at
-
-        def build():
-            s = self.settings.with_run(at)
-            fact = self.all_transactions_fact(at)
-            scoped = fact.filter(self._sales_scope(s))
-            calc = F.when(
-                F.col("transaction_type").isin(list(s.forecast_types)), F.col("expected_delivery_date")
-            ).otherwise(F.to_date("transaction_date"))
-            scoped = scoped.withColumn("calculation_date", calc)
-            # Period flags are computed once per row, then every measure reads them.
-            flag_cols = {
-                f"_in_{p}": dates.fiscal_period_flag(F.col("calculation_date"), s.run_date, s.fiscal_start_month,
-                                                     off, s.calendar_start, s.calendar_years_ahead)
-                for p, off in dates.FISCAL_PERIODS.items()
-            }
-            scoped = scoped.withColumns(flag_cols)
-            flags = {p: F.col(f"_in_{p}") for p in dates.FISCAL_PERIODS}
-            measures = []
-            for amount in AMOUNTS:
+        s = self.settings.with_run(at)
+        calc = F.when(
+            F.col("transaction_type").isin(list(s.forecast_types)), F.col("expected_delivery_date")
+        ).otherwise(F.to_date("transaction_date"))
+        rows = fact.filter(self._sales_scope(s)).withColumn("calculation_date", calc)
+        # Period flags are computed once per row, then every measure reads them.
+        flag_cols = {
+            f"_in_{p}": dates.fiscal_period_flag(F.col("calculation_date"), s.run_date, s.fiscal_start_month,
+                                                 off, s.calendar_start, s.calendar_years_ahead)
+            for p, off in dates.FISCAL_PERIODS.items()
+        }
+        rows = rows.withColumns(flag_cols)
+        flags = {p: F.col(f"_in_{p}") for p in dates.FISCAL_PERIODS}
+        measures = []
+        for amount in AMOUNTS:
+            for p, flag in flags.items():
+                measures.append(
+                    F.when(flag == 1, F.col(amount)).otherwise(F.lit(0.0)).cast("double")
+                    .alias(f"total_{amount}_{p}_fiscal_year")
+                )
+        for amount in AMOUNTS:
+            for t in s.sales_types:
                 for p, flag in flags.items():
+                    hit = (flag == 1) & (F.col("transaction_type") == F.lit(t))
                     measures.append(
-                        F.when(flag == 1, F.col(amount)).otherwise(F.lit(0.0)).cast("double")
-                        .alias(f"total_{amount}_{p}_fiscal_year")
+                        F.when(hit, F.col(amount)).otherwise(F.lit(0.0)).cast("double")
+                        .alias(f"{type_prefix(t)}_{amount}_{p}_fiscal_year")
                     )
-            for amount in AMOUNTS:
-                for t in s.sales_types:
-                    for p, flag in flags.items():
-                        hit = (flag == 1) & (F.col("transaction_type") == F.lit(t))
-                        measures.append(
-                            F.when(hit, F.col(amount)).otherwise(F.lit(0.0)).cast("double")
-                            .alias(f"{type_prefix(t)}_{amount}_{p}_fiscal_year")
-                        )
-            # Dimensions are joined on the narrow rows; the measures are a final projection.
-            cust_attrs = self.attrs("customer")
-            cust_cols = [f"hist_{a}" for a in cust_attrs] + [f"live_{a}" for a in cust_attrs]
-            item_cols = [f"hist_{a}" for a in self.item_attrs()] + [f"live_{a}" for a in self.item_attrs()]
-            with_cust = scd.point_in_time_join(
-                scoped, self.dimension("customer", at), "customer_nsid", "transaction_date", cust_cols
-            )
-            with_item = scd.point_in_time_join(
-                with_cust, self.dimension("item", at), "item_nsid", "transaction_date", item_cols
-            )
-            measured = with_item.select("*", *measures).drop(*flag_cols)
-            return self.store.write(f"sales_pipeline_{_stamp(at)}", measured)
+        # Dimensions are joined on the narrow rows; the measures are a final projection.
+        if attributes:
+            for dim, key, attrs in (("customer", "customer_nsid", self.attrs("customer")), ("item", "item_nsid", self.item_attrs())):
+                wanted = [f"hist_{a}" for a in attrs] + [f"live_{a}" for a in attrs]
+                rows = scd.point_in_time_join(rows, self.dimension(dim, at), key, "transaction_date", wanted)
+        return rows.select("*", *measures).drop(*flag_cols)
 
-        return self._once(("sales", at), build)
+    def sales_dataset(self, at: dt.datetime | None = None) -> DataFrame:
+        """The stored table of all sales rows, live and frozen, with their attributes."""
+        at = at or self.settings.run_at
+        return self._once(("sales", at), lambda: self.store.write(
+            f"sales_pipeline_{_stamp(at)}", self.sales_rows(self.all_transactions_fact(at), at)))
 
     def _sales_scope(self, s: Settings):
         in_types = F.col("transaction_type").isin(list(s.sales_types))

@@ -1,27 +1,36 @@
 """Staged flat files: headed, ``;``-separated text with day-first dates.
 
-Commas are data (names such as "Acme, Inc."), so the separator is ``;``.
-Files are read with a declared schema and FAILFAST, so a malformed row stops
-the load instead of turning silently into NULLs.
+Commas are data (names such as "Acme, Inc."), so the separator is ``;``. A text that holds separators,
+quotes or line breaks is quoted, with quotes inside it doubled; backslashes are plain characters. Files
+are read with a declared schema and FAILFAST, so a line that doesn't fit it stops the load instead of
+turning silently into NULLs. An empty number or date is NULL, an empty text stays an empty text.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 DAY_FIRST_DATE = "dd/MM/yyyy"
 DAY_FIRST_TIMESTAMP = "dd/MM/yyyy[ HH:mm:ss]"
 
 
 def read_staging(spark: SparkSession, path: str, schema: StructType, sep: str = ";") -> DataFrame:
-    """Reads a staged file (or folder of files) with ``schema``."""
-    return (
+    """Reads a staged file (or folder of files) with ``schema``. One file is read by one task, as quoted line breaks need."""
+    rows = (
         spark.read.schema(schema)
         .option("header", "true")
         .option("sep", sep)
         .option("dateFormat", DAY_FIRST_DATE)
         .option("timestampNTZFormat", DAY_FIRST_TIMESTAMP)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", "true")
+        .option("lineSep", "\n")
+        .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    texts = {f.name for f in schema.fields if isinstance(f.dataType, StringType)}
+    return rows.select(*(F.coalesce(c, F.lit("")).alias(c) if c in texts else c for c in rows.columns))

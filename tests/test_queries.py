@@ -36,6 +36,8 @@ CASES = [
     (dimensions.latest_per_bu_code, dimensions.LATEST_PER_BU_CODE_SQL),
     (dimensions.normalize_grants, dimensions.NORMALIZE_GRANTS_SQL),
     (dimensions.grants_as_of, dimensions.GRANTS_AS_OF_SQL),
+    (dimensions.access_periods, dimensions.ACCESS_PERIODS_SQL),
+    (dimensions.dimension_inconsistencies, dimensions.DIMENSION_INCONSISTENCIES_SQL),
     (dimensions.number_rules, dimensions.NUMBER_RULES_SQL),
     (dimensions.max_rules_per_user, dimensions.MAX_RULES_PER_USER_SQL),
     (dimensions.point_in_time_closed_bounds, dimensions.POINT_IN_TIME_CLOSED_BOUNDS_SQL),
