@@ -7,6 +7,7 @@ import datetime as dt
 import numpy as np
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from ledgerflow.operators import quality, segments, temporal
 from ledgerflow.sources import schemas
@@ -58,9 +59,9 @@ def test_staged_text_survives_unchanged(spark, tmp_path):
         ["2024", "V1", "2024-02-03", 'a;"b"\\\r\nc\nd', "0012", " EUR ", "12.50"]]
 
 
-@pytest.mark.parametrize("line", ["x;V1;01/02/2024;a;b;EUR;1", "2024;V1;2024-02-01;a;b;EUR;1", "2024;V1;01/02/2024;a;b;EUR;1,5", "2024;V1;01/02/2024;a"])
+@pytest.mark.parametrize("line", ["x;V1;01/02/2024;a;b;EUR;1", "2024;V1;2024-02-01;a;b;EUR;1", "2024;V1;01/02/2024;a;b;EUR;1,5", "2024;V1;01/02/2024;a;b;EUR;1.234", "2024;V1;01/02/2024;a"])
 def test_a_line_of_another_type_stops_the_load(spark, tmp_path, line):
     path = tmp_path / "budget.csv"
     path.write_text(";".join(schemas.SALES_BUDGET.fieldNames()) + "\n" + line + "\n")
-    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+    with pytest.raises((Py4JJavaError, PySparkException), match="MALFORMED_RECORD|is not a decimal"):
         read_staging(spark, str(path), schemas.SALES_BUDGET).collect()
