@@ -125,7 +125,7 @@ def _stretches(window: int):
 
 
 def _windows(window: int):
-    """Hashes of the windows of given stretches of each text."""
+    """Hashes of the windows of given stretches of each text, one row for each stretch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, stop, data, offsets in blocks(batch.column(1)):
@@ -137,10 +137,10 @@ def _windows(window: int):
                 start, count = (asked.field(c).to_numpy().astype(np.int64) for c in ("start", "windows"))
                 at = ragged(start + first[doc], count)
                 ids = batch.column(0).slice(row).to_numpy()
+                ends = np.concatenate([[0], np.cumsum(count)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(slice_hashes(words, at, at + window).view(np.int64)),
-                     pa.array(ids[np.repeat(doc, count)]), pa.array(ragged(start, count).astype(np.int32)),
-                     pa.array(np.repeat(asked.field("times").to_numpy(), count))],
+                    [pa.ListArray.from_arrays(pa.array(ends), pa.array(slice_hashes(words, at, at + window).view(np.int64))),
+                     pa.array(ids[doc]), pa.array(start.astype(np.int32)), asked.field("times")],
                     ["whole", "doc_id", "start", "times"])
     return run
 
@@ -199,9 +199,11 @@ def repeated_stretches(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
     asked = (spells.join(mixed, "anchor").select("one.*", F.col("n").alias("times"))
              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "times")).alias("asked")))
     windows = stored(docs.select("doc_id", "text").join(asked, "doc_id").mapInArrow(
-        _windows(window), "whole long, doc_id long, start int, times long"), "windows")
-    twice = windows.groupBy("whole").agg(F.sum("times").alias("n")).where("n > 1").select("whole")
-    single = windows.where("times = 1").join(twice, "whole").select("doc_id", "start", F.lit(1).alias("windows"))
+        _windows(window), "whole array<long>, doc_id long, start int, times long"), "windows")
+    twice = (windows.select(F.explode("whole").alias("whole"), "times").groupBy("whole").agg(F.sum("times").alias("n"))
+             .where("n > 1").select("whole"))
+    single = (windows.where("times = 1").select("doc_id", "start", F.posexplode("whole").alias("place", "whole")).join(twice, "whole")
+              .select("doc_id", (F.col("start") + F.col("place")).alias("start"), F.lit(1).alias("windows")))
     whole = found.join(spells.where("n > 1").select("anchor", "spell"), ["anchor", "spell"])
     return whole.select("doc_id", "start", "windows").union(single)
 
@@ -212,9 +214,20 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     A window is ``window`` consecutive words of one text; it is repeated if the same words also
     start anywhere else, the same text included. Every occurrence goes, the first one too. Kept
     words are joined by single spaces. A text that is null, empty, blank or shorter than a window
-    loses nothing; a null one gives an empty text. doc_id must be unique; other columns are ignored.
+    loses nothing; a null one gives an empty text. Rows that share a doc_id, or have none, are texts of
+    their own. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").limit(1).count():
+        # Stored, so that every reading sees the same numbers.
+        named = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+        left = _without_repeats(named.select(F.col("row").alias("doc_id"), "text"), window)
+        return left.withColumnRenamed("doc_id", "row").join(named.select("row", "doc_id"), "row").select(
+            "doc_id", "n_words", "n_removed", "text")
+    return _without_repeats(docs, window)
+
+
+def _without_repeats(docs: DataFrame, window: int) -> DataFrame:
     gone = repeated_stretches(docs, window).groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "windows")).alias("gone"))
     return docs.join(gone, "doc_id", "left").mapInArrow(

@@ -78,3 +78,13 @@ def test_empty_tables(spark, none):
     assert near_copies(none).count() == 0
     assert without_repeats(none).count() == 0
     assert linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_repeats_of_texts_without_an_id_of_their_own(spark):
+    def words(start, n):
+        return " ".join(f"w{i}" for i in range(start, start + n))
+
+    shared = words(0, 40)
+    rows = [(None, shared + " " + words(100, 5)), (None, words(200, 50)), (7, words(300, 9) + " " + shared), (7, words(400, 50)), (8, None)]
+    got = sorted((r.doc_id or 0, r.n_words, r.n_removed, r.text) for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == sorted([(0, 45, 40, words(100, 5)), (0, 50, 0, words(200, 50)), (7, 49, 40, words(300, 9)), (7, 50, 0, words(400, 50)), (8, 0, 0, "")])
