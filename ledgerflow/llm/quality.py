@@ -17,7 +17,8 @@ GAP = r"[ \t-\r]"  # the space and the controls 9 to 13
 REPEAT_WORDS = 5
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_stop_words"]
 
-# Very common words of English, German, French and Spanish.
+# Very common words of these languages: English, German, French and Spanish.
+LISTED = ("en", "de", "fr", "es")
 STOP_WORDS = """
 a and are as at be by for from in is it of on or that the this to was with
 auf das dem den der des die ein eine für im in ist mit nicht sich und von zu
@@ -28,7 +29,10 @@ con de del el en es la las lo los no para por que se su un una y
 
 @dataclass(frozen=True)
 class Rule:
-    """A ratio of two measures that must lie between ``least`` and ``most`` in texts of ``from_words`` or more."""
+    """A ratio of two measures that must lie between ``least`` and ``most`` in texts of ``from_words`` or more.
+
+    With ``langs``, it holds only for texts known to be in one of these languages.
+    """
 
     name: str
     of: str
@@ -36,12 +40,13 @@ class Rule:
     least: float | None = None
     most: float | None = None
     from_words: int = 1
+    langs: tuple[str, ...] | None = None
 
 
 RULES = (
     Rule("mean_word_length", "word_chars", "n_words", least=2, most=15, from_words=20),
     Rule("symbols_to_words", "n_symbols", "n_words", most=0.1),
-    Rule("stop_words", "n_stop_words", "n_words", least=0.02, from_words=100),
+    Rule("stop_words", "n_stop_words", "n_words", least=0.02, from_words=100, langs=LISTED),
     Rule("repeated_lines", "n_dup_lines", "n_lines", most=0.5, from_words=20),
 )
 
@@ -100,8 +105,8 @@ def base_failed(m: Column) -> Column:
     return (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
 
 
-def broken_rules(m: Column, rules: Iterable[Rule] = RULES) -> Column:
-    """The names of the rules that a text with measures ``m`` breaks, in the table's order."""
+def broken_rules(m: Column, lang: Column, rules: Iterable[Rule] = RULES) -> Column:
+    """The names of the rules that a text in ``lang`` with measures ``m`` breaks, in the table's order."""
     broken = []
     for r in rules:
         ratio = m[r.of] / F.greatest(m[r.to], F.lit(1))
@@ -110,6 +115,8 @@ def broken_rules(m: Column, rules: Iterable[Rule] = RULES) -> Column:
             wrong = wrong | (ratio < r.least)
         if r.most is not None:
             wrong = wrong | (ratio > r.most)
+        if r.langs is not None:
+            wrong = wrong & F.lower(F.substring(lang, 1, 2)).isin(*r.langs)
         broken.append(F.when((m["n_words"] >= r.from_words) & wrong, F.lit(r.name)))
     return F.array_compact(F.array(*broken, F.lit(None).cast("string")))
 
@@ -118,10 +125,13 @@ def judged(docs: DataFrame, rules: Iterable[Rule] = RULES) -> DataFrame:
     """Adds ``quality``: a struct of the measures, base_failed, broken (rule names) and kept.
 
     A null, empty or blank text measures 0 throughout and is not kept. Every row is judged alone, so
-    repeats and ties don't matter; all columns of ``docs`` stay, except an earlier ``quality``.
+    repeats and ties don't matter; all columns of ``docs`` stay, except an earlier ``quality``. Without a
+    column ``lang``, or where it is null, rules for certain languages don't apply.
     """
+    lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
+
     def verdict(m: Column) -> Column:
-        failed, broken = base_failed(m), broken_rules(m, rules)
+        failed, broken = base_failed(m), broken_rules(m, lang, rules)
         return F.struct(*(m[name].alias(name) for name in MEASURES), failed.alias("base_failed"),
                         broken.alias("broken"), (~failed & (F.size(broken) == 0)).alias("kept"))
 
@@ -131,5 +141,5 @@ def judged(docs: DataFrame, rules: Iterable[Rule] = RULES) -> DataFrame:
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
     columns = [*MEASURES[:5], "base_failed", "kept", *MEASURES[5:], "broken"]
-    return (judged(read(spark, source_dir, "documents").select("doc_id", "text"))
+    return (judged(read(spark, source_dir, "documents").select("doc_id", "text", "lang"))
             .select("doc_id", *(F.col(f"quality.{c}").alias(c) for c in columns)))
