@@ -124,6 +124,13 @@ def test_every_secret_of_a_word_is_found(spark):
         assert text in clean or '"id"' in text and not any(two in t for t in clean), text
 
 
+def test_stop_words_count_only_where_their_language_is_listed(spark):
+    text = " ".join(f"слово{i} река{i} камень{i}" for i in range(50))
+    rows = spark.createDataFrame([("ru", text), (None, text), ("en", text), ("EN-gb", text)], "lang string, text string")
+    assert [r.quality.kept for r in quality.judged(rows).collect()] == [True, True, False, False]
+    assert quality.judged(rows.drop("lang")).where("quality.kept").count() == 4
+
+
 def test_secrets_of_odd_texts(docs, none):
     assert secret_scan.scanned(none).count() == 0
     assert secret_scan.redacted(docs).exceptAll(docs).count() == 0
@@ -142,9 +149,18 @@ def test_mix_meets_the_targets(spark):
     assert drawn.where("lang = 'de'").count() / total == pytest.approx(0.3, abs=0.04)
 
 
+def test_mix_draws_as_much_as_the_targets_allow(spark):
+    docs = spark.range(4000).select("id", F.when(F.col("id") % 4 == 0, F.col("id")).alias("doc_id"), F.concat(F.lit("a b c d "), "id").alias("text"),
+                                    F.when(F.col("id") % 5 == 0, "small").otherwise("big").alias("source"), F.lit(None).alias("lang"))
+    targets = spark.createDataFrame([("source", "small", 0.5), ("source", "big", 0.5), ("lang", "unknown", 1.0), ("topic", "note", 1.0)],
+                                    "side string, value string, share double")
+    drawn = dict(mixing.mixed(docs, targets).where("mix.drawn").groupBy("source").count().collect())
+    assert drawn["small"] == 800 and drawn["big"] == pytest.approx(800, rel=0.1)
+
+
 def test_mix_of_odd_rows(docs, none):
     got = mixing.mixed(docs)
-    assert got.count() == docs.count() and got.where("mix.drawn is null").count() == 0
+    assert got.count() == docs.count() and got.where("mix.drawn").count() == docs.count()
     assert mixing.mixed(none).count() == 0
 
 
