@@ -228,8 +228,9 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
 
 def _without_repeats(docs: DataFrame, window: int) -> DataFrame:
-    gone = repeated_stretches(docs, window).groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "windows")).alias("gone"))
+    # Stored, so that the exchanges that found them are gone before the texts are exchanged.
+    gone = stored(repeated_stretches(docs, window).groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "windows")).alias("gone")), "gone")
     return docs.join(gone, "doc_id", "left").mapInArrow(
         _without(window), "doc_id long, n_words long, n_removed long, text string")
 
