@@ -127,7 +127,7 @@ def refresh(prior: Warehouse, prior_run: dt.datetime, run_at: dt.datetime) -> Wa
         rows = fact.filter(F.col("transaction_type").isin(list(s.snapshot_types)))
         stored = wh.store.append(name, rows.withColumns({
             "snapshot_date": F.lit(label), "loaded_at": F.lit(run_at).cast("timestamp_ntz")}), ["snapshot_date"])
-    wh.adopt(("monthly", run_at), stored)
+    wh.adopt(("monthly", run_at), wh.in_order(stored))
     return wh
 
 
@@ -147,7 +147,7 @@ def reopened(spark: SparkSession, source_dir: str, root: str, settings: Settings
     wh.adopt(("rules", at), store.adopt(wh.table_name("access_rule_history", at), tables["access_rule_history"]))
     if not store.was_stopped():
         wh.adopt(("fact_table", at), wh.fact_at(tables["transaction_fact"]))
-    wh.adopt(("monthly", at), store.adopt(wh.monthly_table(at), tables["transaction_fact_history"], appended=True))
+    wh.adopt(("monthly", at), wh.in_order(store.adopt(wh.monthly_table(at), tables["transaction_fact_history"], appended=True)))
     return wh, at
 
 

@@ -348,11 +348,15 @@ class Warehouse:
             rows = self.snapshot_rows(due).repartition("snapshot_date", ex.HEADER_KEY).sortWithinPartitions(
                 "snapshot_date", *ex.FACT_KEY
             )
-            stored = self.store.append(self.monthly_table(until), rows, ["snapshot_date"])
-            return stored.select(*SNAPSHOT_COLUMNS, *ex.added_columns(stored, SNAPSHOT_COLUMNS))
+            return self.in_order(self.store.append(self.monthly_table(until), rows, ["snapshot_date"]))
 
         return self._once(("monthly", until), build)
 
+    @staticmethod
+    def in_order(stored: DataFrame) -> DataFrame:
+        """The monthly history with its columns in the usual order; Parquet gives the partition column last."""
+        return stored.select(*SNAPSHOT_COLUMNS, *ex.added_columns(stored, SNAPSHOT_COLUMNS))
+
     @staticmethod
     def monthly_table(until: dt.datetime) -> str:
         """Name of the append-only monthly history built up to ``until`` in a store."""
