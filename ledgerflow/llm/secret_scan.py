@@ -1,11 +1,11 @@
 """Finding credentials in documents, with a random forest against false positives.
 
-Candidates are long strings of letters, digits and the signs that encoded keys use, and whatever is
-assigned to a credential's name, however short. Their length, mixture of characters, share covered by
-a dictionary, the path they stand in and the text before them are computed by column functions, and Spark's random forest judges them. It is trained on
-labelled findings; where none are given, findings in the documents themselves are labelled by what
-stands around them: a value assigned to a credential's name is a secret, a number, a plain word, a
-placeholder or a checksum is not.
+Candidates are long strings of letters, digits and the signs that encoded keys use, whatever is assigned
+to a credential's name, however short, and the password within an address. Their length, mixture and
+transitions of characters, share covered by a dictionary, the path they stand in and the text before
+them are computed by column functions, and Spark's random forest judges them. It is trained on labelled
+findings; where none are given, on examples made in the formats of many issuers and on look-alikes
+(``labelled_findings``).
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.labelled_findings import labelled_texts
 from ledgerflow.llm.quality import GAP
 from ledgerflow.llm.tables import read, stored
 
@@ -23,23 +24,34 @@ LEAST_LENGTH = 16
 LEAST_ASSIGNED = 4  # characters of a value that is assigned to a credential's name
 NEAR = 64  # characters before a value that tell what it is
 SIGNS = r"[A-Za-z0-9_+/\-]"
-# Findings of each label that the forest is trained on.
-MOST_LABELLED = 10_000
+MOST_LABELLED = 10_000  # findings of each label that the forest is trained on
+EXAMPLES = 16_000  # texts made to train it where no labelled findings are given
 MASK = "[SECRET]"
 
 NAMES = (r"(?:tokens?|secrets?|passwords?|passwd|pwd|passwort|contraseña|credentials?|bearer|auth|api[_\-]?key|access[_\-]?key|"
          r"secret[_\-]?key|private[_\-]?key)")
-CREDENTIALS = rf"(?i)(?<![a-z]){NAMES}(?![a-z])"
+CREDENTIALS = rf"(?i)(?<![a-z])(?:{NAMES}|authori[sz]ation)(?![a-z])"
 ASSIGNS = r"(?:=>|:=|[=:])"
 ASSIGNED_CREDENTIAL = rf"(?i:{NAMES})[\"']?{ASSIGNS}[\"']?"
 # White space around the sign, but for a colon in running prose: there a plain word follows and the line goes on.
 SPACED = rf"((?i:{NAMES})[\"']?)[ \t]*(?:(=>|:=|=)[ \t]*|(:)[ \t]*(?=[\"']|\S*[0-9]|\S+[ \t]*(?:[\r\n]|$)))"
 _INNER = r"[^\s\"'`,;&<>(){}\[\]\\|]"
-VALUE = (rf"(?<=[=:>\"'])(?<={ASSIGNED_CREDENTIAL})(?![=>:]){_INNER}{{{LEAST_ASSIGNED},}}(?<![.:])"
-         rf"|(?<!{SIGNS}){SIGNS}{{{LEAST_LENGTH},}}+(?!={{1,2}}{SIGNS})(?:\.{SIGNS}{{10,}}+)*+={{0,2}}")
-PLACEHOLDER = r"(?i)^(null|none|nil|true|false|undefined|required|optional|string|x+|\*+|\.+|\$.*|%.*|your[_\-].*)$"
-HARMLESS = (r"(?i)(?<![a-z])(example|sample|dummy|placeholder|changeme|commit|checksum|digest|sha\d*|md5|uuid|guid|revision|"
-            r"hash)(?![a-z])")
+LOGIN = r"://[^\s/:@]{0,64}:"  # the address and user before a password
+VALUE = (rf"(?<=:)(?<={LOGIN})[^\s/:@]{{{LEAST_ASSIGNED},}}+(?=@)"
+         rf"|(?<=[=:>\"'])(?<={ASSIGNED_CREDENTIAL})(?![=>:]){_INNER}{{{LEAST_ASSIGNED},}}(?<![.:])"
+         rf"|(?<!{SIGNS})(?:SG\.|ya29\.)?+{SIGNS}{{{LEAST_LENGTH},}}+(?!={{1,2}}{SIGNS})(?:\.{SIGNS}{{10,}}+)*+={{0,2}}")
+PLACEHOLDER = r"(?i)^(null|none|nil|true|false|undefined|required|optional|string|x+|\*+|\.+|\$.*|%.*|your[_\-].*|changeme|placeholder|redacted)$"
+# Words for checksums and identifiers.
+HARMLESS = r"(?i)(?<![a-z])(commit|checksum|digest|sha-?\d*|md5|uuid|guid|revision|hash|etag|base64|integrity)(?![a-z])"
+# How the keys of well-known issuers begin.
+ISSUED = (r"^(AKIA|ASIA|AIza|ya29\.|eyJ|gh[opsur]_|github_pat_|glpat-|npm_|pypi-|hf_|shpat_|dop_v1_|[spr]k_(live|test)_|sk-|SG\.|"
+          r"xox[abeprs]-)")
+# Pairs of letters that are frequent in English, German, French and Spanish.
+PAIRS = """
+ad al am an ar as at au be bl br ca ce ch ci ck co de di do ea ed ei el em en er es et eu ge gr ha he hi ho ic id ie il im in io
+ir is it la ld le li ll lo ma me mi mo na nc nd ne ng ni no ns nt nu ol om on op or os ou pa pe po pr qu ra re ri ro rs rt ru
+sa sc se si so ss st su ta te th ti to tr ts tt ue ui un ur us ve vi wa we wi
+""".split()
 # Frequent parts of words and of names in programs.
 DICTIONARY = """
 able after ance and are auf back base begin call case change check class client code come config content count data date
@@ -51,7 +63,8 @@ status string sub system table test text that the this time tion type und under
 when will with word work write
 """.split()
 
-FEATURES = ["length", "digits", "capitals", "switches", "variety", "known", "in_path", "assigned", "named", "harmless"]
+FEATURES = ["length", "digits", "capitals", "switches", "variety", "usual_pairs", "known", "issued", "in_path", "login", "assigned",
+            "named", "harmless", "placeholder"]
 
 
 def _findings(text: Column) -> Column:
@@ -96,21 +109,24 @@ def candidates(docs: DataFrame) -> DataFrame:
         (F.regexp_count(value, F.lit("(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])|(?<=[a-z])(?=[A-Z])")) / length)
         .alias("switches"),
         (F.size(F.array_distinct(F.split(value, ""))) / length).alias("variety"),
+        F.coalesce(F.try_divide(F.regexp_count(F.lower(value), F.lit(f"(?=({'|'.join(PAIRS)}))")),
+                                F.regexp_count(value, F.lit("(?=[A-Za-z]{2})"))), F.lit(0.0)).alias("usual_pairs"),
         (1 - F.length(plain) / length).alias("known"),
+        value.rlike(ISSUED).cast("double").alias("issued"),
         (path.contains("://") | path.rlike(r"^[~.]?/|\w/\w+/")).cast("double").alias("in_path"),
+        near.rlike(LOGIN + "$").cast("double").alias("login"),
         near.rlike(ASSIGNS + r"\s*[\"'(\[{]*$").cast("double").alias("assigned"),
         (F.col("assigned") | near.rlike(CREDENTIALS)).cast("double").alias("named"),
-        (F.concat(near, value).rlike(HARMLESS) | value.rlike(PLACEHOLDER)).cast("double").alias("harmless"))
+        F.concat(near, F.left(value, F.lit(NEAR))).rlike(HARMLESS).cast("double").alias("harmless"),
+        value.rlike(PLACEHOLDER).cast("double").alias("placeholder"))
 
 
-def labelled_by_context(found: DataFrame) -> DataFrame:
-    """Candidates whose surroundings settle what they are, with ``label`` 1 for a secret."""
-    mixed = (F.col("digits") > 0.1) & (F.col("digits") < 1) & (F.col("switches") > 0)
-    odd = mixed | (F.col("length") < LEAST_LENGTH) & (F.col("digits") < 1) & (F.col("known") < 0.5)
-    label = (F.when(F.col("harmless") + F.col("in_path") > 0, 0.0)
-             .when((F.col("named") > 0) & (F.col("assigned") > 0) & odd, 1.0)
-             .when((F.col("digits") == 1) | (F.col("digits") == 0) & (F.col("named") == 0), 0.0))
-    return found.withColumn("label", label).where("label is not null")
+def examples(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
+    """Candidates of made-up texts with ``label`` 1 for a credential and the ``kind`` of example."""
+    texts = labelled_texts(spark, rows)
+    planted = texts.select("doc_id", "planted", "label", "kind")
+    return (candidates(texts).join(planted, "doc_id")
+            .where(F.col("value").contains(F.col("planted")) | F.col("planted").contains(F.col("value"))).drop("planted"))
 
 
 def judged(found: DataFrame, labelled: DataFrame | None = None, most: int = MOST_LABELLED) -> DataFrame:
@@ -120,7 +136,7 @@ def judged(found: DataFrame, labelled: DataFrame | None = None, most: int = MOST
     rows are used, chosen by a hash of their value. With one label only there is nothing to learn, and
     every candidate gets that label (none: no secret).
     """
-    labelled = labelled_by_context(found) if labelled is None else labelled
+    labelled = stored(examples(found.sparkSession), "examples") if labelled is None else labelled
     sizes = {r["label"]: r["count"] for r in labelled.groupBy(F.col("label").cast("double").alias("label")).count().collect()}
     if set(sizes) != {0.0, 1.0}:
         only = F.lit(1.0 if 1.0 in sizes else 0.0)
@@ -129,7 +145,7 @@ def judged(found: DataFrame, labelled: DataFrame | None = None, most: int = MOST
     chosen = stored(labelled.where(F.when(F.col("label") == 1, place < most / sizes[1.0]).otherwise(place < most / sizes[0.0]))
                     .select(*FEATURES, F.col("label").cast("double").alias("label")), "findings")
     vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=7, probabilityCol="shares",
+    forest = RandomForestClassifier(numTrees=40, maxDepth=10, seed=7, probabilityCol="shares",
                                     predictionCol="guess", rawPredictionCol="votes")
     model = forest.fit(vector.transform(chosen))
     return (model.transform(vector.transform(found)).withColumn("probability", F.get(vector_to_array("shares"), F.lit(1)))

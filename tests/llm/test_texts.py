@@ -88,22 +88,49 @@ def test_rules_name_what_is_wrong(spark):
     assert got[1].broken == ["symbols_to_words"] and got[2].kept
 
 
-def test_secrets_are_found_and_plain_values_are_not(spark):
-    # The credentials and look-alikes are made up for this test.
-    digest = F.sha1(F.col("id").cast("string"))
-    kinds = [F.concat(F.lit('we set token = "'), digest, F.lit('" here')), F.concat(F.lit("see commit "), digest, F.lit(" for more")),
-             F.concat(F.lit("call "), F.lpad(F.col("id").cast("string"), 16, "4"), F.lit(" today")), F.lit("an internationalisation note")]
-    rows = spark.range(400).select(F.col("id").alias("doc_id"), F.get(F.array(*kinds), (F.col("id") % 4).cast("int")).alias("text"),
-                                   F.lit("kept").alias("value"))
-    found = secret_scan.scanned(rows)
-    train, test = found.where("doc_id < 200"), found.where("doc_id >= 200")
-    judged = secret_scan.judged(test, secret_scan.labelled_by_context(train))
-    right = judged.where(F.col("is_secret") == (F.col("doc_id") % 4 == 0)).count()
-    assert right >= 0.98 * judged.count()
-    clean = secret_scan.redacted(rows)
-    assert clean.columns == rows.columns and clean.count() == 400
-    assert clean.where("doc_id % 4 = 0 and text = 'we set token = \"[SECRET]\" here'").count() == 100
-    assert clean.where("doc_id % 4 != 0").exceptAll(rows.where("doc_id % 4 != 0")).count() == 0
+def test_forest_judges_held_out_examples(spark):
+    found = secret_scan.examples(spark, 6000).cache()
+    judged = secret_scan.judged(found.where("pmod(xxhash64(doc_id), 3) = 0"), found.where("pmod(xxhash64(doc_id), 3) > 0"))
+    n = {(r.label, r.is_secret): r["count"] for r in judged.groupBy("label", "is_secret").count().collect()}
+    right = n[1.0, True]
+    assert right / (right + n.get((1.0, False), 0)) >= 0.97  # recall
+    assert right / (right + n.get((0.0, True), 0)) >= 0.95  # precision
+    texts = spark.createDataFrame([(0, "a", 1.0)], "doc_id long, text string, label double")
+    assert secret_scan.judged(secret_scan.candidates(texts)).count() == 0
+
+
+def test_secrets_of_many_formats_are_found_and_look_alikes_are_not(spark):
+    # All credentials are drawn at random here; none was ever issued.
+    rng = random.Random(11)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+
+    def some(n, of=letters):
+        return "".join(rng.choices(of, k=n))
+
+    upper, digits, hexes = letters[:26] + "234567", "0123456789", "0123456789abcdef"
+    secret = {
+        "He pasted the key {} into the chat by mistake.": "AKIA" + some(16, upper),
+        "git clone with {} as usual": "ghp_" + some(36),
+        "Charges failed until we put {} back.": "sk_live_" + some(24),
+        "The bot uses {} to post.": "-".join(["xoxb", some(12, digits), some(12, digits), some(24)]),
+        "curl -H 'Authorization: Basic {}' https://service.org": "dXNlcjpw" + some(16),
+        "aws_secret_access_key = {}": some(40, letters + "+/"),
+        "For example, the token {} was accepted.": some(32),
+        "Maps need {} in the page": "AIza" + some(35),
+        "DATABASE_URL=postgres://admin:{}@db.internal:5432/shop": "S3cr" + some(8),
+        'password: "{}"': "Tr0ub4dor&3".replace("&", "_"),
+        '{{"user": "me", "client_secret": "{}"}}': some(28),
+        "we set token=\"{}\" here": some(40, hexes),
+    }
+    harmless = ["Fixed in commit " + some(40, hexes) + " last week", "sha256: " + some(64, hexes), "card 4539 or 4539578763621486 was declined",
+                "Donaudampfschifffahrtsgesellschaft and internationalisation", "https://news.org/2024/05/how-to-choose-a-good-password",
+                "password = os.environ.get", "see /usr/share/dictionaries/english/words", "token: required", "The secret of good bread is time.",
+                "a password must never be written down", "AbstractSingletonProxyFactoryBean is a class", "MAXIMUM_CONNECTIONS_PER_HOST",
+                "https://shop.org/articles/" + some(24, hexes), "id 123e4567-e89b-12d3-a456-426614174000"]
+    rows = [(i, text.format(value)) for i, (text, value) in enumerate(secret.items())] + [(100 + i, t) for i, t in enumerate(harmless)]
+    clean = {r.doc_id: r.text for r in secret_scan.redacted(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [clean[i] for i in range(len(secret))] == [t.format("[SECRET]") for t in secret]
+    assert [clean[100 + i] for i in range(len(harmless))] == harmless
 
 
 def test_every_secret_of_a_word_is_found(spark):
