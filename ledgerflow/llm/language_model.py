@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,9 @@ END_KEY = 0  # stands for the end mark among word hashes
 ORDER = 5
 BRANCH = 3  # bytes that the contexts of a branch have in common
 BRANCH_ROWS = 50_000  # sequences that a task seats at once, about
+KNOWN = 1024  # customers up to which the weights of table counts are computed exactly
+FEW = 64  # customers of a dish up to which all its table counts are weighed
+POINTS = 48
 _LOWER_BYTES = np.arange(256, dtype=np.uint8)
 _LOWER_BYTES[ord("A"):ord("Z") + 1] += 32
 
@@ -141,21 +145,96 @@ def _columns(df: DataFrame, *names: str) -> list[np.ndarray]:
     return [table.column(c).to_numpy() for c in names]
 
 
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    """Logarithm of the gamma function for positive numbers, by Stirling's series eight steps further up."""
+    steps = np.log(x[..., None] + np.arange(8)).sum(axis=-1)
+    x = x + 8
+    return (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x ** 3) - steps
+
+
+@lru_cache
+def _arrangements(discount: float) -> np.ndarray:
+    """Logarithms of the weight of all ways to seat n customers at t tables (row n - 1, column t - 1)."""
+    out = np.full((KNOWN, KNOWN), -np.inf)
+    out[0, 0] = 0
+    tables = np.arange(1, KNOWN + 1)
+    for n in range(1, KNOWN):
+        with np.errstate(divide="ignore"):
+            joined = out[n - 1] + np.log(np.maximum(n - discount * tables, 0))
+        out[n] = np.logaddexp(joined, np.append(-np.inf, out[n - 1, :-1]))
+    return out
+
+
+@lru_cache
+def _saddles(discount: float) -> tuple[np.ndarray, np.ndarray]:
+    """Logarithms of customers per table, ascending, and of the distance between saddle point and singularity."""
+    far = np.linspace(-1e-6, -60 / (1 - discount), 20_000)
+    return np.log(discount * -np.expm1(far) * np.exp((discount - 1) * far) / -np.expm1(discount * far)), far
+
+
+def _many_arrangements(n: np.ndarray, t: np.ndarray, discount: float) -> np.ndarray:
+    """What ``_arrangements`` has, for many customers: a saddle-point estimate from the generating function."""
+    y = np.interp(np.log(n / t), *_saddles(discount))
+    x, f = -np.expm1(y), -np.expm1(discount * y) / discount
+    slope = x * np.exp((discount - 1) * y) / f
+    spread = t * (slope + x * x * (1 - discount) * np.exp((discount - 2) * y) / f - slope ** 2)
+    return (_log_gamma(n + 1) - _log_gamma(t + 1) + t * np.log(f) - n * np.log(x)
+            - 0.5 * np.log(2 * np.pi * np.maximum(spread, 1e-9)))
+
+
+@lru_cache
+def _corrections(discount: float) -> np.ndarray:
+    """What the estimate lacks at few tables, where it hardly depends on the number of customers."""
+    t = np.arange(1, KNOWN // 8 + 1)
+    return _arrangements(discount)[-1, :len(t)] - _many_arrangements(np.full(len(t), float(KNOWN)), t.astype(float), discount)
+
+
+def _drawn(logs: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """A column for every row, with probabilities in proportion to the exponentials."""
+    total = np.exp(logs - logs.max(axis=1, keepdims=True)).cumsum(axis=1)
+    return (total < rng.random(len(logs))[:, None] * total[:, -1:]).sum(axis=1)
+
+
 def _seat(customers: np.ndarray, others: np.ndarray, share: np.ndarray, how: Settings, rng: np.random.Generator) -> np.ndarray:
-    """The tables of every dish after seating its customers anew, given the other dishes' tables.
+    """The tables of every dish, drawn from their distribution given its customers and the other dishes' tables.
 
-    Customers come in groups that double in size; within a group the chance of a new table is that
-    at the group's middle.
+    For few customers all table counts are weighed. For more, ``POINTS`` counts around the likeliest one
+    are, and a count between two points is drawn evenly.
     """
-    seated, used = np.ones(len(customers)), np.minimum(customers, 1).astype(float)
-    live = np.flatnonzero(customers > 1)
-    while len(live):
-        group = np.minimum(seated[live], customers[live] - seated[live])
-        new = (how.strength + how.discount * (others[live] + used[live])) * share[live]
-        old = np.maximum(seated[live] + (group - 1) / 2 - how.discount * used[live], 1e-9)
-        used[live] += rng.binomial(group.astype(np.int64), new / (new + old))
-        seated[live] += group
-        live = live[seated[live] < customers[live]]
+    used = np.minimum(customers, 1).astype(float)
+    before, gain = how.strength / how.discount + others, np.log(how.discount * share)
+    weights, corrections, width = _arrangements(how.discount), _corrections(how.discount), 2
+    while width <= FEW:
+        rows = np.flatnonzero((customers > width // 2) & (customers <= width))
+        for at in np.array_split(rows, 1 + len(rows) * width // 2_000_000):
+            if len(at):
+                tables = np.log(before[at, None] + np.arange(width)).cumsum(axis=1) + gain[at, None] * np.arange(1, width + 1)
+                used[at] = 1 + _drawn(tables + weights[customers[at].astype(np.int64) - 1, :width], rng)
+        width *= 2
+
+    for at in np.array_split(rows := np.flatnonzero(customers > FEW), 1 + len(rows) // 20_000):
+        if not len(at):
+            continue
+        n, start, each = customers[at, None].astype(float), before[at, None], gain[at, None]
+
+        def weight(t: np.ndarray) -> np.ndarray:
+            whole = t.astype(np.int64)
+            ways = np.where(n <= KNOWN, weights[np.minimum(n, KNOWN).astype(np.int64) - 1, np.minimum(whole, KNOWN) - 1],
+                            _many_arrangements(n, t, how.discount) + corrections[np.minimum(whole, len(corrections)) - 1])
+            return ways + _log_gamma(start + t) + each * t
+
+        low, high = np.ones_like(n), n - 1
+        while np.any(low < high):
+            middle = np.floor((low + high) / 2)
+            rising = weight(middle + 1) > weight(middle)
+            low, high = np.where(rising & (low < high), middle + 1, low), np.where(rising, high, np.minimum(middle, high))
+        best = np.clip(low, 2, n - 2)
+        bend = 2 * weight(best) - weight(best - 1) - weight(best + 1)
+        step = np.maximum(1, np.round(12 / np.sqrt(np.maximum(bend, 1 / n)) / POINTS))
+        points = best + step * (np.arange(POINTS) - POINTS // 2)
+        logs = np.where((points >= 1) & (points < n), weight(np.clip(points, 1, n - 1)), -np.inf)
+        drawn = points[np.arange(len(at)), _drawn(logs, rng)]
+        used[at] = np.clip(drawn + np.round((rng.random(len(at)) - 0.5) * (step[:, 0] - 1)), 1, n[:, 0])
     return used
 
 

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -46,6 +47,23 @@ def test_scores(docs, texts):
         assert -8 * (len((texts[i] or "").encode()) + 2) < got[i].score < 0
 
 
+@pytest.mark.parametrize("customers, others, share", [(2, 0, 0.5), (5, 5, 0.5), (64, 5, 0.5), (200, 5, 0.5), (1000, 50, 0.1), (5000, 3, 0.9)])
+def test_tables_follow_their_exact_distribution(customers, others, share):
+    how = language_model.Settings()
+    tables, weight = np.arange(customers + 2), np.zeros(customers + 2)
+    weight[1] = 1.0
+    for seated in range(1, customers):  # one customer after another, over all ways to seat them
+        opened = weight * (how.strength + how.discount * (others + tables)) * share
+        weight = weight * np.maximum(seated - how.discount * tables, 0) + np.append(0, opened[:-1])
+        weight /= weight.sum()
+    n = 20_000
+    drawn = language_model._seat(np.full(n, customers), np.full(n, others), np.full(n, share), how, np.random.default_rng(4))
+    mean = weight @ tables
+    spread = (weight @ tables ** 2 - mean ** 2) ** 0.5
+    assert drawn.mean() == pytest.approx(mean, abs=0.04 * spread)
+    assert drawn.std() == pytest.approx(spread, rel=0.03)
+
+
 def test_predictive_probabilities_sum_to_one(spark):
     seen = {3: 30, 5: 2}
     rows = [(0x6162636465 << 8 | byte, seen.get(byte, 0)) for byte in range(256)] + [(0x7A62636465 << 8 | 5, 9)]
