@@ -81,6 +81,13 @@ class Grid:
         return order_a[:, i][np.arange(len(x))[:, None], best] * len(self.second) + \
             order_b[:, j][np.arange(len(x))[:, None], best]
 
+    def nearer(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """How many cells a row of ``x`` visits before that of the same row of ``y``; one row at a time is ranked."""
+        half = x.shape[1] // 2
+        a, b = _distances(x[:, :half], self.first), _distances(x[:, half:], self.second)
+        i, j = _distances(y[:, :half], self.first).argmin(axis=1), _distances(y[:, half:], self.second).argmin(axis=1)
+        return np.array([np.count_nonzero(np.add.outer(a[k], b[k]) < a[k, i[k]] + b[k, j[k]]) for k in range(len(x))])
+
     @classmethod
     def fitted(cls, sample: np.ndarray, total: int, how: Settings) -> "Grid":
         x = normalised(sample)
@@ -91,9 +98,7 @@ class Grid:
         aside = np.random.default_rng(3).normal(size=x.shape)
         aside -= (aside * x).sum(axis=1, keepdims=True) * x
         y = how.threshold * x + (1 - how.threshold ** 2) ** 0.5 * normalised(aside + 1e-12)
-        cells = len(grid.first) * len(grid.second)
-        of_x, of_y = grid.nearest(x, cells), grid.nearest(y, cells)
-        rank = np.minimum((of_x == of_y[:, :1]).argmax(axis=1), (of_y == of_x[:, :1]).argmax(axis=1))
+        rank = np.minimum(grid.nearer(x, y), grid.nearer(y, x))
         grid.visits = 1 + int(np.quantile(rank, how.recall, method="higher"))
         return grid
 
@@ -143,7 +148,9 @@ def _linked(threshold: float):
                     b = b + hosts
                     own, visited = rows.field("own").to_numpy(), rows.field("cells")
                     visited = _matrix(visited, len(ids))
-                    back = np.array([own[j] in visited[i] for i, j in zip(a, b)], bool) if len(a) else np.zeros(0, bool)
+                    parts = 1 + len(a) * visited.shape[1] // 4_000_000
+                    back = np.concatenate([(visited[i] == own[j, None]).any(axis=1)
+                                           for i, j in zip(np.array_split(a, parts), np.array_split(b, parts))])
                     weight = np.where(back, 0.5, 1.0)
                 count = np.bincount(a, weight * copies[b], len(ids)) + np.bincount(b, weight * copies[a], len(ids))
                 some = np.flatnonzero(count)

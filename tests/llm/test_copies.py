@@ -74,6 +74,18 @@ def test_linked_vectors_match_all_pairs(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i, _ in odd)
 
 
+def test_index_of_many_cells_finds_the_links(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(10_000, 16))
+    x[5000:] = x[:5000] + 0.45 * rng.normal(size=(5000, 16))  # about half of these pairs reach the threshold
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in linked_vectors(rows).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    want = np.concatenate([(unit[at:at + 1000] @ unit.T >= 0.9).sum(axis=1) - 1 for at in range(0, 10_000, 1000)])
+    found = np.array([got[i] for i in range(10_000)])
+    assert np.all(found <= want) and found.sum() >= 0.97 * want.sum() > 2000
+
+
 def test_empty_tables(spark, none):
     assert near_copies(none).count() == 0
     assert without_repeats(none).count() == 0
