@@ -1,76 +1,71 @@
 """Words in web addresses that tell of unwanted pages, in English, German, French and Spanish.
 
-A strict term is hardly ever used for anything else; a soft one also stands in harmless addresses.
-Stems are strict terms that count inside longer words too, so only strings that no harmless word
-contains belong there.
+A strict term is hardly ever used for anything else. A soft one also stands in harmless addresses, but
+seldom beside another: what news, clinics, schools or shops write about every day is neither. Stems are
+strict terms that count inside longer words too, so only strings that no harmless word contains belong
+there.
 """
 
 from __future__ import annotations
 
 STRICT = {
     "pornography": """
-        adult adults porn porno pornos porns pornographic pornography pornographie pornografie pornografia pornografía
-        pornographique pornografisch pornstar pornstars xxx xxxx sex sexe sexo sexy sexcam sexcams sexchat sexkontakte
-        sexshop sexshops sextape sextapes sextoy sextoys sexvideo sexvideos hentai hentais milf milfs bdsm fetish fetishes
-        fetisch fétichisme blowjob blowjobs handjob handjobs gangbang gangbangs bukkake creampie creampies deepthroat
-        cumshot cumshots orgy orgies orgie orgien orgía orgías orgia orgias dildo dildos vibrator vibrators fuck fucks
-        fucked fucking fucker ficken fickt baise baiser follar follando pussy pussies muschi cunt cunts boobs titties titten
-        tetas coños coño nudes nudity upskirt voyeur voyeurs camgirl camgirls camsex livesex onlyfans erotik erotika erotica
-        érotique erotique erótico erotico erótica striptease stripteases stripper strippers swinger swingers
+        porn porno pornos porns pornstar pornstars xxx xxxx sexcam sexcams sexchat sexkontakte sextape sextapes sexvideo
+        sexvideos hentai hentais milf milfs blowjob blowjobs handjob handjobs gangbang gangbangs bukkake creampie creampies
+        deepthroat cumshot cumshots fuck fucks fucked fucking ficken fickt follando cunt cunts titties titten camgirl camgirls
+        camsex livesex onlyfans upskirt
         """,
     "prostitution": """
-        escort escorts escorte escortes escortservice callgirl callgirls hooker hookers prostitute prostitutes prostituta
-        prostitutas prostituée prostituées prostituierte bordell bordelle brothel brothels burdel burdeles puta putas putes
-        hure huren nutte nutten
+        escortservice callgirl callgirls prostituée prostituées putas putes huren nutten
         """,
     "gambling": """
-        casino casinos kasino kasinos gambling gamble gambler gamblers glücksspiel gluecksspiel glücksspiele gluecksspiele
-        spielautomat spielautomaten spielothek roulette roulettes blackjack baccarat bookmaker bookmakers bookie bookies
-        buchmacher sportwetten sportsbook sportsbooks apuestas tragaperras tragamonedas ludopatía slots freespins
+        casino casinos kasino kasinos spielautomaten spielothek sportwetten sportsbook sportsbooks tragaperras tragamonedas
+        freespins free-spins online-slots
         """,
     "medicines": """
-        viagra cialis levitra kamagra sildenafil tadalafil vardenafil xanax valium tramadol oxycontin oxycodone hydrocodone
-        phentermine steroids anabolika potenzmittel
+        kamagra potenzmittel buy-viagra order-viagra viagra-online buy-cialis order-cialis cialis-online buy-xanax buy-tramadol
+        buy-valium buy-oxycodone buy-steroids viagra-kaufen acheter-viagra comprar-viagra
         """,
-    "fraud and malware": """
-        spam spams spammer spammers spamming phishing malware warez keygen keygens keylogger keyloggers serialz crackz
-        ransomware botnet botnets carding cvv fullz
+    "fraud and piracy": """
+        warez keygen keygens serialz crackz fullz piratebay
         """,
 }
 
 SOFT = {
     "pornography": """
-        cam cams webcam webcams nude nudes naked nackt nackte nu nue nues desnudo desnuda desnudas erotic hot hottest horny
-        geil geile girl girls teen teens babe babes chicas filles mädchen maedchen amateur amateurs lesbian lesbians anal
-        fetishism kinky lingerie dessous hardcore softcore uncensored unzensiert
+        adult adults x sex sexe sexo sexy pornographic pornography pornographie pornografie pornografia pornografía cam cams nude
+        nudes nudity naked nackt nackte desnudo desnuda desnudas erotic erotica erotik erotika érotique erotique erótico erotico
+        erótica horny geil geile babes fetish fetishes fetisch bdsm orgy orgies orgie orgien dildo dildos vibrator vibrators
+        pussy pussies boobs tetas voyeur voyeurs striptease stripper strippers swinger swingers kinky uncensored unzensiert
+        """,
+    "prostitution": """
+        escort escorts escorte escortes hooker hookers brothel brothels bordell bordelle burdel burdeles
         """,
     "dating": """
-        dating singles hookup hookups flirt flirts flirten rencontre rencontres ligar partnersuche seitensprung
+        singles hookup hookups flirt flirts flirten rencontre rencontres ligar partnersuche seitensprung
         """,
     "gambling": """
-        bet bets betting bettor wager wagers wette wetten pari paris-sportifs parier apuesta apostar poker póquer poquer
-        jackpot jackpots bingo bingos lottery lotteries lotto loterie loteries lotería loterias lotterie bonus bonuses boni
-        bono bonos win wins winner winners winning gewinn gewinne gewinner gewinnen gagner gagnant gagnants ganar ganador
-        ganadores prize prizes preise premio premios odds spins
+        slots gambling gamble gambler gamblers glücksspiel gluecksspiel glücksspiele gluecksspiele roulette blackjack baccarat
+        bookmaker bookmakers bookie bookies buchmacher apuesta apuestas bet bets betting wager wagers wetten poker póquer poquer
+        jackpot jackpots bingo bonus bonuses odds spins
         """,
     "medicines": """
-        pill pills pille pillen pilule pilules pastilla pastillas pharmacy pharmacies meds prescription rezeptfrei
-        ordonnance receta steroid weightloss abnehmen maigrir adelgazar
+        viagra cialis levitra sildenafil tadalafil xanax valium tramadol oxycontin oxycodone hydrocodone phentermine pill pills
+        pillen pilules pastillas rezeptfrei weightloss
         """,
     "money and bargains": """
         cheap cheapest billig billige pas-cher barato barata baratos baratas free gratis gratuit gratuite gratuits gratuites
-        loan loans payday kredit kredite sofortkredit crédit crédits préstamo préstamos prestamo prestamos replica replicas
-        replika discount discounts rabatt rabatte clickbait giveaway giveaways forex getrich
+        loan loans payday kredit kredite sofortkredit préstamo préstamos prestamo prestamos replica replicas giveaway giveaways
+        getrich clickbait
         """,
-    "piracy": """
-        crack cracks cracked torrent torrents pirate pirated piratebay nulled hack hacks hacked raubkopie
-        raubkopien télécharger telecharger descargar
+    "spam and piracy": """
+        spam spams spammer spammers farm farms cracked torrent torrents nulled raubkopien
         """,
 }
 
 STEMS = """
-casino pornhub porno porntube pornvid pornstar freeporn sexporn gayporn teenporn hentai viagra blowjob gangbang camgirl
-escortservice sexkontakt sexcam sexchat sexvideo sportwetten onlyfans
+casino pornhub porntube pornvid pornstar freeporn sexporn gayporn teenporn hentai blowjob gangbang camgirl escortservice
+sexkontakt sexcam sexchat sexvideo sportwetten onlyfans
 """.split()
 
 
