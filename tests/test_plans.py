@@ -51,3 +51,10 @@ def test_monthly_snapshots_scan_once_for_all_runs(warehouse):
     assert len(scans) <= 3  # headers, lines, tombstones
     for op in FORBIDDEN:
         assert op not in text
+
+
+def test_stored_states_become_a_snapshot_without_an_exchange(warehouse):
+    run = warehouse.due_snapshots()[:1]
+    warehouse.extract_states(warehouse.settings.run_at)
+    text = plan_text(warehouse.snapshot_rows(run, warehouse.settings.run_at))
+    assert "Exchange" not in text and "Sort" not in text
