@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import heapq
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from ledgerflow.llm.tables import read
 from ledgerflow.llm.words import EXACT, blocks, owners, ragged, slice_hashes
@@ -271,8 +272,9 @@ def _ids(shared):
                 ids, first = shared.value.encode(data, offsets)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, stop - row),
-                     pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids, pa.int32()))],
-                    ["doc_id", "ids"])
+                     pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids, pa.int32())),
+                     *(column.slice(row, stop - row) for column in batch.columns[2:])],
+                    ["doc_id", "ids", *batch.schema.names[2:]])
     return run
 
 
@@ -281,19 +283,20 @@ def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
-def _prepared(docs: DataFrame, path: str | None):
-    """The two columns read, and the vocabulary (a few MB whatever the corpus) sent to every executor."""
+def _prepared(docs: DataFrame, path: str | None, keep: Sequence[str] = ()):
+    """The columns read, and the vocabulary (a few MB whatever the corpus) sent to every executor."""
     shared = docs.sparkSession.sparkContext.broadcast(Pieces.load(path or model_path()))
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), shared
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *keep), shared
 
 
-def encoded(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """(doc_id, ids) for every row of ``docs``: the pieces of its whole text, without begin or end marks.
+def encoded(docs: DataFrame, path: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, ids) and the columns ``keep`` for every row of ``docs``: the pieces of its whole text, without begin or end marks.
 
     A null or empty text has no ids. Rows are independent, so repeats stay; other columns are ignored.
     """
-    docs, shared = _prepared(docs, path)
-    return docs.mapInArrow(_ids(shared), "doc_id long, ids array<int>")
+    docs, shared = _prepared(docs, path, keep)
+    ids = StructType().add("doc_id", "long").add("ids", ArrayType(IntegerType()))
+    return docs.mapInArrow(_ids(shared), StructType([*ids.fields, *docs.select(*keep).schema.fields]))
 
 
 def encoding_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
