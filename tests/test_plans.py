@@ -58,3 +58,13 @@ def test_stored_states_become_a_snapshot_without_an_exchange(warehouse):
     warehouse.extract_states(warehouse.settings.run_at)
     text = plan_text(warehouse.snapshot_rows(run, warehouse.settings.run_at))
     assert "Exchange" not in text and "Sort" not in text
+
+
+def test_a_few_columns_of_the_fact_store_no_table_of_it(spark, sf_small):
+    wh = Warehouse(spark, sf_small)
+    cols = ["snapshot_date", "transaction_nsid", "transaction_line_nsid", "fx_rate_original_to_usd"]
+    alone = wh.fact_columns(*cols)
+    with pytest.raises(KeyError):
+        wh.store.location(wh.table_name("all_transactions_fact", wh.settings.run_at))
+    stored = wh.all_transactions_fact().select(*cols)
+    assert alone.count() == stored.count() > 0 and alone.exceptAll(stored).isEmpty()
