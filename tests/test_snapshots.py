@@ -45,3 +45,11 @@ def test_a_whole_snapshot_ends_what_was_stored_before(spark):
     counts = {str(day): n for day, n in table.read().groupBy("snapshot_date").count().collect()}
     assert table.newest() == dt.date(2023, 4, 30)
     assert counts == {"2022-12-31": 6, "2023-01-31": 6, "2023-02-28": 4, "2023-03-31": 4, "2023-04-30": 2}
+
+
+def test_the_fact_is_loaded_from_states_stored_for_a_later_run(spark):
+    wh = warehouse(spark)
+    wh.extract_states(wh.settings.run_at)
+    wh.extracts.clear()
+    found = {(r.transaction_number, r.transaction_line_nsid) for r in wh.full_load(dt.datetime(2023, 1, 9, 6, 30)).collect()}
+    assert found == {(f"{n}/1", line) for n in (1, 2, 3) for line in (10, 20)}
