@@ -2,9 +2,39 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark.sql import functions as F
+
+from ledgerflow.operators import fx
 from ledgerflow.sources.store import RangeTable
 
 
+@contextmanager
+def no_table_is_small(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def exchanges(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_rows_are_not_exchanged_for_their_rates(spark):
+    rates = spark.createDataFrame([("EUR", 1.5)], "currency string, usd_rate double").select(
+        "*", F.lit(1.0).alias("dynamic_rate"), F.date_from_unix_date(F.lit(30)).alias("month_end"))
+    rows = spark.createDataFrame([("EUR",), (None,)], "currency string")
+    with no_table_is_small(spark):
+        rated = fx.resolve_rates(rows, "currency", F.date_from_unix_date(F.lit(3)), rates, rates)
+        assert exchanges(rated) == 0
+        assert sorted(r.usd_rate or 0 for r in rated.collect()) == [0, 1.5]
+
+
 def test_a_replaced_key_loses_all_its_stored_rows(spark, tmp_path):
     table = RangeTable(spark, str(tmp_path / "fact"), "id", ["id", "part"], 10)
     schema = "id long, part long, name string"
