@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import fx
+from ledgerflow.operators import fx, quality
 from ledgerflow.sources.store import RangeTable
 
 
@@ -25,6 +25,14 @@ def exchanges(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
+def test_reconciled_rows_are_exchanged_once(spark):
+    left = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "id long, name string")
+    right = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "id long, name string")
+    found = quality.reconcile(left, right, ["id", "name"])
+    assert exchanges(found) == 1
+    assert sorted(map(tuple, found.collect())) == [(1, "a", "incremental_only", 1), (3, "c", "rebuild_only", 1)]
+
+
 def test_rows_are_not_exchanged_for_their_rates(spark):
     rates = spark.createDataFrame([("EUR", 1.5)], "currency string, usd_rate double").select(
         "*", F.lit(1.0).alias("dynamic_rate"), F.date_from_unix_date(F.lit(30)).alias("month_end"))
