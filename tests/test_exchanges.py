@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import fx, quality
+from ledgerflow.sources import extracts as ex
+from ledgerflow.sources import schemas
 from ledgerflow.sources.store import RangeTable
 
 
@@ -21,8 +24,8 @@ def no_table_is_small(spark):
         spark.conf.set(name, before)
 
 
-def exchanges(df) -> int:
-    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+def exchanges(df, kind: str = "hashpartitioning") -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count(f"Exchange {kind}")
 
 
 def test_reconciled_rows_are_exchanged_once(spark):
@@ -50,3 +53,11 @@ def test_a_replaced_key_loses_all_its_stored_rows(spark, tmp_path):
     fresh = spark.createDataFrame([(1, 1, "new"), (3, 1, "new")], schema)
     keys = spark.createDataFrame([(1,), (3,), (15,), (15,)], "id long")
     assert sorted(map(tuple, table.replace(keys, fresh).collect())) == [(1, 1, "new"), (2, 1, "old"), (3, 1, "new")]
+
+
+def test_headers_lines_and_deletions_meet_in_one_exchange(spark):
+    headers, lines = (spark.createDataFrame([], schema) for schema in (schemas.TRANSACTION, schemas.TRANSACTION_LINE))
+    deleted = spark.createDataFrame([], "transaction_nsid long, deleted_date date")
+    with no_table_is_small(spark):
+        states = ex.transaction_states(headers, lines, deleted, dt.datetime(2024, 1, 1))
+        assert (exchanges(states), exchanges(states, "rangepartitioning")) == (0, 1)
