@@ -61,3 +61,14 @@ def test_headers_lines_and_deletions_meet_in_one_exchange(spark):
     with no_table_is_small(spark):
         states = ex.transaction_states(headers, lines, deleted, dt.datetime(2024, 1, 1))
         assert (exchanges(states), exchanges(states, "rangepartitioning")) == (0, 1)
+
+
+def test_a_table_that_moves_is_exchanged_once(spark, tmp_path):
+    table = RangeTable(spark, str(tmp_path / "fact"), "id", ["id", "part"], 10)
+    schema = "id long, part long, name string"
+    stored = spark.createDataFrame([(1, 1, "old"), (1, 2, "old"), (2, 1, "old"), (None, 1, "old")], schema)
+    keys = spark.createDataFrame([(1,), (3,), (3,)], "id long")
+    with no_table_is_small(spark):
+        merged = table.replaced(stored, keys, spark.createDataFrame([(1, 1, "new")], schema))
+        assert (exchanges(merged), exchanges(merged, "rangepartitioning")) == (0, 1)
+        assert sorted(tuple(row)[1:] + (row.id or 0,) for row in merged.collect()) == [(1, "new", 1), (1, "old", 0), (1, "old", 2)]
